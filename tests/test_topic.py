@@ -29,3 +29,47 @@ def test_decode_ticks(spark, name):
 def test_rejected_ticks(spark, name):
     folder = data_dir(name)
     assert_same_rows(topic.rejected_ticks(spark, folder), duck(folder, topic.REJECTED_TICKS_SQL), key=2)
+
+
+@pytest.mark.parametrize("name", SETS)
+@pytest.mark.parametrize("job, sql, key", [
+    (topic.late_ticks, topic.LATE_TICKS_SQL, 2),
+    (topic.same_ms_collisions, topic.SAME_MS_COLLISIONS_SQL, 2),
+    (topic.uncatalogued_symbols, topic.UNCATALOGUED_SYMBOLS_SQL, 1),
+])
+def test_checks_match_reference_sql(spark, name, job, sql, key):
+    folder = data_dir(name)
+    assert_same_rows(job(spark, folder), duck(folder, sql), key=key)
+
+
+def test_approx_distinct_within_tolerance(spark):
+    folder = data_dir("sf0.01")
+    exact = duck(folder, "WITH " + topic.DECODED_TICKS_SQL + """
+        SELECT CAST(make_timestamp("timestamp" * 1000) AS DATE) AS day, count(DISTINCT symbol) AS n,
+               count(*) AS t FROM valid GROUP BY 1""")
+    want = {r.day: (r.n, r.t) for r in exact.itertuples()}
+    got = {r.day: (r.n_symbols, r.n_ticks) for r in topic.approx_distinct_symbols(spark, folder).collect()}
+    assert set(got) == set(want.keys()) or {str(k) for k in got} == {str(k)[:10] for k in want}
+    by_day = {str(k)[:10]: v for k, v in want.items()}
+    for day, (n, t) in got.items():
+        en, et = by_day[str(day)]
+        assert t == et and abs(n - en) <= 0.05 * en
+
+
+def test_late_counts_agree_with_late_ticks(spark):
+    folder = data_dir("odd")
+    late = topic.late_ticks(spark, folder).groupBy("symbol").count()
+    counts = topic.late_tick_counts(spark, folder)
+    assert {(r.symbol, r["count"]) for r in late.collect()} == {(r.symbol, r.n_late) for r in counts.collect()}
+    assert all(r.n_valid >= r.n_late and r.max_lag_ms >= 0 for r in counts.collect())
+
+
+def test_bars_with_catalogue_keeps_every_bar(spark):
+    folder = data_dir("odd")
+    assert topic.bars_with_catalogue(spark, folder).count() == topic.bars(spark, folder).count()
+
+
+def test_reconciliation_statuses(spark):
+    folder = data_dir("sf0.01")
+    rows = topic.bar_reconciliation(spark, folder).groupBy("status").count().collect()
+    assert {r.status for r in rows} <= {"missing", "extra", "mismatch"}

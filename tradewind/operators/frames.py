@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tradewind.functions.messages import (
     FRAME_PARSE_SCHEMA, JSON_OPTIONS, event_time, is_json_object, json_string, tick_message)
 from tradewind.operators.joins import broadcast_if_small
+from tradewind.session import checkpoint_root
 
 TRADE_TYPE = "trade"
 
@@ -90,6 +91,7 @@ def duplicate_frames(frames: DataFrame) -> DataFrame:
                          keep=("frame_id", "received_at", "frame"))
     trade = (light.filter((F.col("type") == F.lit(TRADE_TYPE)) & (F.size("data") > 0))
              .select("frame_id", "received_at", "frame", F.sha2("frame", 256).alias("digest")))
+    checkpoint_root(frames.sparkSession)
     # One row per repeated digest; materialised once in the shared checkpoint
     # folder so sizing it for the broadcast does not rerun the parse.
     repeated = (trade.groupBy("digest").agg(F.count(F.lit(1)).alias("n"))

@@ -24,6 +24,7 @@ from tradewind.operators.compaction import (
     current_bars, current_catalogue, current_ticks, write_clustered)
 from tradewind.operators.ordering import positions, time_chunk
 from tradewind.operators.rolling import with_cumulative_volume, with_moving_average
+from tradewind.operators.trends import with_forecast, with_trend
 from tradewind.operators.symbols import (
     DEFAULT_SYMBOLS, EXCLUDED_SYMBOL, default_symbol as _default_symbol,
     other_symbols as _other_symbols, preferred_symbols as _preferred_symbols,
@@ -375,3 +376,15 @@ SELECT CAST(row_number() OVER (ORDER BY symbol) AS INTEGER) AS position, symbol
   WHERE symbol IS NOT NULL AND symbol <> ''
     AND symbol NOT IN ('IC MARKETS:1', 'BINANCE:BTCUSDT', 'AAPL') AND symbol <> 'BINANCE')
 """
+
+
+# -- trends ---------------------------------------------------------------------
+
+def trend_detection(spark: SparkSession, tables: str) -> DataFrame:
+    """Per current bar: short and long moving averages, fitted slope, and an up/down/flat trend."""
+    return with_trend(bars(spark, tables).select("symbol", "window_start", "avg_price"))
+
+
+def price_anticipation(spark: SparkSession, tables: str) -> DataFrame:
+    """Per current bar: the next bar's price anticipated from the last 12 bars, and its direction."""
+    return with_forecast(bars(spark, tables).select("symbol", "window_start", "avg_price"))

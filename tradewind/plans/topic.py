@@ -5,8 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tradewind.operators import lateness
 from tradewind.operators.bars import bar_aggregates
+from tradewind.operators.compaction import current_bars, current_catalogue
+from tradewind.operators.joins import broadcast_if_small
 from tradewind.operators.ticks import decode_records, encoded_ticks, rejected_records, valid_ticks
+from tradewind.schemas import PRICE
 from tradewind.sources.tables import read_table
 
 RECORD_COLUMNS = ["value", "partition", "offset", "timestamp"]
@@ -53,6 +57,69 @@ def bars_fractional_volume(spark: SparkSession, tables: str, width: str = "5 sec
     return bar_aggregates(ticks, width, volume_type="double")
 
 
+def late_ticks(spark: SparkSession, tables: str) -> DataFrame:
+    """Valid ticks a 10-second watermark keeps out of 5-second bars, one record per micro-batch."""
+    return lateness.late_ticks(_decoded(spark, tables)).drop("lag_ms")
+
+
+def late_tick_counts(spark: SparkSession, tables: str) -> DataFrame:
+    """Per symbol: late ticks, all valid ticks and the greatest lag behind the watermark."""
+    return lateness.late_counts(_decoded(spark, tables))
+
+
+def same_ms_collisions(spark: SparkSession, tables: str) -> DataFrame:
+    """Valid ticks that share symbol and millisecond: all count in bars, one survives in the tick table."""
+    return lateness.same_ms_collisions(valid_ticks(_decoded(spark, tables)))
+
+
+def approx_distinct_symbols(spark: SparkSession, tables: str, rsd: float = 0.01) -> DataFrame:
+    """Per UTC day of trade time: estimated distinct symbols (HyperLogLog++) and exact tick count."""
+    ticks = valid_ticks(_decoded(spark, tables))
+    day = F.date_from_unix_date(F.floor(F.col("timestamp") / F.lit(86_400_000)).cast("int"))
+    return (ticks.groupBy(day.alias("day"))
+            .agg(F.approx_count_distinct("symbol", rsd).alias("n_symbols"), F.count(F.lit(1)).alias("n_ticks")))
+
+
+def _catalogue(spark: SparkSession, tables: str) -> DataFrame:
+    # The catalogue is a fixed-size reference table; size-checked before broadcast.
+    return broadcast_if_small(current_catalogue(read_table(spark, tables, "instruments")))
+
+
+def uncatalogued_symbols(spark: SparkSession, tables: str) -> DataFrame:
+    """Symbols of valid ticks with no catalogue entry, with their tick counts."""
+    counts = valid_ticks(_decoded(spark, tables)).groupBy("symbol").agg(F.count(F.lit(1)).alias("n_ticks"))
+    return counts.join(_catalogue(spark, tables).select("symbol"), "symbol", "left_anti")
+
+
+def bars_with_catalogue(spark: SparkSession, tables: str) -> DataFrame:
+    """5-second bars with the symbol's current name, market, currency and status."""
+    cat = _catalogue(spark, tables).select("symbol", "name", "market", "currency", "status")
+    return bars(spark, tables).join(cat, "symbol", "left")
+
+
+def bar_reconciliation(spark: SparkSession, tables: str) -> DataFrame:
+    """Keys where the stored bar table and bars recomputed from the topic disagree.
+
+    status is ``missing`` (recomputed only), ``extra`` (stored only) or
+    ``mismatch`` (values differ once the recomputed doubles are rounded half
+    up to the stored 10 decimals; nulls equal nulls).
+    """
+    stored = current_bars(read_table(spark, tables, "bar_rows")).select(
+        "symbol", "window_start", F.col("avg_price").alias("s_avg"), F.col("total_volume").alias("s_vol"),
+        F.col("price_change").alias("s_chg"), F.lit(True).alias("s_in"))
+    fresh = bars(spark, tables).select(
+        "symbol", "window_start", F.col("avg_price").try_cast(PRICE).alias("r_avg"),
+        F.col("total_volume").alias("r_vol"), F.col("price_change").try_cast(PRICE).alias("r_chg"),
+        F.lit(True).alias("r_in"))
+    both = stored.join(fresh, ["symbol", "window_start"], "full_outer")
+    same = (F.col("s_avg").eqNullSafe(F.col("r_avg")) & F.col("s_vol").eqNullSafe(F.col("r_vol"))
+            & F.col("s_chg").eqNullSafe(F.col("r_chg")))
+    status = (F.when(F.col("s_in").isNull(), F.lit("missing"))
+              .when(F.col("r_in").isNull(), F.lit("extra"))
+              .when(~same, F.lit("mismatch")))
+    return both.select("symbol", "window_start", status.alias("status")).filter(F.col("status").isNotNull())
+
+
 # DuckDB statement of the decoding rules, shared by the reference SQL below:
 # one row per topic record with its tick fields, null where the JSON type is wrong.
 DECODED_TICKS_SQL = """
@@ -114,3 +181,33 @@ SELECT "partition", "offset",
 FROM decoded
 WHERE NOT well_formed OR symbol IS NULL OR symbol = '' OR "timestamp" IS NULL
 """
+
+LATE_TICKS_SQL = f"""
+WITH {DECODED_TICKS_SQL},
+marked AS (
+  SELECT *, max(CASE WHEN symbol IS NOT NULL AND symbol <> '' AND "timestamp" IS NOT NULL
+                     THEN "timestamp" END)
+            OVER (ORDER BY record_time, "partition", "offset"
+                  ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 10000 AS wm
+  FROM decoded)
+SELECT "partition", "offset", symbol, make_timestamp("timestamp" * 1000) AS event_time,
+       make_timestamp(wm * 1000) AS watermark
+FROM marked
+WHERE symbol IS NOT NULL AND symbol <> '' AND "timestamp" IS NOT NULL AND wm IS NOT NULL
+  AND "timestamp" - (("timestamp" % 5000) + 5000) % 5000 + 5000 <= wm
+"""
+
+SAME_MS_COLLISIONS_SQL = f"""
+WITH {DECODED_TICKS_SQL}
+SELECT symbol, "timestamp", count(*) AS n_ticks,
+       count(DISTINCT (coalesce(CAST(price AS VARCHAR), '<null>'), coalesce(CAST(volume AS VARCHAR), '<null>'))) AS n_distinct,
+       last(price ORDER BY record_time, "partition", "offset") AS kept_price
+FROM valid GROUP BY symbol, "timestamp" HAVING count(*) >= 2
+"""
+
+UNCATALOGUED_SYMBOLS_SQL = f"""
+WITH {DECODED_TICKS_SQL}
+SELECT symbol, count(*) AS n_ticks FROM valid
+WHERE symbol NOT IN (SELECT symbol FROM instruments WHERE symbol IS NOT NULL)
+GROUP BY symbol
+"""

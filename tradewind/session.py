@@ -2,11 +2,12 @@
 
 Jobs read their settings from the active session. The work folder for
 streaming checkpoints and intermediate tables is the cluster's shared
-``spark.checkpoint.dir``; the library never invents a machine-local one.
+``spark.checkpoint.dir``; on a cluster the library never invents a machine-local one.
 """
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -43,15 +44,21 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     Set either as a Spark conf or through ``SparkContext.setCheckpointDir``.
-    Raises when neither is set: writing streaming state or intermediate tables
-    to a machine-local folder would not survive the loss of an executor.
+    A local-mode session (one machine is the whole cluster) without one gets a
+    fresh folder in the system temp folder. On a cluster it raises instead:
+    streaming state or intermediate tables in a machine-local folder would not
+    survive the loss of an executor.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         return configured.rstrip("/")
-    jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
+    sc = spark.sparkContext
+    jdir = sc._jsc.sc().getCheckpointDir()
     if jdir.isDefined():
         return jdir.get().rstrip("/")
+    if sc.master.startswith("local"):
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="tradewind-"))
+        return sc._jsc.sc().getCheckpointDir().get().rstrip("/")
     raise RuntimeError(
         "spark.checkpoint.dir is not set; set it to a shared folder "
         "(e.g. SparkContext.setCheckpointDir) before running this job")
