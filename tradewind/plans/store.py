@@ -272,8 +272,13 @@ current_bars AS (
 
 TICK_TABLE_COMPACTION_SQL = f"WITH {CURRENT_TICKS_SQL} SELECT * FROM current_ticks"
 
+TICK_HISTORY_SQL = f'WITH {CURRENT_TICKS_SQL} SELECT symbol, "timestamp", price, volume FROM current_ticks'
+
 BAR_TABLE_COMPACTION_SQL = f"WITH {CURRENT_BARS_SQL} SELECT * FROM current_bars"
 
+BAR_HISTORY_SQL = (f"WITH {CURRENT_BARS_SQL} SELECT symbol, window_start, avg_price, price_change, total_volume "
+                   "FROM current_bars")
+
 CATALOGUE_LOAD_SQL = """
 SELECT symbol, name, market, currency, status, updated_at FROM (
   SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY updated_at DESC, status DESC NULLS LAST,
