@@ -66,3 +66,9 @@ def test_messages_round_trip(spark):
         assert (decoded["symbol"], decoded["price"], decoded["volume"], decoded["timestamp"]) == (
             m.symbol, m.price, m.volume, m.timestamp)
     assert "double" in TICK_PARSE_SCHEMA
+
+
+def test_rejected_frames_are_the_invalid_ones(spark):
+    folder = data_dir("odd")
+    want = duck(folder, "WITH " + ingest.PARSED_FRAMES_SQL + " SELECT frame_id FROM parsed WHERE NOT valid")
+    assert sorted(r.frame_id for r in ingest.rejected_frames(spark, folder).collect()) == sorted(want.frame_id)

@@ -17,6 +17,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tradewind.functions.timefns import width_ms
+
 EXACT_SUM = "decimal(38,18)"
 
 
@@ -50,14 +52,22 @@ def bar_aggregates(ticks: DataFrame, width: str = "5 seconds",
     """
     seq = F.struct(*order)
     volume = exact_sum(F.col("volume")) if volume_type == "double" else F.sum("volume")
-    agg = (ticks.groupBy("symbol", F.window("event_time", width).alias("window"))
-           .agg(exact_mean(F.col("price")).alias("avg_price"),
+    measures = [exact_mean(F.col("price")).alias("avg_price"),
                 volume.alias("total_volume"),
                 F.min_by("price", seq).alias("first_price"),
-                F.max_by("price", seq).alias("last_price")))
-    return agg.select(
-        "symbol",
-        F.col("window.start").alias("window_start"),
-        F.col("window.end").alias("window_end"),
-        "avg_price", "total_volume",
-        (F.col("last_price") - F.col("first_price")).alias("price_change"))
+                F.max_by("price", seq).alias("last_price")]
+    change = (F.col("last_price") - F.col("first_price")).alias("price_change")
+    if ticks.isStreaming:
+        # A streaming aggregation must group by a window of the watermarked column.
+        agg = ticks.groupBy("symbol", F.window("event_time", width).alias("window")).agg(*measures)
+        return agg.select("symbol", F.col("window.start").alias("window_start"),
+                          F.col("window.end").alias("window_end"), "avg_price", "total_volume", change)
+    # Batch: group by the window start itself, so the result is hash-partitioned on
+    # (symbol, window_start), the key other jobs join bars on.
+    w_us = width_ms(width) * 1000
+    micros = F.unix_micros("event_time")
+    start = F.timestamp_micros(micros - F.pmod(micros, F.lit(w_us)))
+    agg = ticks.filter(F.col("event_time").isNotNull()).groupBy("symbol", start.alias("window_start")).agg(*measures)
+    return agg.select("symbol", "window_start",
+                      F.timestamp_micros(F.unix_micros("window_start") + F.lit(w_us)).alias("window_end"),
+                      "avg_price", "total_volume", change)

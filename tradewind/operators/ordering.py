@@ -38,7 +38,8 @@ def positions(df: DataFrame, group: Sequence[str], order: Sequence[str], chunk:
     """Add ``name``: 1, 2, ... within each group by ``order`` (descending if asked).
 
     ``chunk`` must be non-decreasing in ``order`` within a group, and ``order``
-    unique within a group. ``group`` may be empty for one global numbering.
+    unique within a group; group and chunk values must not be null. ``group``
+    may be empty for one global numbering.
     """
     chunked = df.withColumn("_chunk", chunk)
     counts = chunked.groupBy(*group, "_chunk").agg(F.count(F.lit(1)).alias("_n"))
@@ -47,7 +48,55 @@ def positions(df: DataFrame, group: Sequence[str], order: Sequence[str], chunk:
     offsets = counts.select(*group, "_chunk", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
     local = Window.partitionBy(*group, "_chunk").orderBy(*[_ordered(o, descending) for o in order])
     numbered = chunked.withColumn("_local", F.row_number().over(local))
-    keys = [numbered[c].eqNullSafe(offsets[c]) for c in [*group, "_chunk"]]
-    joined = numbered.join(offsets, keys, "inner").select(numbered["*"], offsets["_before"])
+    # Plain equality keeps the join on the (group, chunk) partitioning the window
+    # already produced, so only the small offsets table is shuffled.
+    joined = numbered.join(offsets, [*group, "_chunk"], "inner")
     return (joined.withColumn(name, F.col("_before") + F.col("_local"))
             .drop("_chunk", "_local", "_before"))
+
+
+BLOCK_ROWS = 4096
+
+
+def blocked(df: DataFrame, group: Sequence[str], order: Sequence[str], chunk: Column, frame_rows: int,
+            block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """Rows laid out for row-frame windows over at most ``frame_rows`` rows, in bounded partitions.
+
+    Adds ``_pos`` (position within the group), ``_block`` (``_pos`` in blocks
+    of ``block_rows``) and ``_halo``. The last ``frame_rows - 1`` rows of each
+    block appear a second time, as halo rows of the next block, so a window
+    ``PARTITION BY group, _block ORDER BY _pos ROWS BETWEEN frame_rows - 1
+    PRECEDING AND CURRENT ROW`` sees exactly the rows it would see over the
+    whole group. Drop the halo rows after computing the window.
+    """
+    if frame_rows - 1 > block_rows:
+        raise ValueError("block_rows must be at least frame_rows - 1")
+    pos = positions(df, group, order, chunk, name="_pos")
+    index = F.col("_pos") - 1
+    in_tail = F.pmod(index, F.lit(block_rows)) >= F.lit(block_rows - (frame_rows - 1))
+    shifts = F.when(in_tail & F.lit(frame_rows > 1), F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(0)))
+    out = pos.select("*", F.explode(shifts).alias("_shift"))
+    return (out.withColumn("_block", F.floor(index / F.lit(block_rows)) + F.col("_shift"))
+            .withColumn("_halo", F.col("_shift") == 1).drop("_shift"))
+
+
+def block_window(group: Sequence[str], frame_rows: int) -> Window:
+    """The window over the last ``frame_rows`` rows for frames laid out by :func:`blocked`."""
+    return Window.partitionBy(*group, "_block").orderBy("_pos").rowsBetween(1 - frame_rows, 0)
+
+
+def running_total(df: DataFrame, group: Sequence[str], order: Sequence[str], chunk: Column, value: str,
+                  name: str) -> DataFrame:
+    """Add ``name``: the sum of ``value`` over the group's rows up to this one (nulls skipped;
+    null until the first non-null), without putting a whole group in one task."""
+    chunked = df.withColumn("_chunk", chunk)
+    sums = chunked.groupBy(*group, "_chunk").agg(F.sum(value).alias("_s"))
+    earlier = Window.partitionBy(*group).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sums.select(*group, "_chunk", F.sum("_s").over(earlier).alias("_before"))
+    local = (Window.partitionBy(*group, "_chunk").orderBy(*[F.col(o) for o in order])
+             .rowsBetween(Window.unboundedPreceding, 0))
+    running = chunked.withColumn("_run", F.sum(value).over(local))
+    joined = running.join(offsets, [*group, "_chunk"], "inner")
+    total = (F.when(F.col("_before").isNull() & F.col("_run").isNull(), F.lit(None))
+             .otherwise(F.coalesce("_before", F.lit(0)) + F.coalesce("_run", F.lit(0))))
+    return joined.withColumn(name, total.cast(df.schema[value].dataType)).drop("_chunk", "_run", "_before")

@@ -1,27 +1,36 @@
 """Rolling statistics over a symbol's bars in time order.
 
-Bars are few per symbol compared with ticks (one per 5 seconds at most), so a
-symbol's bars are ordered within one window partition.
+A symbol's bars grow with its history, so they are never ordered in one
+window partition: moving averages run over fixed-size blocks of positions
+with a halo of the previous block's last rows, and running totals add
+per-chunk offsets (see :mod:`tradewind.operators.ordering`).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tradewind.operators.ordering import block_window, blocked, running_total, time_chunk
+
 MOVING_AVERAGE_BARS = 12
+# Bars are at most one per 5 seconds; a day of them is at most 17,280 rows.
+BAR_CHUNK_SECONDS = 86_400
 
 
 def with_moving_average(bars: DataFrame, n: int = MOVING_AVERAGE_BARS, value: str = "avg_price",
                         name: str = "moving_avg") -> DataFrame:
     """Mean of the non-null ``value`` over the symbol's last ``n`` bars, this one included."""
-    last_n = Window.partitionBy("symbol").orderBy("window_start").rowsBetween(1 - n, 0)
+    laid = blocked(bars, ["symbol"], ["window_start"], time_chunk("window_start", BAR_CHUNK_SECONDS), n)
+    last_n = block_window(["symbol"], n)
     exact = F.col(value).try_cast("decimal(38,18)")
-    mean = (F.sum(exact).over(last_n).cast("double") / F.count(exact).over(last_n))
-    return bars.withColumn(name, mean.cast("double"))
+    mean = F.sum(exact).over(last_n).cast("double") / F.count(exact).over(last_n)
+    out = laid.withColumn(name, mean.cast("double")).filter(~F.col("_halo"))
+    return out.select(*bars.columns, name)
 
 
 def with_cumulative_volume(bars: DataFrame, value: str = "total_volume", name: str = "cum_volume") -> DataFrame:
     """Running sum of volume over the symbol's bars so far; null until the first non-null."""
-    so_far = Window.partitionBy("symbol").orderBy("window_start").rowsBetween(Window.unboundedPreceding, 0)
-    return bars.withColumn(name, F.sum(value).over(so_far))
+    out = running_total(bars, ["symbol"], ["window_start"], time_chunk("window_start", BAR_CHUNK_SECONDS),
+                        value, name)
+    return out.select(*bars.columns, name)

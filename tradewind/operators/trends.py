@@ -9,9 +9,11 @@ current bar, which keeps the sums small and exact in double precision.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tradewind.operators.ordering import block_window, blocked, time_chunk
+
 SHORT_BARS = 5
 LONG_BARS = 20
 SLOPE_BARS = 12
@@ -21,7 +23,7 @@ TREND_THRESHOLD = 0.0005
 
 def _fit(n: int) -> tuple[Column, Column, Column]:
     """(count, slope, intercept at the current bar) of the line through the last ``n`` prices."""
-    frame = Window.partitionBy("symbol").orderBy("window_start").rowsBetween(1 - n, 0)
+    frame = block_window(["symbol"], n)
     x = F.col("_i").cast("double")
     y = F.col("_y")
     present = y.isNotNull()
@@ -41,9 +43,14 @@ def _fit(n: int) -> tuple[Column, Column, Column]:
     return k, slope, intercept
 
 
-def _indexed(bars: DataFrame) -> DataFrame:
-    order = Window.partitionBy("symbol").orderBy("window_start")
-    return bars.withColumn("_i", F.row_number().over(order)).withColumn("_y", F.col("avg_price").cast("double"))
+# Bars of one symbol per chunk when numbering them.
+BAR_CHUNK_SECONDS = 86_400
+
+
+def _indexed(bars: DataFrame, frame_rows: int) -> DataFrame:
+    """Bars laid out in position blocks (with halo rows) for windows over ``frame_rows`` rows."""
+    laid = blocked(bars, ["symbol"], ["window_start"], time_chunk("window_start", BAR_CHUNK_SECONDS), frame_rows)
+    return laid.withColumn("_i", F.col("_pos")).withColumn("_y", F.col("avg_price").cast("double"))
 
 
 def with_trend(bars: DataFrame, short: int = SHORT_BARS, long: int = LONG_BARS, n: int = SLOPE_BARS,
@@ -54,12 +61,12 @@ def with_trend(bars: DataFrame, short: int = SHORT_BARS, long: int = LONG_BARS,
     short average is above the long one; ``down`` for the mirror case; ``flat``
     otherwise (also while fewer than two prices are known).
     """
-    df = _indexed(bars)
-    w_short = Window.partitionBy("symbol").orderBy("window_start").rowsBetween(1 - short, 0)
-    w_long = Window.partitionBy("symbol").orderBy("window_start").rowsBetween(1 - long, 0)
+    df = _indexed(bars, max(short, long, n))
     _, slope, _ = _fit(n)
-    df = df.select("symbol", "window_start", "_y", F.avg("_y").over(w_short).alias("sma_short"),
-                   F.avg("_y").over(w_long).alias("sma_long"), slope.alias("slope"))
+    df = df.select("symbol", "window_start", "_y", "_halo",
+                   F.avg("_y").over(block_window(["symbol"], short)).alias("sma_short"),
+                   F.avg("_y").over(block_window(["symbol"], long)).alias("sma_long"),
+                   slope.alias("slope")).filter(~F.col("_halo"))
     rel = F.col("slope") / F.abs(F.col("sma_long"))
     trend = (F.when((rel >= threshold) & (F.col("sma_short") > F.col("sma_long")), F.lit("up"))
              .when((rel <= -threshold) & (F.col("sma_short") < F.col("sma_long")), F.lit("down"))
@@ -70,11 +77,12 @@ def with_trend(bars: DataFrame, short: int = SHORT_BARS, long: int = LONG_BARS,
 
 def with_forecast(bars: DataFrame, n: int = SLOPE_BARS, threshold: float = TREND_THRESHOLD) -> DataFrame:
     """Per bar: the price the fitted line gives for the next bar and the expected direction."""
-    df = _indexed(bars)
+    df = _indexed(bars, n)
     k, slope, intercept = _fit(n)
     predicted = intercept + F.coalesce(slope, F.lit(0.0))
-    df = df.select("symbol", "window_start", F.col("_y").alias("avg_price"), k.alias("n_bars"),
+    df = df.select("symbol", "window_start", "_halo", F.col("_y").alias("avg_price"), k.alias("n_bars"),
                    slope.alias("slope"), predicted.alias("predicted_next"))
+    df = df.filter(~F.col("_halo")).drop("_halo")
     change = F.col("predicted_next") - F.col("avg_price")
     rel = change / F.abs(F.col("avg_price"))
     direction = (F.when(rel >= threshold, F.lit("up")).when(rel <= -threshold, F.lit("down"))

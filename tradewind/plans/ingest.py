@@ -12,7 +12,7 @@ from tradewind.operators.bars import bar_aggregates
 from tradewind.schemas import PRICE
 from tradewind.session import new_run_dir
 from tradewind.sources.keyed import keep_last, read_current, write_batch
-from tradewind.sources.tables import read_table
+from tradewind.sources.tables import read_table, spread
 
 # The symbols the feed subscribes to.
 SUBSCRIBED_SYMBOLS = ("AAPL", "AMZN", "BINANCE:BTCUSDT", "IC MARKETS:1")
@@ -21,7 +21,7 @@ FRAME_COLUMNS = ["frame_id", "conn_id", "received_at", "frame"]
 
 
 def _frames(spark: SparkSession, tables: str) -> DataFrame:
-    return read_table(spark, tables, "feed_frames", FRAME_COLUMNS)
+    return spread(read_table(spark, tables, "feed_frames", FRAME_COLUMNS))
 
 
 def parse_frames(spark: SparkSession, tables: str) -> DataFrame:
@@ -50,6 +50,11 @@ def subscribe_symbols(spark: SparkSession, tables: str,
     return fr.subscribe(normalize_trades(spark, tables), symbols)
 
 
+def rejected_frames(spark: SparkSession, tables: str) -> DataFrame:
+    """Frames set aside because their text is not a JSON object."""
+    return fr.rejected_frames(_frames(spark, tables))
+
+
 def frame_duplicates(spark: SparkSession, tables: str) -> DataFrame:
     """Trade frames captured more than once (reconnect replays), one row per group."""
     return fr.duplicate_frames(_frames(spark, tables))

@@ -11,13 +11,13 @@ from tradewind.operators.compaction import current_bars, current_catalogue
 from tradewind.operators.joins import broadcast_if_small
 from tradewind.operators.ticks import decode_records, encoded_ticks, rejected_records, valid_ticks
 from tradewind.schemas import PRICE
-from tradewind.sources.tables import read_table
+from tradewind.sources.tables import read_table, spread
 
 RECORD_COLUMNS = ["value", "partition", "offset", "timestamp"]
 
 
 def _decoded(spark: SparkSession, tables: str, volume_type: str = "bigint") -> DataFrame:
-    return decode_records(read_table(spark, tables, "tick_records", RECORD_COLUMNS), volume_type)
+    return decode_records(spread(read_table(spark, tables, "tick_records", RECORD_COLUMNS)), volume_type)
 
 
 def decode_ticks(spark: SparkSession, tables: str) -> DataFrame:
