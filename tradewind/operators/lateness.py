@@ -5,9 +5,10 @@ is the greatest valid event time of all earlier records, minus the delay. A
 tick is late when its window has already closed under that watermark.
 
 The running maximum runs over the whole topic in arrival order. Rather than
-one unpartitioned window, records are bucketed by broker second: a small table
-of per-second maxima gives each bucket the maximum of all earlier buckets, and
-a window within the bucket adds the earlier records of the same second.
+one unpartitioned window over every record, records are bucketed by broker
+second: small tables of per-second and per-hour maxima give each bucket the
+maximum of all earlier buckets, and a window within the bucket adds the
+earlier records of the same second.
 """
 
 from __future__ import annotations
@@ -16,24 +17,34 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradewind.functions.timefns import width_ms, window_end_ms
-from tradewind.operators.joins import broadcast_if_small
 from tradewind.operators.ticks import is_valid
 
 WATERMARK_DELAY = "10 seconds"
 
 
 def with_watermark_before(decoded: DataFrame, delay: str = WATERMARK_DELAY, bucket_seconds: int = 1) -> DataFrame:
-    """Decoded records plus ``watermark_ms``: the watermark in force when each record arrived."""
+    """Decoded records plus ``watermark_ms``: the watermark in force when each record arrived.
+
+    The maximum over all earlier records is assembled from three levels:
+    earlier records of the same broker second (a window per second), earlier
+    seconds of the same hour (a window per hour over per-second maxima) and
+    earlier hours (one small window over per-hour maxima, one row per hour of
+    the topic's span).
+    """
     recs = decoded.withColumn("_vt", F.when(is_valid(), F.col("timestamp"))).withColumn(
         "_bucket", F.floor(F.unix_micros("record_time") / F.lit(bucket_seconds * 1_000_000)))
-    # One row per broker second holding a record; bounded by the topic's time span.
-    buckets = recs.groupBy("_bucket").agg(F.max("_vt").alias("_bmax"))
-    before_bucket = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    prefix = buckets.select("_bucket", F.max("_bmax").over(before_bucket).alias("_prior"))
+    seconds = (recs.groupBy("_bucket").agg(F.max("_vt").alias("_bmax"))
+               .withColumn("_hour", F.floor(F.col("_bucket") * F.lit(bucket_seconds) / F.lit(3600))))
+    hours = seconds.groupBy("_hour").agg(F.max("_bmax").alias("_hmax"))
+    earlier_hours = Window.orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
+    hour_prior = hours.select("_hour", F.max("_hmax").over(earlier_hours).alias("_hprior"))
+    earlier_seconds = Window.partitionBy("_hour").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    prefix = (seconds.withColumn("_sprior", F.max("_bmax").over(earlier_seconds)).join(hour_prior, "_hour")
+              .select("_bucket", F.greatest("_hprior", "_sprior").alias("_prior")))
     in_bucket = (Window.partitionBy("_bucket").orderBy("record_time", "partition", "offset")
                  .rowsBetween(Window.unboundedPreceding, -1))
     running = recs.withColumn("_earlier", F.max("_vt").over(in_bucket))
-    joined = running.join(broadcast_if_small(prefix), "_bucket")
+    joined = running.join(prefix, "_bucket")
     prior = F.greatest(F.col("_prior"), F.col("_earlier"))
     return (joined.withColumn("watermark_ms", prior - F.lit(width_ms(delay)))
             .drop("_vt", "_bucket", "_prior", "_earlier"))
