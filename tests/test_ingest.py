@@ -72,3 +72,16 @@ def test_rejected_frames_are_the_invalid_ones(spark):
     folder = data_dir("odd")
     want = duck(folder, "WITH " + ingest.PARSED_FRAMES_SQL + " SELECT frame_id FROM parsed WHERE NOT valid")
     assert sorted(r.frame_id for r in ingest.rejected_frames(spark, folder).collect()) == sorted(want.frame_id)
+
+
+def test_captured_frame_files_read_like_the_table(spark, tmp_path):
+    from tradewind.sources.frames import read_captured_frames
+
+    folder = data_dir("sf0.001")
+    table = spark.read.parquet(f"{folder}/feed_frames.parquet")
+    out = str(tmp_path / "captured")
+    table.write.option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").json(out)
+    back = read_captured_frames(spark, out)
+    assert_same_rows(back, table, key=1)
+    assert_same_rows(fr.parse_frames(back).select("frame_id", "type", "data", "valid"),
+                     ingest.parse_frames(spark, folder), key=1)

@@ -94,3 +94,14 @@ def test_dashboard_snapshot(spark):
     assert r.as_of_label == "2026-03-06 00:00:00"
     none = store.dashboard_snapshot(spark, folder, symbol="no such symbol", as_of=as_of).collect()
     assert len(none) == 1 and none[0].raw_rows == 0 and none[0].avg_label is None
+
+
+def test_as_of_label_ignores_session_time_zone(spark):
+    folder = data_dir("sf0.01")
+    default = store.dashboard_snapshot(spark, folder, symbol="T").collect()[0].as_of_label
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        shifted = store.dashboard_snapshot(spark, folder, symbol="T").collect()[0].as_of_label
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert default == shifted == "2026-03-06 23:58:59"

@@ -54,3 +54,17 @@ def lookback_cutoff(as_of: Column, hours: int | None) -> Column | None:
     if not 1 <= int(hours) <= 48:
         raise ValueError("hours must be a whole number from 1 to 48")
     return as_of - F.make_dt_interval(F.lit(0), F.lit(int(hours)))
+
+
+def utc_text(ts: Column) -> Column:
+    """A timestamp column rendered as ``yyyy-MM-dd HH:mm:ss`` in UTC, whatever the session time zone."""
+    wall = F.convert_timezone(F.current_timezone(), F.lit("UTC"), ts.cast("timestamp_ntz"))
+    return F.date_format(wall, "yyyy-MM-dd HH:mm:ss")
+
+
+def refresh_interval(trigger: str, low_s: int = 1, high_s: int = 30) -> str:
+    """Check a refresh interval such as ``"5 seconds"`` lies within ``low_s`` to ``high_s`` seconds."""
+    seconds = width_ms(trigger) / 1000
+    if not low_s <= seconds <= high_s:
+        raise ValueError(f"refresh interval must be {low_s} to {high_s} seconds, got {trigger!r}")
+    return trigger

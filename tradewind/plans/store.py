@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradewind.functions.labels import metric_labels
-from tradewind.functions.timefns import lookback_cutoff, timestamp_literal, utc_label
+from tradewind.functions.timefns import lookback_cutoff, timestamp_literal, utc_label, utc_text
 from tradewind.operators import serving
 from tradewind.operators.compaction import (
     current_bars, current_catalogue, current_ticks, write_clustered)
@@ -219,7 +219,7 @@ def dashboard_snapshot(spark: SparkSession, tables: str, symbol: str | None = No
     label = utc_label(as_of) if as_of is not None else None
     out = (chosen.join(tick_counts, "symbol", "left").join(bar_counts, "symbol", "left")
            .join(newest, "symbol", "left"))
-    as_of_label = F.lit(label) if label else F.date_format(when, "yyyy-MM-dd HH:mm:ss")
+    as_of_label = F.lit(label) if label else utc_text(when)
     return out.select("symbol", F.coalesce("raw_rows", F.lit(0)).alias("raw_rows"),
                       F.coalesce("bar_rows", F.lit(0)).alias("bar_rows"),
                       "avg_label", "change_label", "change_dollar_label", "volume_label",

@@ -34,19 +34,23 @@ def is_directory(spark: SparkSession, path: str) -> bool:
 
 
 def stream_table(spark: SparkSession, folder: str, name: str,
-                 max_files_per_trigger: int | None = None) -> DataFrame:
+                 max_files_per_trigger: int | None = None, partitions: int | None = None) -> DataFrame:
     """Streaming read of one table: new part files become new micro-batches.
 
     A table stored as a single file is streamed from its folder with a file
-    name filter, so sibling tables are not picked up.
+    name filter, so sibling tables are not picked up. ``partitions`` spreads
+    each micro-batch round-robin before the CPU-heavy decoding, for tables
+    stored as few large files.
     """
     path = table_path(folder, name)
     reader = spark.readStream.schema(TABLE_SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if is_directory(spark, path):
-        return reader.parquet(path)
-    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder.rstrip("/"))
+        stream = reader.parquet(path)
+    else:
+        stream = reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder.rstrip("/"))
+    return stream.repartition(partitions) if partitions else stream
 
 
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:

@@ -11,18 +11,22 @@ from pyspark.sql import functions as F
 
 
 def kafka_tick_records(spark: SparkSession, servers: str, topic: str,
-                       starting_offsets: str = "earliest") -> DataFrame:
+                       starting_offsets: str = "earliest", min_partitions: int | None = None) -> DataFrame:
     """Subscribe to the tick topic; rows have the topic-record columns.
 
     The default starts from the earliest offset: a query that lost its
     checkpoint must not skip the gap by starting at the latest one.
+    ``min_partitions`` splits topic partitions into more Spark tasks, so a
+    topic with few partitions still decodes on every core.
     """
-    return (spark.readStream.format("kafka")
-            .option("kafka.bootstrap.servers", servers)
-            .option("subscribe", topic)
-            .option("startingOffsets", starting_offsets)
-            .option("failOnDataLoss", "true")
-            .load())
+    reader = (spark.readStream.format("kafka")
+              .option("kafka.bootstrap.servers", servers)
+              .option("subscribe", topic)
+              .option("startingOffsets", starting_offsets)
+              .option("failOnDataLoss", "true"))
+    if min_partitions:
+        reader = reader.option("minPartitions", min_partitions)
+    return reader.load()
 
 
 def kafka_publish(messages: DataFrame, servers: str, topic: str, checkpoint: str | None = None):
