@@ -22,7 +22,7 @@ CASES = [
 
 @pytest.mark.parametrize("name", SETS)
 @pytest.mark.parametrize("job, sql, key", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, name, job, sql, key):
+def test_matches_duckdb_sql(spark, name, job, sql, key):
     folder = data_dir(name)
     assert_same_rows(job(spark, folder), duck(folder, sql), key=key)
 

@@ -14,7 +14,7 @@ SETS = ["sf0.01", "odd"]
     (topic.bars_hourly, topic.BARS_HOURLY_SQL),
     (topic.bars_daily, topic.BARS_DAILY_SQL),
 ])
-def test_bars_match_reference_sql(spark, name, job, sql):
+def test_bars_match_duckdb_sql(spark, name, job, sql):
     folder = data_dir(name)
     assert_same_rows(job(spark, folder), duck(folder, sql), key=2)
 
@@ -37,7 +37,7 @@ def test_rejected_ticks(spark, name):
     (topic.same_ms_collisions, topic.SAME_MS_COLLISIONS_SQL, 2),
     (topic.uncatalogued_symbols, topic.UNCATALOGUED_SYMBOLS_SQL, 1),
 ])
-def test_checks_match_reference_sql(spark, name, job, sql, key):
+def test_checks_match_duckdb_sql(spark, name, job, sql, key):
     folder = data_dir(name)
     assert_same_rows(job(spark, folder), duck(folder, sql), key=key)
 

@@ -13,6 +13,7 @@ from tradewind.schemas import PRICE
 from tradewind.session import new_run_dir
 from tradewind.sources.keyed import keep_last, read_current, write_batch
 from tradewind.sources.tables import read_table, spread
+from tradewind.sources.topic import kafka_publish
 
 # The symbols the feed subscribes to.
 SUBSCRIBED_SYMBOLS = ("AAPL", "AMZN", "BINANCE:BTCUSDT", "IC MARKETS:1")
@@ -61,11 +62,14 @@ def frame_duplicates(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def feed_to_topic(spark: SparkSession, tables: str, topic: str | None = None,
-                  rejects: str | None = None) -> DataFrame:
+                  rejects: str | None = None, kafka_servers: str | None = None,
+                  kafka_topic: str | None = None) -> DataFrame:
     """Publish one JSON tick message per trade to a topic folder; return what was published.
 
     Frames that are not JSON objects go to the rejects folder. Both folders
-    default to fresh ones under the shared checkpoint root.
+    default to fresh ones under the shared checkpoint root. With
+    ``kafka_servers`` and ``kafka_topic`` the messages also go to Kafka, keyed
+    by symbol so one symbol's ticks stay in one partition, in order.
     """
     frames = _frames(spark, tables)
     run = new_run_dir(spark, "feed_to_topic") if topic is None or rejects is None else None
@@ -74,6 +78,8 @@ def feed_to_topic(spark: SparkSession, tables: str, topic: str | None = None,
     fr.rejected_frames(frames).write.mode("overwrite").parquet(rejects)
     messages = fr.with_messages(fr.normalize_trades(fr.explode_trades(fr.parse_frames(frames))))
     messages.write.mode("overwrite").parquet(topic)
+    if kafka_servers and kafka_topic:
+        kafka_publish(spark.read.parquet(topic), kafka_servers, kafka_topic)
     return spark.read.parquet(topic).select(
         "frame_id", "pos", "symbol", "price", "volume", "timestamp", "message")
 
@@ -113,7 +119,7 @@ def frames_to_bars(spark: SparkSession, tables: str, table: str | None = None,
                         ["window_end", "avg_price", "total_volume", "price_change"])
 
 
-# -- DuckDB reference statements -------------------------------------------------
+# -- DuckDB statements of the same rules -------------------------------------------------
 
 # Frames parsed: type when it is a JSON string; the trade list only when every
 # element is an object (or null), as Spark's parser keeps or drops it whole.

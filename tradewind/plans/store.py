@@ -251,7 +251,7 @@ def default_symbol(spark: SparkSession, tables: str, defaults: Sequence[str] = D
     return _default_symbol(distinct_symbols(spark, tables), defaults, excluded)
 
 
-# -- DuckDB reference statements -------------------------------------------------
+# -- DuckDB statements of the same rules -------------------------------------------------
 
 CURRENT_TICKS_SQL = """
 current_ticks AS (

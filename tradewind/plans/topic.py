@@ -81,7 +81,7 @@ def approx_distinct_symbols(spark: SparkSession, tables: str, rsd: float = 0.01)
 
 
 def _catalogue(spark: SparkSession, tables: str) -> DataFrame:
-    # The catalogue is a fixed-size reference table; size-checked before broadcast.
+    # The catalogue is a fixed-size lookup table; size-checked before broadcast.
     return broadcast_if_small(current_catalogue(read_table(spark, tables, "instruments")))
 
 
@@ -120,7 +120,7 @@ def bar_reconciliation(spark: SparkSession, tables: str) -> DataFrame:
     return both.select("symbol", "window_start", status.alias("status")).filter(F.col("status").isNotNull())
 
 
-# DuckDB statement of the decoding rules, shared by the reference SQL below:
+# DuckDB statement of the decoding rules, shared by the DuckDB SQL below:
 # one row per topic record with its tick fields, null where the JSON type is wrong.
 DECODED_TICKS_SQL = """
 rec AS (
@@ -144,7 +144,7 @@ valid AS (
 
 
 def bars_sql(width_ms: int) -> str:
-    """DuckDB reference for the bars of one width over the topic."""
+    """DuckDB SQL for the bars of one width over the topic."""
     return f"""
 WITH {DECODED_TICKS_SQL},
 bucketed AS (
