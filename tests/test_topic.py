@@ -36,6 +36,7 @@ def test_rejected_ticks(spark, name):
     (topic.late_ticks, topic.LATE_TICKS_SQL, 2),
     (topic.same_ms_collisions, topic.SAME_MS_COLLISIONS_SQL, 2),
     (topic.uncatalogued_symbols, topic.UNCATALOGUED_SYMBOLS_SQL, 1),
+    (topic.bar_reconciliation, topic.BAR_RECONCILIATION_SQL, 2),
 ])
 def test_checks_match_duckdb_sql(spark, name, job, sql, key):
     folder = data_dir(name)

@@ -143,23 +143,28 @@ valid AS (
 """
 
 
-def bars_sql(width_ms: int) -> str:
-    """DuckDB SQL for the bars of one width over the topic."""
-    return f"""
-WITH {DECODED_TICKS_SQL},
+def bars_cte(width_ms: int) -> str:
+    """DuckDB CTEs ending in ``bars``: the bars of one width over the topic."""
+    return f"""{DECODED_TICKS_SQL},
 bucketed AS (
-  SELECT *, "timestamp" - (("timestamp" % {width_ms}) + {width_ms}) % {width_ms} AS start_ms FROM valid)
-SELECT symbol,
-       make_timestamp(start_ms * 1000) AS window_start,
-       make_timestamp((start_ms + {width_ms}) * 1000) AS window_end,
-       avg(price) AS avg_price,
-       sum(volume) AS total_volume,
-       last(price ORDER BY "timestamp", record_time, "partition", "offset")
-         - first(price ORDER BY "timestamp", record_time, "partition", "offset") AS price_change
-FROM bucketed GROUP BY symbol, start_ms
+  SELECT *, "timestamp" - (("timestamp" % {width_ms}) + {width_ms}) % {width_ms} AS start_ms FROM valid),
+bars AS (
+  SELECT symbol,
+         make_timestamp(start_ms * 1000) AS window_start,
+         make_timestamp((start_ms + {width_ms}) * 1000) AS window_end,
+         avg(price) AS avg_price,
+         sum(volume) AS total_volume,
+         last(price ORDER BY "timestamp", record_time, "partition", "offset")
+           - first(price ORDER BY "timestamp", record_time, "partition", "offset") AS price_change
+  FROM bucketed GROUP BY symbol, start_ms)
 """
 
 
+def bars_sql(width_ms: int) -> str:
+    """DuckDB SQL for the bars of one width over the topic."""
+    return f"WITH {bars_cte(width_ms)} SELECT * FROM bars"
+
+
 BARS_SQL = bars_sql(5_000)
 BARS_HOURLY_SQL = bars_sql(3_600_000)
 BARS_DAILY_SQL = bars_sql(86_400_000)
@@ -211,3 +216,19 @@ SELECT symbol, count(*) AS n_ticks FROM valid
 WHERE symbol NOT IN (SELECT symbol FROM instruments WHERE symbol IS NOT NULL)
 GROUP BY symbol
 """
+
+BAR_RECONCILIATION_SQL = f"""
+WITH {bars_cte(5_000)},
+current_bars AS (
+  SELECT * FROM bar_rows
+  QUALIFY row_number() OVER (PARTITION BY symbol, window_start
+    ORDER BY written_at DESC, price_change DESC NULLS LAST, avg_price DESC NULLS LAST,
+             total_volume DESC NULLS LAST, window_end DESC NULLS LAST) = 1)
+SELECT coalesce(s.symbol, f.symbol) AS symbol, coalesce(s.window_start, f.window_start) AS window_start,
+       CASE WHEN s.symbol IS NULL THEN 'missing' WHEN f.symbol IS NULL THEN 'extra' ELSE 'mismatch' END AS status
+FROM current_bars s FULL OUTER JOIN bars f ON s.symbol = f.symbol AND s.window_start = f.window_start
+WHERE s.symbol IS NULL OR f.symbol IS NULL
+   OR s.avg_price IS DISTINCT FROM CAST(f.avg_price AS DECIMAL(28,10))
+   OR s.total_volume IS DISTINCT FROM f.total_volume
+   OR s.price_change IS DISTINCT FROM CAST(f.price_change AS DECIMAL(28,10))
+"""
