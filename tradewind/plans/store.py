@@ -200,18 +200,22 @@ def dashboard_snapshot(spark: SparkSession, tables: str, symbol: str | None = No
     """One dashboard refresh: counts in range and the key metrics of the newest bar in range.
 
     ``symbol`` defaults to the selector's first symbol; ``as_of`` to the latest
-    tick write. Always one row, with null labels when there is no bar.
+    tick write. One row (none when no symbol is available), with null labels
+    when there is no bar in range.
     """
     when = _as_of(spark, tables, as_of)
     cutoff = lookback_cutoff(when, hours) if hours is not None else None
     if symbol is None:
-        chosen = _default_symbol(distinct_symbols(spark, tables), defaults, EXCLUDED_SYMBOL)
-    else:
-        chosen = spark.createDataFrame([(symbol,)], "symbol string")
+        # One value: resolve it first so the symbol filter reaches the scans.
+        head = _default_symbol(distinct_symbols(spark, tables), defaults, EXCLUDED_SYMBOL).first()
+        symbol = head.symbol if head is not None else None
+    if symbol is None:
+        return spark.createDataFrame([], "symbol string, raw_rows bigint, bar_rows bigint, avg_label string, "
+                                         "change_label string, change_dollar_label string, volume_label string, "
+                                         "as_of_label string")
+    chosen = spark.createDataFrame([(symbol,)], "symbol string")
     tick_part = serving.since(tick_history(spark, tables, symbol), "timestamp", cutoff)
-    bar_part = serving.since(bars(spark, tables), "window_start", cutoff)
-    if symbol is not None:
-        bar_part = serving.for_symbol(bar_part, symbol)
+    bar_part = serving.for_symbol(serving.since(bars(spark, tables), "window_start", cutoff), symbol)
     tick_counts = tick_part.groupBy("symbol").agg(F.count(F.lit(1)).alias("raw_rows"))
     bar_counts = bar_part.groupBy("symbol").agg(F.count(F.lit(1)).alias("bar_rows"))
     newest = serving.latest_per_symbol(bar_part, "window_start").select(
