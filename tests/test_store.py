@@ -105,3 +105,9 @@ def test_as_of_label_ignores_session_time_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert default == shifted == "2026-03-06 23:58:59"
+
+
+@pytest.mark.parametrize("name", SETS)
+def test_bar_gaps(spark, name):
+    folder = data_dir(name)
+    assert_same_rows(store.bar_gaps(spark, folder), duck(folder, store.BAR_GAPS_SQL), key=3)

@@ -74,3 +74,13 @@ def test_reconciliation_statuses(spark):
     folder = data_dir("sf0.01")
     rows = topic.bar_reconciliation(spark, folder).groupBy("status").count().collect()
     assert {r.status for r in rows} <= {"missing", "extra", "mismatch"}
+
+
+def test_late_share_agrees_with_late_ticks(spark):
+    folder = data_dir("odd")
+    share = topic.late_tick_share(spark, folder)
+    totals = share.groupBy("symbol").agg({"n_late": "sum", "n_valid": "sum"}).collect()
+    late = {r.symbol: r.n_late for r in topic.late_tick_counts(spark, folder).collect()}
+    for r in totals:
+        assert r["sum(n_late)"] == late.get(r.symbol, 0)
+    assert all(0 <= r.late_share <= 1 for r in share.collect())

@@ -84,3 +84,17 @@ def same_ms_collisions(valid: DataFrame) -> DataFrame:
         F.count_distinct(F.struct("price", "volume")).alias("n_distinct"),
         F.max_by("price", arrival).alias("kept_price"))
     return agg.filter(F.col("n_ticks") >= 2)
+
+
+def late_share(decoded: DataFrame, width: str = "5 seconds", delay: str = WATERMARK_DELAY) -> DataFrame:
+    """Per symbol and UTC hour of trade time: valid ticks, late ticks and the late share.
+
+    A high share says the watermark delay is too short for that symbol's feed.
+    """
+    hour = F.timestamp_millis(F.col("timestamp") - F.pmod(F.col("timestamp"), F.lit(3_600_000)))
+    marked = with_watermark_before(decoded, delay).filter(is_valid()).withColumn("hour", hour)
+    late = (F.col("watermark_ms").isNotNull()
+            & (window_end_ms(F.col("timestamp"), width) <= F.col("watermark_ms")))
+    counts = marked.groupBy("symbol", "hour").agg(F.count(F.lit(1)).alias("n_valid"),
+                                                  F.count_if(late).alias("n_late"))
+    return counts.withColumn("late_share", F.col("n_late") / F.col("n_valid"))

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pyspark.sql import Window
+
 from tradewind.operators.ordering import block_window, blocked, running_total, time_chunk
 
 MOVING_AVERAGE_BARS = 12
@@ -34,3 +36,21 @@ def with_cumulative_volume(bars: DataFrame, value: str = "total_volume", name: s
     out = running_total(bars, ["symbol"], ["window_start"], time_chunk("window_start", BAR_CHUNK_SECONDS),
                         value, name)
     return out.select(*bars.columns, name)
+
+
+def bar_gaps(bars: DataFrame, width_seconds: int = 5) -> DataFrame:
+    """Runs of missing windows between a symbol's consecutive bars.
+
+    One row per bar that does not directly follow the previous one: the gap
+    runs from the previous bar's end to this bar's start and holds
+    ``missing_bars`` empty windows.
+    """
+    laid = blocked(bars.select("symbol", "window_start"), ["symbol"], ["window_start"],
+                   time_chunk("window_start", BAR_CHUNK_SECONDS), 2)
+    previous = F.lag("window_start").over(Window.partitionBy("symbol", "_block").orderBy("_pos"))
+    with_prev = laid.withColumn("_prev", previous).filter(~F.col("_halo") & F.col("_prev").isNotNull())
+    gap_start = F.timestamp_micros(F.unix_micros("_prev") + F.lit(width_seconds * 1_000_000))
+    missing = (F.unix_micros("window_start") - F.unix_micros("_prev")) / F.lit(width_seconds * 1_000_000) - 1
+    return (with_prev.select("symbol", gap_start.alias("gap_start"), F.col("window_start").alias("gap_end"),
+                             missing.cast("bigint").alias("missing_bars"))
+            .filter(F.col("missing_bars") > 0))

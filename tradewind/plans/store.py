@@ -23,7 +23,7 @@ from tradewind.operators import serving
 from tradewind.operators.compaction import (
     current_bars, current_catalogue, current_ticks, write_clustered)
 from tradewind.operators.ordering import positions, time_chunk
-from tradewind.operators.rolling import with_cumulative_volume, with_moving_average
+from tradewind.operators.rolling import bar_gaps as _bar_gaps, with_cumulative_volume, with_moving_average
 from tradewind.operators.trends import with_forecast, with_trend
 from tradewind.operators.symbols import (
     DEFAULT_SYMBOLS, EXCLUDED_SYMBOL, default_symbol as _default_symbol,
@@ -184,6 +184,11 @@ def cumulative_volume(spark: SparkSession, tables: str) -> DataFrame:
     return with_cumulative_volume(bars(spark, tables).select("symbol", "window_start", "total_volume"))
 
 
+def bar_gaps(spark: SparkSession, tables: str) -> DataFrame:
+    """Runs of empty 5-second windows between each symbol's consecutive current bars."""
+    return _bar_gaps(bars(spark, tables))
+
+
 # -- both tables ------------------------------------------------------------
 
 def row_counts(spark: SparkSession, tables: str, as_of: dt.datetime | str | None = None,
@@ -397,3 +402,13 @@ def trend_detection(spark: SparkSession, tables: str) -> DataFrame:
 def price_anticipation(spark: SparkSession, tables: str) -> DataFrame:
     """Per current bar: the next bar's price anticipated from the last 12 bars, and its direction."""
     return with_forecast(bars(spark, tables).select("symbol", "window_start", "avg_price"))
+
+BAR_GAPS_SQL = f"""
+WITH {CURRENT_BARS_SQL},
+ordered AS (SELECT symbol, window_start,
+                   lag(window_start) OVER (PARTITION BY symbol ORDER BY window_start) AS prev
+            FROM current_bars)
+SELECT symbol, prev + INTERVAL 5 SECOND AS gap_start, window_start AS gap_end,
+       CAST((epoch_us(window_start) - epoch_us(prev)) // 5000000 - 1 AS BIGINT) AS missing_bars
+FROM ordered WHERE prev IS NOT NULL AND window_start > prev + INTERVAL 5 SECOND
+"""

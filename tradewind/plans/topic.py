@@ -67,6 +67,11 @@ def late_tick_counts(spark: SparkSession, tables: str) -> DataFrame:
     return lateness.late_counts(_decoded(spark, tables))
 
 
+def late_tick_share(spark: SparkSession, tables: str) -> DataFrame:
+    """Per symbol and hour: valid ticks, ticks a 10-second watermark drops, and their share."""
+    return lateness.late_share(_decoded(spark, tables))
+
+
 def same_ms_collisions(spark: SparkSession, tables: str) -> DataFrame:
     """Valid ticks that share symbol and millisecond: all count in bars, one survives in the tick table."""
     return lateness.same_ms_collisions(valid_ticks(_decoded(spark, tables)))
