@@ -84,3 +84,18 @@ def test_late_share_agrees_with_late_ticks(spark):
     for r in totals:
         assert r["sum(n_late)"] == late.get(r.symbol, 0)
     assert all(0 <= r.late_share <= 1 for r in share.collect())
+
+
+@pytest.mark.parametrize("parts, seed", [(1, 1), (7, 2), (13, 3)])
+def test_bars_do_not_depend_on_partitioning_or_order(spark, parts, seed):
+    from pyspark.sql import functions as F
+
+    from tradewind.operators.bars import bar_aggregates
+    from tradewind.operators.ticks import decode_records, valid_ticks
+
+    folder = data_dir("odd")
+    records = spark.read.parquet(f"{folder}/tick_records.parquet")
+    shuffled = records.orderBy(F.rand(seed)).repartition(parts)
+    base = topic.bars(spark, folder).collect()
+    again = bar_aggregates(valid_ticks(decode_records(shuffled)), "5 seconds").collect()
+    assert sorted(base) == sorted(again)
