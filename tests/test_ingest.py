@@ -85,3 +85,16 @@ def test_captured_frame_files_read_like_the_table(spark, tmp_path):
     assert_same_rows(back, table, key=1)
     assert_same_rows(fr.parse_frames(back).select("frame_id", "type", "data", "valid"),
                      ingest.parse_frames(spark, folder), key=1)
+
+
+def test_feed_to_topic_writes_messages_and_rejects_in_one_pass(spark, tmp_path):
+    folder = data_dir("odd")
+    out = str(tmp_path / "published")
+    published = ingest.feed_to_topic(spark, folder, out)
+    assert_same_rows(published.drop("message"), ingest.normalize_trades(spark, folder), key=2)
+    rejects = spark.read.parquet(f"{out}/kind=rejects").select("frame_id", "conn_id", "received_at", "frame")
+    assert_same_rows(rejects, ingest.rejected_frames(spark, folder), key=1)
+    for row in published.limit(50).collect():
+        decoded = json.loads(row.message)
+        assert (decoded["symbol"], decoded["price"], decoded["volume"], decoded["timestamp"]) == (
+            row.symbol, row.price, row.volume, row.timestamp)

@@ -73,6 +73,33 @@ def with_messages(ticks: DataFrame) -> DataFrame:
                                                     F.col("volume"), F.col("timestamp")))
 
 
+MESSAGE_COLUMNS = ["frame_id", "pos", "symbol", "price", "volume", "timestamp", "message"]
+REJECT_COLUMNS = ["frame_id", "conn_id", "received_at", "frame"]
+
+
+def messages_and_rejects(frames: DataFrame) -> DataFrame:
+    """Tick messages and rejected frames from one parse, told apart by ``kind``.
+
+    ``kind`` is ``topic`` for a message row (one per trade) and ``rejects`` for
+    a frame that is not a JSON object (its raw text kept). Writing the result
+    partitioned by ``kind`` produces both outputs from a single scan.
+    """
+    parsed = parse_frames(frames, keep=REJECT_COLUMNS)
+    rows = parsed.filter(~F.col("valid") | (F.col("type") == F.lit(TRADE_TYPE))).select(
+        "frame_id", "conn_id", "received_at", F.when(~F.col("valid"), F.col("frame")).alias("frame"), "valid",
+        F.posexplode_outer(F.when(F.col("valid"), F.col("data"))))
+    rows = rows.filter(~F.col("valid") | F.col("pos").isNotNull())
+    ticks = rows.select(
+        "frame_id", F.col("pos").cast("int").alias("pos"), F.col("col.s").alias("symbol"),
+        F.col("col.p").alias("price"), F.col("col.v").alias("volume"), F.col("col.t").alias("timestamp"),
+        "conn_id", "received_at", "frame", "valid")
+    message = F.when(F.col("valid"), tick_message(F.col("symbol"), F.col("price"), F.col("volume"),
+                                                   F.col("timestamp")))
+    return ticks.select(*MESSAGE_COLUMNS[:-1], message.alias("message"), "conn_id",
+                        F.when(~F.col("valid"), F.col("received_at")).alias("received_at"), "frame",
+                        F.when(F.col("valid"), F.lit("topic")).otherwise(F.lit("rejects")).alias("kind"))
+
+
 def frame_ticks(frames: DataFrame, volume_type: str) -> DataFrame:
     """Valid ticks of the trade frames, with event_time and arrival order (frame_id, pos)."""
     ticks = normalize_trades(explode_trades(parse_frames(frames, volume_type)))

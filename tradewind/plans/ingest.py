@@ -61,27 +61,23 @@ def frame_duplicates(spark: SparkSession, tables: str) -> DataFrame:
     return fr.duplicate_frames(_frames(spark, tables))
 
 
-def feed_to_topic(spark: SparkSession, tables: str, topic: str | None = None,
-                  rejects: str | None = None, kafka_servers: str | None = None,
-                  kafka_topic: str | None = None) -> DataFrame:
-    """Publish one JSON tick message per trade to a topic folder; return what was published.
-
-    Frames that are not JSON objects go to the rejects folder. Both folders
-    default to fresh ones under the shared checkpoint root. With
-    ``kafka_servers`` and ``kafka_topic`` the messages also go to Kafka, keyed
-    by symbol so one symbol's ticks stay in one partition, in order.
+def feed_to_topic(spark: SparkSession, tables: str, destination: str | None = None,
+                  kafka_servers: str | None = None, kafka_topic: str | None = None) -> DataFrame:
+    """Publish one JSON tick message per trade; return what was published.
+
+    Messages go to ``<destination>/kind=topic`` and frames that are not JSON
+    objects to ``<destination>/kind=rejects``, both from one scan of the
+    frames. ``destination`` defaults to a fresh folder under the shared
+    checkpoint root. With ``kafka_servers`` and ``kafka_topic`` the messages
+    also go to Kafka, keyed by symbol so one symbol's ticks stay in one
+    partition, in order.
     """
-    frames = _frames(spark, tables)
-    run = new_run_dir(spark, "feed_to_topic") if topic is None or rejects is None else None
-    topic = topic or f"{run}/topic"
-    rejects = rejects or f"{run}/rejects"
-    fr.rejected_frames(frames).write.mode("overwrite").parquet(rejects)
-    messages = fr.with_messages(fr.normalize_trades(fr.explode_trades(fr.parse_frames(frames))))
-    messages.write.mode("overwrite").parquet(topic)
+    out = destination or new_run_dir(spark, "feed_to_topic")
+    fr.messages_and_rejects(_frames(spark, tables)).write.partitionBy("kind").parquet(out)
+    published = spark.read.parquet(f"{out}/kind=topic").select(*fr.MESSAGE_COLUMNS)
     if kafka_servers and kafka_topic:
-        kafka_publish(spark.read.parquet(topic), kafka_servers, kafka_topic)
-    return spark.read.parquet(topic).select(
-        "frame_id", "pos", "symbol", "price", "volume", "timestamp", "message")
+        kafka_publish(published, kafka_servers, kafka_topic)
+    return published
 
 
 def frames_to_tick_table(spark: SparkSession, tables: str, table: str | None = None,
