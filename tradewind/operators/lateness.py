@@ -64,11 +64,17 @@ def late_ticks(decoded: DataFrame, width: str = "5 seconds", delay: str = WATERM
 
 
 def late_counts(decoded: DataFrame, width: str = "5 seconds", delay: str = WATERMARK_DELAY) -> DataFrame:
-    """Per symbol with late ticks: n_late, n_valid and the greatest lag in ms."""
-    late = (late_ticks(decoded, width, delay).groupBy("symbol")
-            .agg(F.count(F.lit(1)).alias("n_late"), F.max("lag_ms").alias("max_lag_ms")))
-    valid = decoded.filter(is_valid()).groupBy("symbol").agg(F.count(F.lit(1)).alias("n_valid"))
-    return late.join(valid, "symbol").select("symbol", "n_late", "n_valid", "max_lag_ms")
+    """Per symbol with late ticks: n_late, n_valid and the greatest lag in ms.
+
+    Valid and late ticks are counted in the same pass over the marked records.
+    """
+    marked = with_watermark_before(decoded, delay).filter(is_valid())
+    late = (F.col("watermark_ms").isNotNull()
+            & (window_end_ms(F.col("timestamp"), width) <= F.col("watermark_ms")))
+    counts = marked.groupBy("symbol").agg(
+        F.count_if(late).alias("n_late"), F.count(F.lit(1)).alias("n_valid"),
+        F.max(F.when(late, F.col("watermark_ms") - F.col("timestamp"))).alias("max_lag_ms"))
+    return counts.filter(F.col("n_late") > 0).select("symbol", "n_late", "n_valid", "max_lag_ms")
 
 
 def same_ms_collisions(valid: DataFrame) -> DataFrame:
