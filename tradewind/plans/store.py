@@ -41,12 +41,12 @@ TICK_CHUNK_SECONDS = 1
 BAR_CHUNK_SECONDS = 3600
 
 
-def ticks(spark: SparkSession, tables: str) -> DataFrame:
+def stored_ticks(spark: SparkSession, tables: str) -> DataFrame:
     """Current rows of the stored tick table."""
     return current_ticks(read_table(spark, tables, "tick_rows"))
 
 
-def bars(spark: SparkSession, tables: str) -> DataFrame:
+def stored_bars(spark: SparkSession, tables: str) -> DataFrame:
     """Current rows of the stored bar table."""
     return current_bars(read_table(spark, tables, "bar_rows"))
 
@@ -71,12 +71,12 @@ def tick_table_compaction(spark: SparkSession, tables: str, destination: str | N
 
     Running it again on its own output gives the same rows.
     """
-    return _written(ticks(spark, tables), destination, spark, "tick_table_compaction", ["symbol", "timestamp"])
+    return _written(stored_ticks(spark, tables), destination, spark, "tick_table_compaction", ["symbol", "timestamp"])
 
 
 def bar_table_compaction(spark: SparkSession, tables: str, destination: str | None = None) -> DataFrame:
     """Write the bar table's current rows to a new location and return them."""
-    return _written(bars(spark, tables), destination, spark, "bar_table_compaction", ["symbol", "window_start"])
+    return _written(stored_bars(spark, tables), destination, spark, "bar_table_compaction", ["symbol", "window_start"])
 
 
 def catalogue_load(spark: SparkSession, tables: str) -> DataFrame:
@@ -86,7 +86,7 @@ def catalogue_load(spark: SparkSession, tables: str) -> DataFrame:
 
 def newest_first(spark: SparkSession, tables: str, destination: str | None = None) -> DataFrame:
     """Write current ticks clustered by symbol, newest trade first, with their rank; return them."""
-    ranked = positions(ticks(spark, tables).select(*TICK_COLUMNS), ["symbol"], ["timestamp"],
+    ranked = positions(stored_ticks(spark, tables).select(*TICK_COLUMNS), ["symbol"], ["timestamp"],
                        time_chunk("timestamp", TICK_CHUNK_SECONDS), name="rank", descending=True)
     path = destination or new_run_dir(spark, "newest_first")
     (ranked.repartitionByRange(F.col("symbol"), F.col("rank"))
@@ -100,12 +100,12 @@ def table_scan(spark: SparkSession, tables: str,
                columns: Sequence[str] = ("symbol", "timestamp", "price", "volume")) -> DataFrame:
     """Chosen columns of current ticks; the key columns are always returned."""
     wanted = ["symbol", "timestamp"] + [c for c in TICK_COLUMNS[2:] if c in columns]
-    return ticks(spark, tables).select(*wanted)
+    return stored_ticks(spark, tables).select(*wanted)
 
 
 def tick_history(spark: SparkSession, tables: str, symbol: str | None = None) -> DataFrame:
     """All current ticks of a symbol (or of all symbols)."""
-    return serving.for_symbol(ticks(spark, tables), symbol).select(*TICK_COLUMNS)
+    return serving.for_symbol(stored_ticks(spark, tables), symbol).select(*TICK_COLUMNS)
 
 
 def tick_lookback(spark: SparkSession, tables: str, symbol: str | None = None,
@@ -140,7 +140,7 @@ def ticks_by_time(spark: SparkSession, tables: str, symbol: str | None = None) -
 
 def bar_history(spark: SparkSession, tables: str, symbol: str | None = None) -> DataFrame:
     """All current bars of a symbol (or of all symbols), without window_end."""
-    return serving.for_symbol(bars(spark, tables), symbol).select(*BAR_COLUMNS)
+    return serving.for_symbol(stored_bars(spark, tables), symbol).select(*BAR_COLUMNS)
 
 
 def bar_lookback(spark: SparkSession, tables: str, symbol: str | None = None,
@@ -152,7 +152,7 @@ def bar_lookback(spark: SparkSession, tables: str, symbol: str | None = None,
 
 def latest_bar(spark: SparkSession, tables: str) -> DataFrame:
     """Each symbol's newest current bar."""
-    latest = serving.latest_per_symbol(bars(spark, tables), "window_start")
+    latest = serving.latest_per_symbol(stored_bars(spark, tables), "window_start")
     return latest.select("symbol", "window_start", "window_end", "avg_price", "total_volume", "price_change")
 
 
@@ -170,23 +170,23 @@ def bars_by_time(spark: SparkSession, tables: str, symbol: str | None = None) ->
 
 def key_metrics(spark: SparkSession, tables: str) -> DataFrame:
     """Display labels of each symbol's latest current bar."""
-    return serving.key_metrics(bars(spark, tables))
+    return serving.key_metrics(stored_bars(spark, tables))
 
 
 def moving_average(spark: SparkSession, tables: str, n: int = 12) -> DataFrame:
     """Each current bar with the mean price of the symbol's last ``n`` bars."""
-    cur = bars(spark, tables).select("symbol", "window_start", "avg_price")
+    cur = stored_bars(spark, tables).select("symbol", "window_start", "avg_price")
     return with_moving_average(cur, n)
 
 
 def cumulative_volume(spark: SparkSession, tables: str) -> DataFrame:
     """Each current bar with the symbol's running total volume."""
-    return with_cumulative_volume(bars(spark, tables).select("symbol", "window_start", "total_volume"))
+    return with_cumulative_volume(stored_bars(spark, tables).select("symbol", "window_start", "total_volume"))
 
 
 def bar_gaps(spark: SparkSession, tables: str) -> DataFrame:
     """Runs of empty 5-second windows between each symbol's consecutive current bars."""
-    return _bar_gaps(bars(spark, tables))
+    return _bar_gaps(stored_bars(spark, tables))
 
 
 # -- both tables ------------------------------------------------------------
@@ -195,7 +195,7 @@ def row_counts(spark: SparkSession, tables: str, as_of: dt.datetime | str | None
                hours: int | None = None) -> DataFrame:
     """Per symbol, current ticks and bars in the selected range and whether the range has no ticks."""
     cutoff = lookback_cutoff(_as_of(spark, tables, as_of), hours) if hours is not None else None
-    return serving.range_counts(ticks(spark, tables), bars(spark, tables), cutoff).select(
+    return serving.range_counts(stored_ticks(spark, tables), stored_bars(spark, tables), cutoff).select(
         "symbol", "raw_rows", "bar_rows", "is_empty")
 
 
@@ -220,7 +220,7 @@ def dashboard_snapshot(spark: SparkSession, tables: str, symbol: str | None = No
                                          "as_of_label string")
     chosen = spark.createDataFrame([(symbol,)], "symbol string")
     tick_part = serving.since(tick_history(spark, tables, symbol), "timestamp", cutoff)
-    bar_part = serving.for_symbol(serving.since(bars(spark, tables), "window_start", cutoff), symbol)
+    bar_part = serving.for_symbol(serving.since(stored_bars(spark, tables), "window_start", cutoff), symbol)
     tick_counts = tick_part.groupBy("symbol").agg(F.count(F.lit(1)).alias("raw_rows"))
     bar_counts = bar_part.groupBy("symbol").agg(F.count(F.lit(1)).alias("bar_rows"))
     newest = serving.latest_per_symbol(bar_part, "window_start").select(
@@ -396,12 +396,12 @@ SELECT CAST(row_number() OVER (ORDER BY symbol) AS INTEGER) AS position, symbol
 
 def trend_detection(spark: SparkSession, tables: str) -> DataFrame:
     """Per current bar: short and long moving averages, fitted slope, and an up/down/flat trend."""
-    return with_trend(bars(spark, tables).select("symbol", "window_start", "avg_price"))
+    return with_trend(stored_bars(spark, tables).select("symbol", "window_start", "avg_price"))
 
 
 def price_anticipation(spark: SparkSession, tables: str) -> DataFrame:
     """Per current bar: the next bar's price anticipated from the last 12 bars, and its direction."""
-    return with_forecast(bars(spark, tables).select("symbol", "window_start", "avg_price"))
+    return with_forecast(stored_bars(spark, tables).select("symbol", "window_start", "avg_price"))
 
 BAR_GAPS_SQL = f"""
 WITH {CURRENT_BARS_SQL},
