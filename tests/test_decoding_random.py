@@ -87,3 +87,77 @@ def test_spark_decoding_matches_plain_python(spark, seed):
     for i, v in enumerate(values):
         want = expected(v)
         assert all(_same(a, b) for a, b in zip(got[i], want)), (v, got[i], want)
+
+
+def expected_frame(text: str):
+    """(valid, type, trades) of a frame by the parsing rules, in plain Python."""
+    try:
+        obj = json.loads(text, parse_constant=_reject_constant)
+    except ValueError:
+        return False, None, None
+    if not isinstance(obj, dict):
+        return False, None, None
+    kind = obj.get("type") if isinstance(obj.get("type"), str) else None
+    data = obj.get("data")
+    if not isinstance(data, list) or not all(e is None or isinstance(e, dict) for e in data):
+        return True, kind, None
+
+    def num(v):
+        return float(v) if isinstance(v, (int, float)) and not isinstance(v, bool) else None
+
+    def whole(v):
+        return v if isinstance(v, int) and not isinstance(v, bool) and LONG_MIN <= v <= LONG_MAX else None
+
+    trades = [(None, None, None, None) if e is None else
+              (e.get("s") if isinstance(e.get("s"), str) else None, num(e.get("p")), num(e.get("v")), whole(e.get("t")))
+              for e in data]
+    return True, kind, trades
+
+
+def frames(seed: int, n: int) -> list[str]:
+    rng = random.Random(seed)
+    out = []
+    for _ in range(n):
+        trades = []
+        for _ in range(rng.choice([0, 1, 2, 5])):
+            t = {k: rng.choice(pool) for k, pool in (("s", SYMBOLS), ("p", PRICES), ("v", VOLUMES), ("t", TIMES))
+                 if rng.random() < 0.9}
+            t["c"] = rng.choice([None, ["1", "2"]])
+            trades.append(t)
+        if trades and rng.random() < 0.05:
+            trades.append(rng.choice([None, 5, "x"]))
+        frame = rng.choice([{"type": "trade", "data": trades}, {"data": trades, "type": "trade"},
+                            {"type": "ping"}, {"type": "trade"}, {"type": "Trade", "data": trades},
+                            {"type": 3, "data": trades}, {"type": "trade", "data": "x"},
+                            {"type": "error", "msg": "límite"}])
+        text = json.dumps(frame, ensure_ascii=rng.random() < 0.5)
+        if rng.random() < 0.05:
+            text = text[: rng.randrange(len(text))]
+        out.append(text)
+    return out
+
+
+def test_frame_parsing_matches_plain_python(spark):
+    from tradewind.operators.frames import explode_trades, parse_frames, trade_frames
+
+    texts = frames(5, 1200)
+    df = spark.createDataFrame([(i, 0, None, t) for i, t in enumerate(texts)],
+                               "frame_id bigint, conn_id bigint, received_at timestamp, frame string")
+    parsed = parse_frames(df).cache()
+    got = {r.frame_id: (r.valid, r.type, None if r.data is None else [tuple(x) if x is not None else
+                                                                         (None,) * 4 for x in r.data])
+           for r in parsed.collect()}
+    for i, text in enumerate(texts):
+        want = expected_frame(text)
+        valid, kind, trades = got[i]
+        assert (valid, kind) == want[:2], (text, got[i])
+        if want[2] is None:
+            assert trades is None, (text, trades)
+        else:
+            assert len(trades) == len(want[2]) and all(
+                all(_same(a, b) for a, b in zip(x, y)) for x, y in zip(trades, want[2])), (text, trades)
+    counts = {r.frame_id: r.n_trades for r in trade_frames(parsed).collect()}
+    assert counts == {i: len(t[2] or []) for i, t in ((i, expected_frame(x)) for i, x in enumerate(texts))
+                      if t[1] == "trade"}
+    exploded = explode_trades(parsed).count()
+    assert exploded == sum(len(t[2] or []) for t in map(expected_frame, texts) if t[1] == "trade")
