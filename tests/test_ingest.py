@@ -98,3 +98,25 @@ def test_feed_to_topic_writes_messages_and_rejects_in_one_pass(spark, tmp_path):
         decoded = json.loads(row.message)
         assert (decoded["symbol"], decoded["price"], decoded["volume"], decoded["timestamp"]) == (
             row.symbol, row.price, row.volume, row.timestamp)
+
+
+def test_backfills_scan_frames_once_and_keep_rejects(spark, tmp_path):
+    folder = data_dir("odd")
+    want = sorted(r.frame_id for r in ingest.rejected_frames(spark, folder).collect())
+    for job in (ingest.frames_to_tick_table, ingest.frames_to_bars):
+        out = str(tmp_path / job.__name__)
+        first = job(spark, folder, out).toPandas()
+        rejects = spark.read.parquet(f"{out}/kind=rejects")
+        assert sorted(r.frame_id for r in rejects.select("frame_id").collect()) == want
+        assert rejects.filter("frame is null or received_at is null").count() == 0
+        # Rerunning the same batch replaces it: the table is unchanged.
+        assert_same_rows(job(spark, folder, out), first, key=2)
+
+
+def test_backfill_jobs_plan_one_frame_scan(spark):
+    from tradewind.operators import frames as fr2
+
+    frames = spark.read.parquet(f"{data_dir('sf0.01')}/feed_frames.parquet")
+    rows = fr2.ticks_and_rejects(frames, "bigint")
+    text = rows.groupBy("kind").count()._jdf.queryExecution().executedPlan().toString()
+    assert text.count("FileScan parquet") == 1

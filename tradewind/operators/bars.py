@@ -40,6 +40,32 @@ def exact_sum(x: Column) -> Column:
     return F.when(F.count(exact) == F.count(x), F.sum(exact).cast("double")).otherwise(F.sum(x))
 
 
+def bar_measures(order: Sequence[str] = ("event_time", "record_time", "partition", "offset"),
+                 volume_type: str = "bigint") -> list[Column]:
+    """The aggregates of a bar: avg_price, total_volume, first_price, last_price."""
+    seq = F.struct(*order)
+    volume = exact_sum(F.col("volume")) if volume_type == "double" else F.sum("volume")
+    return [exact_mean(F.col("price")).alias("avg_price"),
+            volume.alias("total_volume"),
+            F.min_by("price", seq).alias("first_price"),
+            F.max_by("price", seq).alias("last_price")]
+
+
+def price_change() -> Column:
+    """Last minus first price, from the columns :func:`bar_measures` produces."""
+    return (F.col("last_price") - F.col("first_price")).alias("price_change")
+
+
+def window_start(event_time: Column, width: str) -> Column:
+    """Start of the epoch-aligned window of ``width`` holding the event time."""
+    micros = F.unix_micros(event_time)
+    return F.timestamp_micros(micros - F.pmod(micros, F.lit(width_ms(width) * 1000)))
+
+
+def window_end(start: Column, width: str) -> Column:
+    return F.timestamp_micros(F.unix_micros(start) + F.lit(width_ms(width) * 1000))
+
+
 def bar_aggregates(ticks: DataFrame, width: str = "5 seconds",
                    order: Sequence[str] = ("event_time", "record_time", "partition", "offset"),
                    volume_type: str = "bigint") -> DataFrame:
@@ -50,24 +76,15 @@ def bar_aggregates(ticks: DataFrame, width: str = "5 seconds",
     the ``order`` columns. Works on a streaming frame (with a watermark on
     event_time) as well as a batch one.
     """
-    seq = F.struct(*order)
-    volume = exact_sum(F.col("volume")) if volume_type == "double" else F.sum("volume")
-    measures = [exact_mean(F.col("price")).alias("avg_price"),
-                volume.alias("total_volume"),
-                F.min_by("price", seq).alias("first_price"),
-                F.max_by("price", seq).alias("last_price")]
-    change = (F.col("last_price") - F.col("first_price")).alias("price_change")
+    measures = bar_measures(order, volume_type)
     if ticks.isStreaming:
         # A streaming aggregation must group by a window of the watermarked column.
         agg = ticks.groupBy("symbol", F.window("event_time", width).alias("window")).agg(*measures)
         return agg.select("symbol", F.col("window.start").alias("window_start"),
-                          F.col("window.end").alias("window_end"), "avg_price", "total_volume", change)
+                          F.col("window.end").alias("window_end"), "avg_price", "total_volume", price_change())
     # Batch: group by the window start itself, so the result is hash-partitioned on
     # (symbol, window_start), the key other jobs join bars on.
-    w_us = width_ms(width) * 1000
-    micros = F.unix_micros("event_time")
-    start = F.timestamp_micros(micros - F.pmod(micros, F.lit(w_us)))
-    agg = ticks.filter(F.col("event_time").isNotNull()).groupBy("symbol", start.alias("window_start")).agg(*measures)
-    return agg.select("symbol", "window_start",
-                      F.timestamp_micros(F.unix_micros("window_start") + F.lit(w_us)).alias("window_end"),
-                      "avg_price", "total_volume", change)
+    agg = (ticks.filter(F.col("event_time").isNotNull())
+           .groupBy("symbol", window_start(F.col("event_time"), width).alias("window_start")).agg(*measures))
+    return agg.select("symbol", "window_start", window_end(F.col("window_start"), width).alias("window_end"),
+                      "avg_price", "total_volume", price_change())

@@ -100,6 +100,30 @@ def messages_and_rejects(frames: DataFrame) -> DataFrame:
                         F.when(F.col("valid"), F.lit("topic")).otherwise(F.lit("rejects")).alias("kind"))
 
 
+def ticks_and_rejects(frames: DataFrame, volume_type: str) -> DataFrame:
+    """Valid ticks and rejected frames from one parse, told apart by ``kind``.
+
+    ``kind`` is ``table`` for a valid tick (non-empty symbol, a trade time)
+    and ``rejects`` for a frame that is not a JSON object. Tick rows carry
+    symbol, price, volume, timestamp, event_time and their arrival order
+    (frame_id, pos); reject rows carry frame_id, conn_id, received_at and the
+    raw frame.
+    """
+    parsed = parse_frames(frames, volume_type, keep=REJECT_COLUMNS)
+    rows = parsed.filter(~F.col("valid") | (F.col("type") == F.lit(TRADE_TYPE))).select(
+        "frame_id", "conn_id", "received_at", F.when(~F.col("valid"), F.col("frame")).alias("frame"), "valid",
+        F.posexplode_outer(F.when(F.col("valid"), F.col("data"))))
+    tick = (F.col("valid") & F.col("col.s").isNotNull() & (F.col("col.s") != F.lit(""))
+            & F.col("col.t").isNotNull())
+    kept = rows.filter(~F.col("valid") | tick)
+    return kept.select(
+        F.when(F.col("valid"), F.lit("table")).otherwise(F.lit("rejects")).alias("kind"),
+        "frame_id", F.col("pos").cast("int").alias("pos"), F.col("col.s").alias("symbol"),
+        F.col("col.p").alias("price"), F.col("col.v").alias("volume"), F.col("col.t").alias("timestamp"),
+        event_time(F.col("col.t")).alias("event_time"), "conn_id",
+        F.when(~F.col("valid"), F.col("received_at")).alias("received_at"), "frame")
+
+
 def frame_ticks(frames: DataFrame, volume_type: str) -> DataFrame:
     """Valid ticks of the trade frames, with event_time and arrival order (frame_id, pos)."""
     ticks = normalize_trades(explode_trades(parse_frames(frames, volume_type)))

@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradewind.operators import frames as fr
-from tradewind.operators.bars import bar_aggregates
+from tradewind.operators.bars import bar_measures, price_change, window_end, window_start
 from tradewind.schemas import PRICE
 from tradewind.session import new_run_dir
-from tradewind.sources.keyed import keep_last, read_current, write_batch
+from tradewind.sources.keyed import read_current
 from tradewind.sources.tables import read_table, spread
 from tradewind.sources.topic import kafka_publish
 
@@ -80,38 +80,59 @@ def feed_to_topic(spark: SparkSession, tables: str, destination: str | None = No
     return published
 
 
-def frames_to_tick_table(spark: SparkSession, tables: str, table: str | None = None,
-                         rejects: str | None = None, batch_id: int = 0) -> DataFrame:
+def _write_with_rejects(result: DataFrame, destination: str, batch_id: int) -> None:
+    """Write a backfill's table rows and its rejected frames in one pass, one batch of each.
+
+    ``result`` holds both, told apart by ``kind``; they land in
+    ``<destination>/kind=table/batch_id=<n>`` and ``<destination>/kind=rejects/batch_id=<n>``.
+    Only that batch is replaced on a rerun.
+    """
+    (result.withColumn("batch_id", F.lit(int(batch_id))).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("kind", "batch_id").parquet(destination))
+
+
+def frames_to_tick_table(spark: SparkSession, tables: str, destination: str | None = None,
+                         batch_id: int = 0) -> DataFrame:
     """Backfill the stored tick table from frames: one row per (symbol, trade time), last trade wins.
 
-    Only whole-number volumes are kept. The backfill is written as one batch of
-    a keyed table, so rerunning it with the same ``batch_id`` changes nothing.
+    Only whole-number volumes are kept. Rejected frames and the table rows
+    come from one scan and one keyed aggregation (rejects keyed by frame). The
+    backfill is one batch of a keyed table, so rerunning it with the same
+    ``batch_id`` changes nothing. Returns the table's current rows.
+    """
+    out = destination or new_run_dir(spark, "frames_to_tick_table")
+    rows = fr.ticks_and_rejects(_frames(spark, tables), volume_type="bigint")
+    table_key = F.when(F.col("kind") == "rejects", F.col("frame_id"))
+    values = F.struct(F.col("price").try_cast(PRICE).alias("price"), "volume", "conn_id", "received_at", "frame")
+    reduced = (rows.groupBy("kind", "symbol", F.col("event_time").alias("timestamp"), table_key.alias("reject_id"))
+               .agg(F.max_by(values, F.struct("frame_id", "pos")).alias("_v")))
+    result = reduced.select("kind", "symbol", "timestamp", "_v.price", "_v.volume",
+                            F.col("reject_id").alias("frame_id"), "_v.conn_id", "_v.received_at", "_v.frame")
+    _write_with_rejects(result, out, batch_id)
+    return read_current(spark, f"{out}/kind=table", ["symbol", "timestamp"], ["price", "volume"])
+
+
+def frames_to_bars(spark: SparkSession, tables: str, destination: str | None = None,
+                   width: str = "5 seconds", batch_id: int = 0) -> DataFrame:
+    """Backfill 5-second bars straight from frames into a keyed bar table; return its current rows.
+
+    Rejected frames ride along in the bars' aggregation, keyed by frame, so the
+    frames are scanned once.
     """
-    frames = _frames(spark, tables)
-    run = new_run_dir(spark, "frames_to_tick_table") if table is None or rejects is None else None
-    table = table or f"{run}/tick_table"
-    rejects = rejects or f"{run}/rejects"
-    fr.rejected_frames(frames).write.mode("overwrite").parquet(rejects)
-    ticks = fr.frame_ticks(frames, volume_type="bigint").select(
-        "symbol", F.col("event_time").alias("timestamp"), F.col("price").try_cast(PRICE).alias("price"),
-        "volume", "frame_id", "pos")
-    rows = keep_last(ticks, ["symbol", "timestamp"], ["frame_id", "pos"], ["price", "volume"])
-    write_batch(rows, table, batch_id)
-    return read_current(spark, table, ["symbol", "timestamp"], ["price", "volume"])
-
-
-def frames_to_bars(spark: SparkSession, tables: str, table: str | None = None,
-                   rejects: str | None = None, width: str = "5 seconds", batch_id: int = 0) -> DataFrame:
-    """Backfill 5-second bars straight from frames into a keyed bar table; return its current rows."""
-    frames = _frames(spark, tables)
-    run = new_run_dir(spark, "frames_to_bars") if table is None or rejects is None else None
-    table = table or f"{run}/bar_table"
-    rejects = rejects or f"{run}/rejects"
-    fr.rejected_frames(frames).write.mode("overwrite").parquet(rejects)
-    ticks = fr.frame_ticks(frames, volume_type="bigint")
-    bars = bar_aggregates(ticks, width, order=("event_time", "frame_id", "pos"))
-    write_batch(bars, table, batch_id)
-    return read_current(spark, table, ["symbol", "window_start"],
+    out = destination or new_run_dir(spark, "frames_to_bars")
+    rows = fr.ticks_and_rejects(_frames(spark, tables), volume_type="bigint")
+    is_tick = F.col("kind") == "table"
+    start = F.when(is_tick, window_start(F.col("event_time"), width))
+    reject_id = F.when(~is_tick, F.col("frame_id"))
+    raw = F.max_by(F.struct("conn_id", "received_at", "frame"), "frame_id").alias("_r")
+    reduced = (rows.filter(~is_tick | F.col("event_time").isNotNull())
+               .groupBy("kind", "symbol", start.alias("window_start"), reject_id.alias("reject_id"))
+               .agg(*bar_measures(("event_time", "frame_id", "pos")), raw))
+    result = reduced.select("kind", "symbol", "window_start", window_end(F.col("window_start"), width).alias("window_end"),
+                            "avg_price", "total_volume", price_change(), F.col("reject_id").alias("frame_id"),
+                            "_r.conn_id", "_r.received_at", "_r.frame")
+    _write_with_rejects(result, out, batch_id)
+    return read_current(spark, f"{out}/kind=table", ["symbol", "window_start"],
                         ["window_end", "avg_price", "total_volume", "price_change"])
 
 
