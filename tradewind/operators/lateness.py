@@ -50,6 +50,31 @@ def with_watermark_before(decoded: DataFrame, delay: str = WATERMARK_DELAY, buck
             .drop("_vt", "_bucket", "_prior", "_earlier"))
 
 
+def with_batch_watermark(decoded: DataFrame, batch: str, delay: str = WATERMARK_DELAY) -> DataFrame:
+    """Decoded records plus ``watermark_ms`` for a given micro-batching.
+
+    ``batch`` numbers the micro-batch of each record. The watermark in force
+    during a batch is the greatest valid event time of all earlier batches,
+    minus the delay; records of the same batch do not hold each other back.
+    """
+    recs = decoded.withColumn("_vt", F.when(is_valid(), F.col("timestamp")))
+    # One row per micro-batch.
+    maxima = recs.groupBy(batch).agg(F.max("_vt").alias("_bmax"))
+    earlier = Window.orderBy(batch).rowsBetween(Window.unboundedPreceding, -1)
+    prior = maxima.select(batch, (F.max("_bmax").over(earlier) - F.lit(width_ms(delay))).alias("watermark_ms"))
+    return recs.join(prior, batch).drop("_vt")
+
+
+def late_in_batches(decoded: DataFrame, batch: str, width: str = "5 seconds",
+                    delay: str = WATERMARK_DELAY) -> DataFrame:
+    """Valid ticks behind the watermark of their micro-batch: partition, offset, symbol, event_time, watermark."""
+    marked = with_batch_watermark(decoded, batch, delay)
+    late = marked.filter(is_valid() & F.col("watermark_ms").isNotNull()
+                         & (window_end_ms(F.col("timestamp"), width) <= F.col("watermark_ms")))
+    return late.select("partition", "offset", "symbol", "event_time",
+                       F.timestamp_millis("watermark_ms").alias("watermark"))
+
+
 def late_ticks(decoded: DataFrame, width: str = "5 seconds", delay: str = WATERMARK_DELAY) -> DataFrame:
     """Valid ticks whose window had closed when they arrived.
 
