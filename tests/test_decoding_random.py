@@ -161,3 +161,20 @@ def test_frame_parsing_matches_plain_python(spark):
                       if t[1] == "trade"}
     exploded = explode_trades(parsed).count()
     assert exploded == sum(len(t[2] or []) for t in map(expected_frame, texts) if t[1] == "trade")
+
+
+def test_published_trades_equal_parsed_trades(spark):
+    from tradewind.operators.frames import explode_trades, messages_and_rejects, normalize_trades, parse_frames
+
+    texts = frames(9, 800)
+    df = spark.createDataFrame([(i, 0, None, t) for i, t in enumerate(texts)],
+                               "frame_id bigint, conn_id bigint, received_at timestamp, frame string")
+    published = messages_and_rejects(df).filter("kind = 'topic'").select(
+        "frame_id", "pos", "symbol", "price", "volume", "timestamp")
+    parsed = normalize_trades(explode_trades(parse_frames(df)))
+    a = sorted(published.collect(), key=lambda r: (r.frame_id, r.pos))
+    b = sorted(parsed.collect(), key=lambda r: (r.frame_id, r.pos))
+    assert len(a) == len(b)
+    assert all(all(_same(x, y) for x, y in zip(ra, rb)) for ra, rb in zip(a, b))
+    rejected = messages_and_rejects(df).filter("kind = 'rejects'").count()
+    assert rejected == sum(1 for t in texts if not expected_frame(t)[0])

@@ -120,3 +120,18 @@ def test_backfill_jobs_plan_one_frame_scan(spark):
     rows = fr2.ticks_and_rejects(frames, "bigint")
     text = rows.groupBy("kind").count()._jdf.queryExecution().executedPlan().toString()
     assert text.count("FileScan parquet") == 1
+
+
+def test_messages_keep_the_feed_number_format(spark):
+    from tradewind.operators.ticks import decode_records
+    from tradewind.schemas import TOPIC_RECORD
+
+    frames = _frames(spark, ['{"type":"trade","data":[{"s":"A","p":1,"v":3,"t":5},{"s":"A","p":1.5,"v":3.0,"t":6},'
+                             '{"s":"A","p":2,"v":0.25,"t":7},{"s":"A","p":2,"v":"9","t":8},{"s":"A","p":2,"t":9}]}'])
+    rows = fr.messages_and_rejects(frames).filter("kind = 'topic'").orderBy("pos").collect()
+    assert [r.volume for r in rows] == [3.0, 3.0, 0.25, None, None]
+    assert [json.loads(r.message)["volume"] for r in rows] == [3, 3.0, 0.25, None, None]
+    assert '"volume":3,' in rows[0].message and '"volume":3.0,' in rows[1].message
+    # Decoded as topic records, only the integer volume survives as a whole number.
+    records = spark.createDataFrame([(None, r.message.encode(), "t", 0, r.pos, None, 0) for r in rows], TOPIC_RECORD)
+    assert [r.volume for r in decode_records(records).orderBy("offset").collect()] == [3, None, None, None, None]

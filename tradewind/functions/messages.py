@@ -25,10 +25,12 @@ TICK_PARSE_SCHEMA = {
     "double": "symbol variant, price double, volume double, timestamp bigint",
 }
 
-# Feed frame fields; trade volume is either any JSON number or whole numbers only.
+# Feed frame fields; trade volume is either any JSON number, whole numbers only,
+# or the JSON value itself (to forward it in the feed's own number format).
 FRAME_PARSE_SCHEMA = {
     "double": "type variant, data array<struct<s:variant, p:double, v:double, t:bigint>>",
     "bigint": "type variant, data array<struct<s:variant, p:double, v:bigint, t:bigint>>",
+    "variant": "type variant, data array<struct<s:variant, p:double, v:variant, t:bigint>>",
 }
 
 # Epoch-millisecond bounds of the years 0001 to 9999; outside them a trade
@@ -65,6 +67,18 @@ def tick_fields(text: Column, volume_type: str = "bigint") -> Column:
     )
 
 
+def json_number(variant: Column) -> Column:
+    """The value of a VARIANT field as a double when it is a JSON number, else null."""
+    kind = F.schema_of_variant(variant)
+    numeric = kind.isin("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT") | kind.startswith("DECIMAL")
+    return F.when(numeric, variant.cast("double"))
+
+
+def json_integer(variant: Column) -> Column:
+    """True when a VARIANT field holds a JSON integer (no fraction, no decimal point)."""
+    return F.schema_of_variant(variant).isin("BIGINT", "INT", "SMALLINT", "TINYINT")
+
+
 def frame_fields(text: Column, volume_type: str = "double") -> Column:
     """Struct<type, data> decoded from frame text; trades keep list order."""
     parsed = F.from_json(text, FRAME_PARSE_SCHEMA[volume_type], JSON_OPTIONS)

@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradewind.functions.messages import (
-    FRAME_PARSE_SCHEMA, JSON_OPTIONS, event_time, is_json_object, json_string, tick_message)
+    FRAME_PARSE_SCHEMA, JSON_OPTIONS, event_time, is_json_object, json_integer, json_number, json_string,
+    tick_message)
 from tradewind.operators.joins import broadcast_if_small
 from tradewind.session import checkpoint_root
 
@@ -83,18 +84,28 @@ def messages_and_rejects(frames: DataFrame) -> DataFrame:
     ``kind`` is ``topic`` for a message row (one per trade) and ``rejects`` for
     a frame that is not a JSON object (its raw text kept). Writing the result
     partitioned by ``kind`` produces both outputs from a single scan.
+
+    The ``volume`` column is the trade volume as a double (fractions kept);
+    the message forwards it in the feed's own number format, so a whole
+    volume stays an integer on the topic and decodes as one.
     """
-    parsed = parse_frames(frames, keep=REJECT_COLUMNS)
+    keep = REJECT_COLUMNS
+    checked = frames.select(*keep, (F.is_valid_utf8("frame") & is_json_object(F.col("frame"))).alias("valid"))
+    parsed = checked.select(*keep, "valid", F.from_json(F.when(F.col("valid"), F.col("frame")),
+                                                        FRAME_PARSE_SCHEMA["variant"], JSON_OPTIONS).alias("j"))
+    fields = F.struct(json_string(F.col("j.type")).alias("type"), F.col("j.data").alias("data"))
+    parsed = parsed.select(*keep, F.inline(F.array(fields)), "valid")
     rows = parsed.filter(~F.col("valid") | (F.col("type") == F.lit(TRADE_TYPE))).select(
         "frame_id", "conn_id", "received_at", F.when(~F.col("valid"), F.col("frame")).alias("frame"), "valid",
         F.posexplode_outer(F.when(F.col("valid"), F.col("data"))))
     rows = rows.filter(~F.col("valid") | F.col("pos").isNotNull())
     ticks = rows.select(
-        "frame_id", F.col("pos").cast("int").alias("pos"), F.col("col.s").alias("symbol"),
-        F.col("col.p").alias("price"), F.col("col.v").alias("volume"), F.col("col.t").alias("timestamp"),
-        "conn_id", "received_at", "frame", "valid")
-    message = F.when(F.col("valid"), tick_message(F.col("symbol"), F.col("price"), F.col("volume"),
-                                                   F.col("timestamp")))
+        "frame_id", F.col("pos").cast("int").alias("pos"), json_string(F.col("col.s")).alias("symbol"),
+        F.col("col.p").alias("price"), json_number(F.col("col.v")).alias("volume"),
+        F.when(json_integer(F.col("col.v")), F.col("col.v")).alias("whole_volume"),
+        F.col("col.t").alias("timestamp"), "conn_id", "received_at", "frame", "valid")
+    forwarded = F.coalesce(F.col("whole_volume"), F.col("volume").cast("variant"))
+    message = F.when(F.col("valid"), tick_message(F.col("symbol"), F.col("price"), forwarded, F.col("timestamp")))
     return ticks.select(*MESSAGE_COLUMNS[:-1], message.alias("message"), "conn_id",
                         F.when(~F.col("valid"), F.col("received_at")).alias("received_at"), "frame",
                         F.when(F.col("valid"), F.lit("topic")).otherwise(F.lit("rejects")).alias("kind"))
