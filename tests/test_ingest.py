@@ -135,3 +135,29 @@ def test_messages_keep_the_feed_number_format(spark):
     # Decoded as topic records, only the integer volume survives as a whole number.
     records = spark.createDataFrame([(None, r.message.encode(), "t", 0, r.pos, None, 0) for r in rows], TOPIC_RECORD)
     assert [r.volume for r in decode_records(records).orderBy("offset").collect()] == [3, None, None, None, None]
+
+
+def test_frames_through_the_topic_give_the_backfilled_bars(spark, tmp_path):
+    """Published messages, read back as topic records, aggregate to the same bars as the backfill."""
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from tradewind.plans import topic as topic_jobs
+
+    folder = data_dir("sf0.01")
+    published = ingest.feed_to_topic(spark, folder, str(tmp_path / "pub"))
+    frames = spark.read.parquet(f"{folder}/feed_frames.parquet").select("frame_id", "received_at")
+    # Lay the messages out as a keyed topic for the test: partition by symbol,
+    # offsets in publication order, broker time = capture time of the frame.
+    keyed = published.join(frames, "frame_id").withColumn(
+        "partition", F.when(F.col("symbol").isNull(), 0).otherwise(F.pmod(F.hash("symbol"), F.lit(3))))
+    records = keyed.select(
+        F.col("symbol").cast("binary").alias("key"), F.col("message").cast("binary").alias("value"),
+        F.lit("ticks").alias("topic"), "partition",
+        (F.row_number().over(Window.partitionBy("partition").orderBy("frame_id", "pos")) - 1).alias("offset"),
+        F.col("received_at").alias("timestamp"), F.lit(0).alias("timestampType"))
+    tables = tmp_path / "tables"
+    records.write.parquet(str(tables / "tick_records.parquet"))
+    via_topic = topic_jobs.bars(spark, str(tables))
+    backfill = ingest.frames_to_bars(spark, folder, str(tmp_path / "backfill"))
+    assert_same_rows(via_topic, backfill, key=2)
