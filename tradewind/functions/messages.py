@@ -56,17 +56,6 @@ def object_text(value: Column) -> Column:
     return F.when(value.isNotNull() & F.is_valid_utf8(text) & is_json_object(text), text)
 
 
-def tick_fields(text: Column, volume_type: str = "bigint") -> Column:
-    """Struct<symbol, price, volume, timestamp> decoded from tick message text."""
-    parsed = F.from_json(text, TICK_PARSE_SCHEMA[volume_type], JSON_OPTIONS)
-    return F.struct(
-        json_string(parsed["symbol"]).alias("symbol"),
-        parsed["price"].alias("price"),
-        parsed["volume"].alias("volume"),
-        parsed["timestamp"].alias("timestamp"),
-    )
-
-
 def json_number(variant: Column) -> Column:
     """The value of a VARIANT field as a double when it is a JSON number, else null."""
     kind = F.schema_of_variant(variant)
@@ -79,14 +68,6 @@ def json_integer(variant: Column) -> Column:
     return F.schema_of_variant(variant).isin("BIGINT", "INT", "SMALLINT", "TINYINT")
 
 
-def frame_fields(text: Column, volume_type: str = "double") -> Column:
-    """Struct<type, data> decoded from frame text; trades keep list order."""
-    parsed = F.from_json(text, FRAME_PARSE_SCHEMA[volume_type], JSON_OPTIONS)
-    trades = F.transform(parsed["data"], lambda e: F.struct(
-        json_string(e["s"]).alias("s"), e["p"].alias("p"), e["v"].alias("v"), e["t"].alias("t")))
-    return F.struct(json_string(parsed["type"]).alias("type"), trades.alias("data"))
-
-
 def event_time(epoch_ms: Column) -> Column:
     """Epoch milliseconds as a UTC timestamp (null when out of the representable range)."""
     return F.when(epoch_ms.between(MIN_EPOCH_MS, MAX_EPOCH_MS), F.timestamp_millis(epoch_ms))

@@ -135,13 +135,6 @@ def ticks_and_rejects(frames: DataFrame, volume_type: str) -> DataFrame:
         F.when(~F.col("valid"), F.col("received_at")).alias("received_at"), "frame")
 
 
-def frame_ticks(frames: DataFrame, volume_type: str) -> DataFrame:
-    """Valid ticks of the trade frames, with event_time and arrival order (frame_id, pos)."""
-    ticks = normalize_trades(explode_trades(parse_frames(frames, volume_type)))
-    valid = (F.col("symbol").isNotNull() & (F.col("symbol") != F.lit("")) & F.col("timestamp").isNotNull())
-    return ticks.filter(valid).withColumn("event_time", event_time(F.col("timestamp")))
-
-
 def duplicate_frames(frames: DataFrame) -> DataFrame:
     """Groups of byte-identical trade frames with a non-empty list, seen two or more times.
 
