@@ -77,3 +77,22 @@ def test_labels(spark):
     got = [tuple(r) for r in df.select(*metric_labels(df.avg, df.chg, df.vol)).collect()]
     assert got == [("$0.12", "-1.5000", "$-1.5000", "N/A"), ("$0.00", "0.0000", "$0.0000", "0"),
                    ("$1234567.14", "0.0000", "$0.0000", "123456789"), ("N/A", "N/A", "N/A", "5")]
+
+
+def test_extreme_trade_times_do_not_fail(spark, tmp_path):
+    """Valid ticks with trade times at the ends of the long range (made up) pass through every job."""
+    from tradewind.plans import topic
+
+    times = [2 ** 63 - 1, -(2 ** 63), 9_000_000_000_000_000, 1772425237455, 1772425237456, 1772425232000]
+    rows = [(None, f'{{"symbol":"A","price":1,"volume":1,"timestamp":{t}}}'.encode(), "ticks", 0, i, None, 0)
+            for i, t in enumerate(times)]
+    df = spark.createDataFrame(rows, TOPIC_RECORD).selectExpr(
+        "key", "value", "topic", "partition", "offset", "timestamp_millis(1772425300000 + offset) AS timestamp",
+        "timestampType")
+    df.write.parquet(str(tmp_path / "tick_records.parquet"))
+    folder = str(tmp_path)
+    for job in (topic.bars, topic.late_ticks, topic.late_tick_counts, topic.late_tick_share,
+                topic.approx_distinct_symbols, topic.same_ms_collisions, topic.decode_ticks):
+        job(spark, folder).collect()
+    assert topic.bars(spark, folder).count() == 2
+    assert [r.n_ticks for r in topic.approx_distinct_symbols(spark, folder).collect()] == [3]

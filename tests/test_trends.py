@@ -49,3 +49,12 @@ def test_anticipation_beats_chance_on_trending_bars(spark):
     got = with_forecast(_bars(spark, prices)).orderBy("window_start").collect()
     hits = sum(1 for i in range(12, 199) if np.sign(got[i].predicted_next - prices[i]) == np.sign(prices[i + 1] - prices[i]))
     assert hits / (199 - 12) > 0.7
+
+
+def test_zero_prices_do_not_fail(spark):
+    """Zero and null prices (made up) give flat labels instead of a division error."""
+    prices = [0.0, 0.0, None, 0.0, 0.0]
+    trend = {r.trend for r in with_trend(_bars(spark, prices)).collect()}
+    assert trend == {"flat"}
+    directions = [r.direction for r in with_forecast(_bars(spark, prices)).orderBy("window_start").collect()]
+    assert directions[0] == "flat" and directions[2] is None

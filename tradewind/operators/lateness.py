@@ -2,7 +2,9 @@
 
 With one record per micro-batch, the watermark in force when a record arrives
 is the greatest valid event time of all earlier records, minus the delay. A
-tick is late when its window has already closed under that watermark.
+tick is late when its window has already closed under that watermark. Event
+times are taken from ``event_time``, so a trade time outside the years 0001 to
+9999 neither moves the watermark nor counts as late.
 
 The running maximum runs over the whole topic in arrival order. Rather than
 one unpartitioned window over every record, records are bucketed by broker
@@ -31,7 +33,7 @@ def with_watermark_before(decoded: DataFrame, delay: str = WATERMARK_DELAY, buck
     earlier hours (one small window over per-hour maxima, one row per hour of
     the topic's span).
     """
-    recs = decoded.withColumn("_vt", F.when(is_valid(), F.col("timestamp"))).withColumn(
+    recs = decoded.withColumn("_vt", F.when(is_valid(), F.unix_millis("event_time"))).withColumn(
         "_bucket", F.floor(F.unix_micros("record_time") / F.lit(bucket_seconds * 1_000_000)))
     seconds = (recs.groupBy("_bucket").agg(F.max("_vt").alias("_bmax"))
                .withColumn("_hour", F.floor(F.col("_bucket") * F.lit(bucket_seconds) / F.lit(3600))))
@@ -57,7 +59,7 @@ def with_batch_watermark(decoded: DataFrame, batch: str, delay: str = WATERMARK_
     during a batch is the greatest valid event time of all earlier batches,
     minus the delay; records of the same batch do not hold each other back.
     """
-    recs = decoded.withColumn("_vt", F.when(is_valid(), F.col("timestamp")))
+    recs = decoded.withColumn("_vt", F.when(is_valid(), F.unix_millis("event_time")))
     # One row per micro-batch.
     maxima = recs.groupBy(batch).agg(F.max("_vt").alias("_bmax"))
     earlier = Window.orderBy(batch).rowsBetween(Window.unboundedPreceding, -1)
@@ -70,7 +72,7 @@ def late_in_batches(decoded: DataFrame, batch: str, width: str = "5 seconds",
     """Valid ticks behind the watermark of their micro-batch: partition, offset, symbol, event_time, watermark."""
     marked = with_batch_watermark(decoded, batch, delay)
     late = marked.filter(is_valid() & F.col("watermark_ms").isNotNull()
-                         & (window_end_ms(F.col("timestamp"), width) <= F.col("watermark_ms")))
+                         & (window_end_ms(F.unix_millis("event_time"), width) <= F.col("watermark_ms")))
     return late.select("partition", "offset", "symbol", "event_time",
                        F.timestamp_millis("watermark_ms").alias("watermark"))
 
@@ -81,11 +83,12 @@ def late_ticks(decoded: DataFrame, width: str = "5 seconds", delay: str = WATERM
     Columns: partition, offset, symbol, event_time, watermark, lag_ms.
     """
     marked = with_watermark_before(decoded, delay)
+    event_ms = F.unix_millis("event_time")
     late = marked.filter(is_valid() & F.col("watermark_ms").isNotNull()
-                         & (window_end_ms(F.col("timestamp"), width) <= F.col("watermark_ms")))
+                         & (window_end_ms(event_ms, width) <= F.col("watermark_ms")))
     return late.select("partition", "offset", "symbol", "event_time",
                        F.timestamp_millis("watermark_ms").alias("watermark"),
-                       (F.col("watermark_ms") - F.col("timestamp")).alias("lag_ms"))
+                       (F.col("watermark_ms") - event_ms).alias("lag_ms"))
 
 
 def late_counts(decoded: DataFrame, width: str = "5 seconds", delay: str = WATERMARK_DELAY) -> DataFrame:
@@ -94,11 +97,11 @@ def late_counts(decoded: DataFrame, width: str = "5 seconds", delay: str = WATER
     Valid and late ticks are counted in the same pass over the marked records.
     """
     marked = with_watermark_before(decoded, delay).filter(is_valid())
-    late = (F.col("watermark_ms").isNotNull()
-            & (window_end_ms(F.col("timestamp"), width) <= F.col("watermark_ms")))
+    event_ms = F.unix_millis("event_time")
+    late = F.col("watermark_ms").isNotNull() & (window_end_ms(event_ms, width) <= F.col("watermark_ms"))
     counts = marked.groupBy("symbol").agg(
         F.count_if(late).alias("n_late"), F.count(F.lit(1)).alias("n_valid"),
-        F.max(F.when(late, F.col("watermark_ms") - F.col("timestamp"))).alias("max_lag_ms"))
+        F.max(F.when(late, F.col("watermark_ms") - event_ms)).alias("max_lag_ms"))
     return counts.filter(F.col("n_late") > 0).select("symbol", "n_late", "n_valid", "max_lag_ms")
 
 
@@ -122,10 +125,11 @@ def late_share(decoded: DataFrame, width: str = "5 seconds", delay: str = WATERM
 
     A high share says the watermark delay is too short for that symbol's feed.
     """
-    hour = F.timestamp_millis(F.col("timestamp") - F.pmod(F.col("timestamp"), F.lit(3_600_000)))
-    marked = with_watermark_before(decoded, delay).filter(is_valid()).withColumn("hour", hour)
-    late = (F.col("watermark_ms").isNotNull()
-            & (window_end_ms(F.col("timestamp"), width) <= F.col("watermark_ms")))
+    event_ms = F.unix_millis("event_time")
+    hour = F.timestamp_millis(event_ms - F.pmod(event_ms, F.lit(3_600_000)))
+    marked = (with_watermark_before(decoded, delay).filter(is_valid() & F.col("event_time").isNotNull())
+              .withColumn("hour", hour))
+    late = F.col("watermark_ms").isNotNull() & (window_end_ms(event_ms, width) <= F.col("watermark_ms"))
     counts = marked.groupBy("symbol", "hour").agg(F.count(F.lit(1)).alias("n_valid"),
                                                   F.count_if(late).alias("n_late"))
     return counts.withColumn("late_share", F.col("n_late") / F.col("n_valid"))

@@ -67,7 +67,7 @@ def with_trend(bars: DataFrame, short: int = SHORT_BARS, long: int = LONG_BARS,
                    F.avg("_y").over(block_window(["symbol"], short)).alias("sma_short"),
                    F.avg("_y").over(block_window(["symbol"], long)).alias("sma_long"),
                    slope.alias("slope")).filter(~F.col("_halo"))
-    rel = F.col("slope") / F.abs(F.col("sma_long"))
+    rel = F.try_divide(F.col("slope"), F.abs(F.col("sma_long")))
     trend = (F.when((rel >= threshold) & (F.col("sma_short") > F.col("sma_long")), F.lit("up"))
              .when((rel <= -threshold) & (F.col("sma_short") < F.col("sma_long")), F.lit("down"))
              .otherwise(F.lit("flat")))
@@ -84,7 +84,7 @@ def with_forecast(bars: DataFrame, n: int = SLOPE_BARS, threshold: float = TREND
                    slope.alias("slope"), predicted.alias("predicted_next"))
     df = df.filter(~F.col("_halo")).drop("_halo")
     change = F.col("predicted_next") - F.col("avg_price")
-    rel = change / F.abs(F.col("avg_price"))
+    rel = F.try_divide(change, F.abs(F.col("avg_price")))
     direction = (F.when(rel >= threshold, F.lit("up")).when(rel <= -threshold, F.lit("down"))
                  .when(change.isNotNull(), F.lit("flat")))
     return df.withColumn("expected_change", change).withColumn("direction", direction)

@@ -79,8 +79,8 @@ def same_ms_collisions(spark: SparkSession, tables: str) -> DataFrame:
 
 def approx_distinct_symbols(spark: SparkSession, tables: str, rsd: float = 0.01) -> DataFrame:
     """Per UTC day of trade time: estimated distinct symbols (HyperLogLog++) and exact tick count."""
-    ticks = valid_ticks(_decoded(spark, tables))
-    day = F.date_from_unix_date(F.floor(F.col("timestamp") / F.lit(86_400_000)).cast("int"))
+    ticks = valid_ticks(_decoded(spark, tables)).filter(F.col("event_time").isNotNull())
+    day = F.date_from_unix_date(F.floor(F.unix_micros("event_time") / F.lit(86_400_000_000)).cast("int"))
     return (ticks.groupBy(day.alias("day"))
             .agg(F.approx_count_distinct("symbol", rsd).alias("n_symbols"), F.count(F.lit(1)).alias("n_ticks")))
 
