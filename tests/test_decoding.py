@@ -96,3 +96,15 @@ def test_extreme_trade_times_do_not_fail(spark, tmp_path):
         job(spark, folder).collect()
     assert topic.bars(spark, folder).count() == 2
     assert [r.n_ticks for r in topic.approx_distinct_symbols(spark, folder).collect()] == [3]
+
+
+def test_sums_that_overflow_do_not_fail(spark):
+    """Huge prices and volumes (made up) give a floating mean and a null volume total, not an error."""
+    from tradewind.operators.bars import bar_aggregates
+
+    rows = [(None, f'{{"symbol":"A","price":{p},"volume":{v},"timestamp":1000}}'.encode(), "t", 0, i, None, 0)
+            for i, (p, v) in enumerate([(9e19, 2 ** 63 - 1), (9e19, 5), (9e19, 1)])]
+    ticks = decode_records(spark.createDataFrame(rows, TOPIC_RECORD).selectExpr(
+        "key", "value", "topic", "partition", "offset", "timestamp_millis(offset) AS timestamp", "timestampType"))
+    bar = bar_aggregates(valid_ticks(ticks), "5 seconds").collect()[0]
+    assert bar.avg_price == pytest.approx(9e19) and bar.total_volume is None

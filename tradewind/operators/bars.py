@@ -25,26 +25,31 @@ EXACT_SUM = "decimal(38,18)"
 def exact_mean(x: Column) -> Column:
     """Mean of non-null doubles from an exact decimal sum; null when there are none.
 
-    Values a decimal cannot hold (NaN, infinities, above 1e20) fall back to the
-    floating-point mean.
+    Values a decimal cannot hold (NaN, infinities, above 1e20), or a sum that
+    overflows it, fall back to the floating-point mean.
     """
     exact = x.try_cast(EXACT_SUM)
     n = F.count(x)
-    by_decimal = F.sum(exact).cast("double") / n
-    return F.when(n == 0, F.lit(None).cast("double")).when(F.count(exact) == n, by_decimal).otherwise(F.avg(x))
+    total = F.try_sum(exact)
+    by_decimal = total.cast("double") / n
+    fits = (F.count(exact) == n) & total.isNotNull()
+    return F.when(n == 0, F.lit(None).cast("double")).when(fits, by_decimal).otherwise(F.avg(x))
 
 
 def exact_sum(x: Column) -> Column:
     """Order-independent sum of doubles (null when all are null)."""
     exact = x.try_cast(EXACT_SUM)
-    return F.when(F.count(exact) == F.count(x), F.sum(exact).cast("double")).otherwise(F.sum(x))
+    total = F.try_sum(exact)
+    fits = (F.count(exact) == F.count(x)) & (total.isNotNull() | (F.count(x) == 0))
+    return F.when(fits, total.cast("double")).otherwise(F.sum(x))
 
 
 def bar_measures(order: Sequence[str] = ("event_time", "record_time", "partition", "offset"),
                  volume_type: str = "bigint") -> list[Column]:
     """The aggregates of a bar: avg_price, total_volume, first_price, last_price."""
     seq = F.struct(*order)
-    volume = exact_sum(F.col("volume")) if volume_type == "double" else F.sum("volume")
+    # A whole-number total that does not fit a bigint is null rather than an error.
+    volume = exact_sum(F.col("volume")) if volume_type == "double" else F.try_sum("volume")
     return [exact_mean(F.col("price")).alias("avg_price"),
             volume.alias("total_volume"),
             F.min_by("price", seq).alias("first_price"),

@@ -26,7 +26,7 @@ def with_moving_average(bars: DataFrame, n: int = MOVING_AVERAGE_BARS, value: st
     laid = blocked(bars, ["symbol"], ["window_start"], time_chunk("window_start", BAR_CHUNK_SECONDS), n)
     last_n = block_window(["symbol"], n)
     exact = F.col(value).try_cast("decimal(38,18)")
-    mean = F.sum(exact).over(last_n).cast("double") / F.count(exact).over(last_n)
+    mean = F.try_sum(exact).over(last_n).cast("double") / F.count(exact).over(last_n)
     out = laid.withColumn(name, mean.cast("double")).filter(~F.col("_halo"))
     return out.select(*bars.columns, name)
 
