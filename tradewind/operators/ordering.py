@@ -90,13 +90,14 @@ def running_total(df: DataFrame, group: Sequence[str], order: Sequence[str], chu
     """Add ``name``: the sum of ``value`` over the group's rows up to this one (nulls skipped;
     null until the first non-null), without putting a whole group in one task."""
     chunked = df.withColumn("_chunk", chunk)
-    sums = chunked.groupBy(*group, "_chunk").agg(F.sum(value).alias("_s"))
+    # Sums that overflow become null instead of failing the job.
+    sums = chunked.groupBy(*group, "_chunk").agg(F.try_sum(value).alias("_s"))
     earlier = Window.partitionBy(*group).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sums.select(*group, "_chunk", F.sum("_s").over(earlier).alias("_before"))
+    offsets = sums.select(*group, "_chunk", F.try_sum("_s").over(earlier).alias("_before"))
     local = (Window.partitionBy(*group, "_chunk").orderBy(*[F.col(o) for o in order])
              .rowsBetween(Window.unboundedPreceding, 0))
-    running = chunked.withColumn("_run", F.sum(value).over(local))
+    running = chunked.withColumn("_run", F.try_sum(value).over(local))
     joined = running.join(offsets, [*group, "_chunk"], "inner")
     total = (F.when(F.col("_before").isNull() & F.col("_run").isNull(), F.lit(None))
-             .otherwise(F.coalesce("_before", F.lit(0)) + F.coalesce("_run", F.lit(0))))
+             .otherwise(F.try_add(F.coalesce("_before", F.lit(0)), F.coalesce("_run", F.lit(0)))))
     return joined.withColumn(name, total.cast(df.schema[value].dataType)).drop("_chunk", "_run", "_before")
