@@ -61,8 +61,8 @@ def rows_of(df) -> list[tuple]:
     return [tuple(_norm(v) for v in r) for r in df.collect()]
 
 
-def assert_same_rows(actual, expected, key: int, rel: float = 1e-9):
-    """Equal multisets of rows; floats compared with a relative tolerance."""
+def assert_same_rows(actual, expected, key: int, rel: float = 0.0):
+    """Equal multisets of rows; floats equal exactly unless a relative tolerance is given."""
     a = sorted(rows_of(actual), key=lambda r: tuple(str(v) for v in r[:key]))
     e = sorted(rows_of(expected), key=lambda r: tuple(str(v) for v in r[:key]))
     assert len(a) == len(e), f"{len(a)} rows, expected {len(e)}"
@@ -72,6 +72,8 @@ def assert_same_rows(actual, expected, key: int, rel: float = 1e-9):
             if isinstance(va, float) or isinstance(ve, float):
                 if va is None or ve is None:
                     assert va is None and ve is None, (ra, re_)
+                elif rel == 0:
+                    assert float(va) == float(ve), (ra, re_)
                 else:
                     assert math.isclose(float(va), float(ve), rel_tol=rel, abs_tol=1e-9), (ra, re_)
             else:

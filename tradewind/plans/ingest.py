@@ -12,6 +12,7 @@ from tradewind.operators.bars import bar_measures, price_change, window_end, win
 from tradewind.schemas import PRICE
 from tradewind.session import new_run_dir
 from tradewind.sources.keyed import read_current
+from tradewind.plans.topic import EXACT_MEAN_SQL
 from tradewind.sources.tables import read_table, spread
 from tradewind.sources.topic import kafka_publish
 
@@ -192,7 +193,7 @@ ticks AS (SELECT *, t - ((t % 5000) + 5000) % 5000 AS start_ms FROM typed
           WHERE s IS NOT NULL AND s <> '' AND t IS NOT NULL)
 SELECT s AS symbol, make_timestamp(start_ms * 1000) AS window_start,
        make_timestamp((start_ms + 5000) * 1000) AS window_end,
-       avg(p) AS avg_price, sum(v_whole) AS total_volume,
+       {EXACT_MEAN_SQL.format(x="p")} AS avg_price, sum(v_whole) AS total_volume,
        last(p ORDER BY t, frame_id, pos) - first(p ORDER BY t, frame_id, pos) AS price_change
 FROM ticks GROUP BY s, start_ms
 """
@@ -200,7 +201,7 @@ FROM ticks GROUP BY s, start_ms
 FRAMES_TO_TICK_TABLE_SQL = f"""
 WITH {PARSED_FRAMES_SQL}
 SELECT s AS symbol, make_timestamp(t * 1000) AS "timestamp",
-       CAST(last(p ORDER BY frame_id, pos) AS DECIMAL(28,10)) AS price,
+       CAST(CAST(last(p ORDER BY frame_id, pos) AS VARCHAR) AS DECIMAL(28,10)) AS price,
        last(v_whole ORDER BY frame_id, pos) AS volume
 FROM typed WHERE s IS NOT NULL AND s <> '' AND t IS NOT NULL
 GROUP BY s, t

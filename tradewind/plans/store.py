@@ -333,9 +333,9 @@ FROM current_bars
 MOVING_AVERAGE_SQL = f"""
 WITH {CURRENT_BARS_SQL}
 SELECT symbol, window_start, avg_price,
-       avg(CAST(avg_price AS DOUBLE)) OVER (PARTITION BY symbol ORDER BY window_start
-                                            ROWS BETWEEN 11 PRECEDING AND CURRENT ROW) AS moving_avg
+       CAST(sum(CAST(avg_price AS DECIMAL(38,18))) OVER w AS DOUBLE) / count(avg_price) OVER w AS moving_avg
 FROM current_bars
+WINDOW w AS (PARTITION BY symbol ORDER BY window_start ROWS BETWEEN 11 PRECEDING AND CURRENT ROW)
 """
 
 CUMULATIVE_VOLUME_SQL = f"""

@@ -148,6 +148,11 @@ valid AS (
 """
 
 
+# Mean as the bars compute it: each double at its shortest decimal text, summed
+# exactly, then divided by the count.
+EXACT_MEAN_SQL = "CAST(sum(CAST(CAST({x} AS VARCHAR) AS DECIMAL(38,18))) AS DOUBLE) / count({x})"
+
+
 def bars_cte(width_ms: int) -> str:
     """DuckDB CTEs ending in ``bars``: the bars of one width over the topic."""
     return f"""{DECODED_TICKS_SQL},
@@ -157,7 +162,7 @@ bars AS (
   SELECT symbol,
          make_timestamp(start_ms * 1000) AS window_start,
          make_timestamp((start_ms + {width_ms}) * 1000) AS window_end,
-         avg(price) AS avg_price,
+         {EXACT_MEAN_SQL.format(x="price")} AS avg_price,
          sum(volume) AS total_volume,
          last(price ORDER BY "timestamp", record_time, "partition", "offset")
            - first(price ORDER BY "timestamp", record_time, "partition", "offset") AS price_change
@@ -233,7 +238,7 @@ SELECT coalesce(s.symbol, f.symbol) AS symbol, coalesce(s.window_start, f.window
        CASE WHEN s.symbol IS NULL THEN 'missing' WHEN f.symbol IS NULL THEN 'extra' ELSE 'mismatch' END AS status
 FROM current_bars s FULL OUTER JOIN bars f ON s.symbol = f.symbol AND s.window_start = f.window_start
 WHERE s.symbol IS NULL OR f.symbol IS NULL
-   OR s.avg_price IS DISTINCT FROM CAST(f.avg_price AS DECIMAL(28,10))
+   OR s.avg_price IS DISTINCT FROM CAST(CAST(f.avg_price AS VARCHAR) AS DECIMAL(28,10))
    OR s.total_volume IS DISTINCT FROM f.total_volume
-   OR s.price_change IS DISTINCT FROM CAST(f.price_change AS DECIMAL(28,10))
+   OR s.price_change IS DISTINCT FROM CAST(CAST(f.price_change AS VARCHAR) AS DECIMAL(28,10))
 """
