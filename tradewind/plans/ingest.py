@@ -143,10 +143,10 @@ def frames_to_bars(spark: SparkSession, tables: str, destination: str | None = N
 # element is an object (or null), as Spark's parser keeps or drops it whole.
 PARSED_FRAMES_SQL = """
 texts AS (
-  SELECT frame_id, received_at, frame, CASE WHEN json_valid(frame) THEN frame END AS obj
+  SELECT frame_id, conn_id, received_at, frame, CASE WHEN json_valid(frame) THEN frame END AS obj
   FROM feed_frames),
 checked AS (
-  SELECT frame_id, received_at, frame, coalesce(json_type(obj) = 'OBJECT', false) AS valid,
+  SELECT frame_id, conn_id, received_at, frame, coalesce(json_type(obj) = 'OBJECT', false) AS valid,
          CASE WHEN json_type(obj) = 'OBJECT' THEN obj END AS obj
   FROM texts),
 parsed AS (
@@ -206,3 +206,19 @@ SELECT s AS symbol, make_timestamp(t * 1000) AS "timestamp",
 FROM typed WHERE s IS NOT NULL AND s <> '' AND t IS NOT NULL
 GROUP BY s, t
 """
+
+NORMALIZE_TRADES_SQL = f"""
+WITH {PARSED_FRAMES_SQL}
+SELECT frame_id, pos, s AS symbol, p AS price, v AS volume, t AS "timestamp" FROM typed
+"""
+
+SUBSCRIBE_SYMBOLS_SQL = f"""
+WITH {PARSED_FRAMES_SQL}
+SELECT frame_id, pos, s AS symbol, p AS price, v AS volume, t AS "timestamp" FROM typed
+WHERE s IN ('AAPL', 'AMZN', 'BINANCE:BTCUSDT', 'IC MARKETS:1')
+"""
+
+REJECTED_FRAMES_SQL = f"""
+WITH {PARSED_FRAMES_SQL}
+SELECT frame_id, conn_id, received_at, frame FROM checked WHERE NOT valid
+"""

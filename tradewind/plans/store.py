@@ -412,3 +412,38 @@ SELECT symbol, prev + INTERVAL 5 SECOND AS gap_start, window_start AS gap_end,
        CAST((epoch_us(window_start) - epoch_us(prev)) // 5000000 - 1 AS BIGINT) AS missing_bars
 FROM ordered WHERE prev IS NOT NULL AND window_start > prev + INTERVAL 5 SECOND
 """
+
+TICK_LOOKBACK_SQL = f"""
+WITH {CURRENT_TICKS_SQL}
+SELECT symbol, "timestamp", price, volume FROM current_ticks
+WHERE "timestamp" >= (SELECT max(written_at) FROM tick_rows) - INTERVAL 24 HOUR
+"""
+
+BAR_LOOKBACK_SQL = f"""
+WITH {CURRENT_BARS_SQL}
+SELECT symbol, window_start, avg_price, price_change, total_volume FROM current_bars
+WHERE window_start >= (SELECT max(written_at) FROM bar_rows) - INTERVAL 24 HOUR
+"""
+
+# The selector over the default symbols, listed with their order.
+SELECTOR_SQL = """
+defaults(rank, symbol) AS (VALUES (1, 'IC MARKETS:1'), (2, 'BINANCE:BTCUSDT'), (3, 'AAPL')),
+available AS (SELECT DISTINCT symbol FROM tick_rows WHERE symbol IS NOT NULL AND symbol <> ''),
+preferred AS (
+  SELECT CAST(row_number() OVER (ORDER BY rank) AS INTEGER) AS position, symbol
+  FROM defaults WHERE symbol IN (SELECT symbol FROM available)),
+others AS (
+  SELECT CAST(row_number() OVER (ORDER BY symbol) AS INTEGER) AS position, symbol FROM available
+  WHERE symbol NOT IN (SELECT symbol FROM defaults) AND symbol <> 'BINANCE'),
+listed AS (
+  SELECT position, symbol FROM preferred
+  UNION ALL
+  SELECT position + (SELECT count(*) FROM preferred), symbol FROM others
+  WHERE (SELECT count(*) FROM preferred) < 3)
+"""
+
+PREFERRED_SYMBOLS_SQL = f"WITH {SELECTOR_SQL} SELECT position, symbol FROM preferred"
+
+SYMBOL_LIST_SQL = f"WITH {SELECTOR_SQL} SELECT CAST(position AS INTEGER) AS position, symbol FROM listed"
+
+DEFAULT_SYMBOL_SQL = f"WITH {SELECTOR_SQL} SELECT symbol FROM listed WHERE position = 1"

@@ -140,6 +140,8 @@ decoded AS (
               THEN CAST(j->>'$.price' AS DOUBLE) END AS price,
          CASE WHEN json_type(j, '$.volume') IN ('BIGINT', 'UBIGINT')
               THEN TRY_CAST(j->>'$.volume' AS BIGINT) END AS volume,
+         CASE WHEN json_type(j, '$.volume') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+              THEN CAST(j->>'$.volume' AS DOUBLE) END AS any_volume,
          CASE WHEN json_type(j, '$.timestamp') IN ('BIGINT', 'UBIGINT')
               THEN TRY_CAST(j->>'$.timestamp' AS BIGINT) END AS "timestamp"
   FROM rec),
@@ -242,3 +244,56 @@ WHERE s.symbol IS NULL OR f.symbol IS NULL
    OR s.total_volume IS DISTINCT FROM f.total_volume
    OR s.price_change IS DISTINCT FROM CAST(CAST(f.price_change AS VARCHAR) AS DECIMAL(28,10))
 """
+
+BARS_FRACTIONAL_VOLUME_SQL = f"""
+WITH {DECODED_TICKS_SQL},
+bucketed AS (SELECT *, "timestamp" - (("timestamp" % 5000) + 5000) % 5000 AS start_ms FROM valid)
+SELECT symbol, make_timestamp(start_ms * 1000) AS window_start,
+       make_timestamp((start_ms + 5000) * 1000) AS window_end,
+       {EXACT_MEAN_SQL.format(x="price")} AS avg_price,
+       CAST(sum(CAST(CAST(any_volume AS VARCHAR) AS DECIMAL(38,18))) AS DOUBLE) AS total_volume,
+       last(price ORDER BY "timestamp", record_time, "partition", "offset")
+         - first(price ORDER BY "timestamp", record_time, "partition", "offset") AS price_change
+FROM bucketed GROUP BY symbol, start_ms
+"""
+
+CURRENT_CATALOGUE_SQL = """
+catalogue AS (
+  SELECT * FROM instruments
+  QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY updated_at DESC, status DESC NULLS LAST,
+    name DESC NULLS LAST, market DESC NULLS LAST, currency DESC NULLS LAST) = 1)
+"""
+
+BARS_WITH_CATALOGUE_SQL = f"""
+WITH {bars_cte(5_000)}, {CURRENT_CATALOGUE_SQL}
+SELECT b.*, c.name, c.market, c.currency, c.status
+FROM bars b LEFT JOIN catalogue c ON b.symbol = c.symbol
+"""
+
+MARKED_SQL = f"""{DECODED_TICKS_SQL},
+marked AS (
+  SELECT *, max(CASE WHEN symbol IS NOT NULL AND symbol <> '' AND "timestamp" IS NOT NULL
+                     THEN "timestamp" END)
+            OVER (ORDER BY record_time, "partition", "offset"
+                  ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 10000 AS wm
+  FROM decoded),
+flagged AS (
+  SELECT *, coalesce(wm IS NOT NULL AND "timestamp" - (("timestamp" % 5000) + 5000) % 5000 + 5000 <= wm, false)
+            AS late
+  FROM marked WHERE symbol IS NOT NULL AND symbol <> '' AND "timestamp" IS NOT NULL)
+"""
+
+LATE_TICK_COUNTS_SQL = f"""
+WITH {MARKED_SQL}
+SELECT symbol, count(*) FILTER (WHERE late) AS n_late, count(*) AS n_valid,
+       max(wm - "timestamp") FILTER (WHERE late) AS max_lag_ms
+FROM flagged GROUP BY symbol HAVING count(*) FILTER (WHERE late) > 0
+"""
+
+LATE_TICK_SHARE_SQL = f"""
+WITH {MARKED_SQL}
+SELECT symbol, make_timestamp(("timestamp" - (("timestamp" % 3600000) + 3600000) % 3600000) * 1000) AS hour,
+       count(*) AS n_valid, count(*) FILTER (WHERE late) AS n_late,
+       count(*) FILTER (WHERE late) / count(*) AS late_share
+FROM flagged GROUP BY ALL
+"""
