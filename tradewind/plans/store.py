@@ -447,3 +447,23 @@ PREFERRED_SYMBOLS_SQL = f"WITH {SELECTOR_SQL} SELECT position, symbol FROM prefe
 SYMBOL_LIST_SQL = f"WITH {SELECTOR_SQL} SELECT CAST(position AS INTEGER) AS position, symbol FROM listed"
 
 DEFAULT_SYMBOL_SQL = f"WITH {SELECTOR_SQL} SELECT symbol FROM listed WHERE position = 1"
+
+DASHBOARD_SNAPSHOT_SQL = f"""
+WITH {SELECTOR_SQL}, {CURRENT_TICKS_SQL}, {CURRENT_BARS_SQL},
+chosen AS (SELECT symbol FROM listed WHERE position = 1),
+newest AS (SELECT * FROM current_bars WHERE symbol = (SELECT symbol FROM chosen)
+           QUALIFY row_number() OVER (ORDER BY window_start DESC) = 1)
+SELECT c.symbol,
+       (SELECT count(*) FROM current_ticks t WHERE t.symbol = c.symbol) AS raw_rows,
+       (SELECT count(*) FROM current_bars b WHERE b.symbol = c.symbol) AS bar_rows,
+       CASE WHEN n.window_start IS NULL THEN NULL WHEN n.avg_price IS NULL THEN 'N/A'
+            ELSE '$' || CAST(round_even(n.avg_price, 2) AS VARCHAR) END AS avg_label,
+       CASE WHEN n.window_start IS NULL THEN NULL WHEN n.price_change IS NULL THEN 'N/A'
+            ELSE CAST(round_even(n.price_change, 4) AS VARCHAR) END AS change_label,
+       CASE WHEN n.window_start IS NULL THEN NULL WHEN n.price_change IS NULL THEN 'N/A'
+            ELSE '$' || CAST(round_even(n.price_change, 4) AS VARCHAR) END AS change_dollar_label,
+       CASE WHEN n.window_start IS NULL THEN NULL WHEN n.total_volume IS NULL THEN 'N/A'
+            ELSE CAST(n.total_volume AS VARCHAR) END AS volume_label,
+       strftime((SELECT max(written_at) FROM tick_rows) AT TIME ZONE 'UTC', '%Y-%m-%d %H:%M:%S') AS as_of_label
+FROM chosen c LEFT JOIN newest n ON n.symbol = c.symbol
+"""
