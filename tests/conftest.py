@@ -43,6 +43,12 @@ def duck(folder: str, sql: str) -> pd.DataFrame:
 def _norm(value):
     if value is None or (isinstance(value, float) and math.isnan(value)):
         return None
+    if isinstance(value, dict):
+        return tuple(_norm(v) for v in value.values())
+    if isinstance(value, tuple):
+        return tuple(_norm(v) for v in value)
+    if isinstance(value, (list,)) or type(value).__name__ == "ndarray":
+        return tuple(_norm(v) for v in list(value))
     if isinstance(value, pd.Timestamp):
         value = value.tz_localize(None) if value.tzinfo is not None else value
         return value.to_pydatetime()

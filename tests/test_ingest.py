@@ -12,6 +12,7 @@ from tradewind.plans import ingest
 SETS = ["sf0.01", "odd"]
 
 CASES = [
+    (ingest.parse_frames, ingest.PARSE_FRAMES_SQL, 1),
     (ingest.explode_trades, ingest.EXPLODE_TRADES_SQL, 2),
     (ingest.trade_frames, ingest.TRADE_FRAMES_SQL, 1),
     (ingest.frame_duplicates, ingest.FRAME_DUPLICATES_SQL, 1),

@@ -153,9 +153,9 @@ parsed AS (
   SELECT frame_id, received_at, frame, valid,
          CASE WHEN json_type(obj, '$.type') = 'VARCHAR' THEN obj->>'$.type' END AS type,
          CASE WHEN json_type(obj, '$.data') = 'ARRAY'
-               AND list_bool_and(list_transform(CAST(json_extract(obj, '$.data[*]') AS JSON[]),
-                                                lambda x: json_type(x) IN ('OBJECT', 'NULL')))
-              THEN CAST(json_extract(obj, '$.data[*]') AS JSON[]) END AS data
+               AND coalesce(list_bool_and(list_transform(CAST(json_extract(obj, '$.data') AS JSON[]),
+                                                         lambda x: json_type(x) IN ('OBJECT', 'NULL'))), true)
+              THEN CAST(json_extract(obj, '$.data') AS JSON[]) END AS data
   FROM checked),
 trades AS (
   SELECT frame_id, CAST(u.pos - 1 AS INTEGER) AS pos, u.e
@@ -222,3 +222,16 @@ REJECTED_FRAMES_SQL = f"""
 WITH {PARSED_FRAMES_SQL}
 SELECT frame_id, conn_id, received_at, frame FROM checked WHERE NOT valid
 """
+
+PARSE_FRAMES_SQL = f"""
+WITH {PARSED_FRAMES_SQL}
+SELECT frame_id, type,
+       list_transform(data, lambda e: CASE WHEN json_type(e) = 'NULL' THEN NULL ELSE struct_pack(
+         s := CASE WHEN json_type(e, '$.s') = 'VARCHAR' THEN e->>'$.s' END,
+         p := CASE WHEN json_type(e, '$.p') IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN CAST(e->>'$.p' AS DOUBLE) END,
+         v := CASE WHEN json_type(e, '$.v') IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN CAST(e->>'$.v' AS DOUBLE) END,
+         t := CASE WHEN json_type(e, '$.t') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(e->>'$.t' AS BIGINT) END)
+       END) AS data,
+       valid
+FROM parsed
+"""
