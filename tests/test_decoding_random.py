@@ -178,3 +178,48 @@ def test_published_trades_equal_parsed_trades(spark):
     assert all(all(_same(x, y) for x, y in zip(ra, rb)) for ra, rb in zip(a, b))
     rejected = messages_and_rejects(df).filter("kind = 'rejects'").count()
     assert rejected == sum(1 for t in texts if not expected_frame(t)[0])
+
+
+def brute_force_bars(ticks, width_ms=5000):
+    """Bars by the rules in plain Python: ticks are (symbol, price, volume, ms, record_ms, partition, offset)."""
+    from decimal import Decimal
+
+    groups = {}
+    for t in ticks:
+        symbol, ms = t[0], t[3]
+        groups.setdefault((symbol, ms - ms % width_ms), []).append(t)
+    out = {}
+    for key, rows in groups.items():
+        prices = [r[1] for r in rows if r[1] is not None]
+        mean = float(sum(Decimal(repr(p)) for p in prices)) / len(prices) if prices else None
+        vols = [r[2] for r in rows if r[2] is not None]
+        ordered = sorted(rows, key=lambda r: (r[3], r[4], r[5], r[6]))
+        first, last = ordered[0][1], ordered[-1][1]
+        change = None if first is None or last is None else last - first
+        out[key] = (mean, sum(vols) if vols else None, change)
+    return out
+
+
+@pytest.mark.parametrize("seed", [21, 22])
+def test_bars_match_brute_force(spark, seed):
+    from pyspark.sql import functions as F
+
+    from tradewind.operators.bars import bar_aggregates
+    from tradewind.operators.ticks import decode_records, valid_ticks
+
+    rng = random.Random(seed)
+    ticks = []
+    for i in range(3000):
+        # Made-up ticks: few symbols, clustered times so ties in trade time and arrival are common.
+        ms = 1_700_000_000_000 + rng.randrange(0, 60_000, 7)
+        price = rng.choice([None, round(rng.uniform(0.001, 5000), rng.choice([2, 4, 7]))])
+        ticks.append((rng.choice(["A", "B", "C D"]), price, rng.choice([None, rng.randrange(0, 500)]), ms,
+                      1_700_000_100_000 + rng.randrange(0, 5) * 1000, rng.randrange(3), i))
+    rows = [(None, json.dumps({"symbol": s, "price": p, "volume": v, "timestamp": ms}).encode(), "t", part, off,
+             rec, 0) for s, p, v, ms, rec, part, off in ticks]
+    df = spark.createDataFrame(rows, "key binary, value binary, topic string, partition int, offset bigint, "
+                                     "rec bigint, timestampType int")
+    df = df.withColumn("timestamp", F.timestamp_millis("rec")).drop("rec").repartition(7)
+    bars = bar_aggregates(valid_ticks(decode_records(df)), "5 seconds").withColumn("start", F.unix_millis("window_start"))
+    got = {(r.symbol, r.start): (r.avg_price, r.total_volume, r.price_change) for r in bars.collect()}
+    assert got == brute_force_bars(ticks)
