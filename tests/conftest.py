@@ -5,11 +5,17 @@ from __future__ import annotations
 import math
 import os
 import tempfile
+import time
 
 import duckdb
 import pandas as pd
 import pytest
 
+# Collected timestamps become naive datetimes in the process time zone; the
+# comparisons with DuckDB's UTC values assume UTC.
+os.environ["TZ"] = "UTC"
+time.tzset()
+
 from tradewind.session import build_session
 
 TABLES = ("tick_records", "feed_frames", "tick_rows", "bar_rows", "instruments")
