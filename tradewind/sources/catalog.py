@@ -18,10 +18,12 @@ def _ddl(schema) -> str:
 def create_tables(spark: SparkSession, namespace: str, location: str | None = None) -> list[str]:
     """Create ``namespace`` and its ``raw_financial_data`` and ``aggregated_financial_data`` tables if absent.
 
-    With ``location``, the tables live in ``<location>/<table>`` (external
-    tables); otherwise in the warehouse. Returns the qualified table names.
+    With ``location``, the namespace and its tables live there (tables in
+    ``<location>/<table>``); otherwise in the warehouse. Returns the qualified
+    table names.
     """
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{namespace}`")
+    where_db = f" LOCATION '{location.rstrip('/')}'" if location else ""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{namespace}`{where_db}")
     names = []
     for table, schema in (("raw_financial_data", TICK_ROWS), ("aggregated_financial_data", BAR_ROWS)):
         where = f" LOCATION '{location.rstrip('/')}/{table}'" if location else ""
