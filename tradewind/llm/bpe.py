@@ -59,7 +59,7 @@ class Codec:
         for token in vocab:
             inside[list(token[:-1]), list(token[1:])] = True
         self.joined = [set(np.flatnonzero(row).tolist()) for row in inside]
-        self.pieces = Memo(self._merge_piece, 100_000)
+        self.pieces = Memo(self._merge_piece, 40_000)
         self.words = Memo(self._encode_word)
         self.split = regex.compile(WORDS).findall
         self.added_pattern = (regex.compile("(" + "|".join(

@@ -9,7 +9,7 @@ class Memo(dict):
     Emptying it changes speed, never results: a dropped value is computed again.
     """
 
-    def __init__(self, compute, limit: int = 300_000):
+    def __init__(self, compute, limit: int = 120_000):
         super().__init__()
         self.compute, self.limit = compute, limit
 

@@ -10,7 +10,8 @@ prefix of documents whose running token count stays within the leaf's budget.
 Documents are not moved for this. Leaves are summed over ranges of a seeded hash
 of the document, the range in which the budget ends is looked at document by
 document, and the resulting end is compared with each document's hash. A leaf
-that holds a third of all rows is thus spread over all tasks.
+that holds a third of all rows is thus spread over all tasks. What is joined with
+the documents has a row per leaf and is written first, so that Spark knows its size.
 
 Null level values form a branch of their own. Documents without tokens cost
 nothing and stay with their leaf's last full epoch. Rows that are alike in every
@@ -25,6 +26,8 @@ from itertools import chain
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tradewind.llm.storage import stored
+
 RANGES = 1024
 DOMAINS = {"src0": "crawl"}
 LEVELS = ("domain", "lang", "source")
@@ -93,17 +96,17 @@ def mix(docs: DataFrame, levels: Sequence[str | Column], weights: Mapping[tuple,
         | {"_tokens": tokens.cast("long"), "_place": F.xxhash64(F.lit(seed), *[F.col(f"`{c}`") for c in docs.columns])})
     slim = keyed.select(*names, "_tokens", "_place",
                         F.floor((F.col("_place") / 2.0 ** 64 + 0.5) * RANGES).cast("int").alias("_range"))
-    ranges = slim.groupBy(*names, "_range").agg(F.sum("_tokens").alias("range_tokens"))
+    ranges = stored(slim.groupBy(*names, "_range").agg(F.sum("_tokens").alias("range_tokens")), "mixture")
     leaves = ranges.groupBy(*names).agg(F.sum("range_tokens").alias("tokens"))
-    budgets = leaf_budgets(leaves, names, weights, budget, max_epochs).withColumns({
+    budgets = stored(leaf_budgets(leaves, names, weights, budget, max_epochs).withColumns({
         "full": F.when(F.col("tokens") > 0, F.floor(F.col("budget") / F.col("tokens") + 1e-9)).otherwise(1).cast("int"),
-    }).withColumn("rest", F.greatest(F.lit(0.0), F.col("budget") - F.col("full") * F.col("tokens")))
+    }).withColumn("rest", F.greatest(F.lit(0.0), F.col("budget") - F.col("full") * F.col("tokens"))), "mixture")
     same = lambda a, b: _all([F.col(f"{a}.{n}").eqNullSafe(F.col(f"{b}.{n}")) for n in names])
     order = Window.partitionBy(*names).orderBy("_range")
     started = ranges.withColumn("before", F.sum("range_tokens").over(order) - F.col("range_tokens"))
-    last = (started.alias("r").join(budgets.alias("b"), same("r", "b"))
-            .where((F.col("before") <= F.col("rest")) & (F.col("rest") < F.col("before") + F.col("range_tokens")))
-            .select("r.*", "full", "rest"))
+    last = stored(started.alias("r").join(budgets.alias("b"), same("r", "b"))
+                  .where((F.col("before") <= F.col("rest")) & (F.col("rest") < F.col("before") + F.col("range_tokens")))
+                  .select("r.*", "full", "rest"), "mixture")
     within = Window.partitionBy(*names).orderBy("_place")
     ends = (slim.alias("s").join(last.alias("l"), same("s", "l") & (F.col("s._range") == F.col("l._range")))
             .select("s.*", "before", "rest")
@@ -113,8 +116,8 @@ def mix(docs: DataFrame, levels: Sequence[str | Column], weights: Mapping[tuple,
             .groupBy(*names).agg(F.max(F.when(F.col("upto") <= F.col("rest"), F.col("_place"))).alias("fits"),
                                  F.min("_place").alias("first")))
     # Without a document that fits, the prefix ends just before the first one of that range.
-    plan = (budgets.alias("b").join(ends.alias("e"), same("b", "e"), "left")
-            .select("b.*", F.coalesce("fits", F.col("first") - 1).alias("end")))
+    plan = stored(budgets.alias("b").join(ends.alias("e"), same("b", "e"), "left")
+                  .select("b.*", F.coalesce("fits", F.col("first") - 1).alias("end")), "mixture")
     taken = F.col("full") + F.coalesce((F.col("_place") <= F.col("end")).cast("int"), F.lit(0))
     return (keyed.alias("k").join(plan.alias("p"), same("k", "p"))
             .select(*[F.col(f"k.`{c}`") for c in docs.columns], taken.alias("epochs")))
