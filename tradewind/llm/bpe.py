@@ -14,6 +14,7 @@ from __future__ import annotations
 import heapq
 import json
 import os
+import re
 from array import array
 from functools import lru_cache
 
@@ -28,6 +29,17 @@ from tradewind.llm.memo import Memo
 # How byte-level vocabularies split text into words before merging.
 WORDS = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
          r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
+
+
+def _latin_words() -> str:
+    """The same split for texts without characters above U+00FF, spelled out so that the faster ``re`` can do it."""
+    chars = [chr(i) for i in range(256)]
+    letters, numbers, spaces = ("".join(re.escape(c) for c in chars if regex.match(kind, c))
+                                for kind in (r"\p{L}", r"\p{N}", r"\p{White_Space}"))
+    return (f"'s|'t|'re|'ve|'m|'ll|'d| ?[{letters}]+| ?[{numbers}]+| ?[^{spaces}{letters}{numbers}]+"
+            f"|[{spaces}]+(?![^{spaces}])|[{spaces}]+")
+
+
 SHIFT = 20  # bits that hold a token id
 NO_MERGE = 1 << 62
 LONG_PIECE = 48
@@ -49,7 +61,8 @@ class Codec:
         as_bytes = lambda token: bytes(byte_of[c] for c in token)
         vocab = {as_bytes(t): i for t, i in model["model"]["vocab"].items() if all(c in byte_of for c in t)}
         self.added = {t["content"]: t["id"] for t in model.get("added_tokens", [])}
-        self.bytes_of = {i: t for t, i in vocab.items()} | {i: t.encode() for t, i in self.added.items()}
+        known = {i: t for t, i in vocab.items()} | {i: t.encode() for t, i in self.added.items()}
+        self.bytes_of = [known.get(i, b"") for i in range(max(known) + 1)]
         self.first = [vocab[bytes([b])] for b in range(256)]
         self.merges = {}
         for rank, pair in enumerate(model["model"]["merges"]):
@@ -59,9 +72,10 @@ class Codec:
         for token in vocab:
             inside[list(token[:-1]), list(token[1:])] = True
         self.joined = [set(np.flatnonzero(row).tolist()) for row in inside]
-        self.pieces = Memo(self._merge_piece, 40_000)
+        self.pieces = Memo(self._merge_piece, 100_000)
         self.words = Memo(self._encode_word)
-        self.split = regex.compile(WORDS).findall
+        self.split_any, self.split_latin = regex.compile(WORDS).findall, re.compile(_latin_words()).findall
+        self.only_latin = re.compile("[\0-\xff]*").fullmatch
         self.added_pattern = (regex.compile("(" + "|".join(
             regex.escape(t) for t in sorted(self.added, key=len, reverse=True)) + ")") if self.added else None)
 
@@ -111,13 +125,15 @@ class Codec:
 
     def encode(self, text: str) -> bytes:
         parts = self.added_pattern.split(text) if self.added_pattern else [text]
-        ids = self.words.__getitem__
-        return b"".join(array("i", [self.added[part]]).tobytes() if k % 2 else b"".join(map(ids, self.split(part)))
+        ids, split = self.words.__getitem__, self.split_latin if self.only_latin(text) else self.split_any
+        return b"".join(array("i", [self.added[part]]).tobytes() if k % 2 else b"".join(map(ids, split(part)))
                         for k, part in enumerate(parts))
 
     def decode(self, ids: list[int]) -> str:
-        find = self.bytes_of.get
-        return b"".join([find(i, b"") for i in ids]).decode("utf-8", "replace")
+        known = self.bytes_of
+        if ids and not 0 <= min(ids) <= max(ids) < len(known):
+            ids = [i for i in ids if 0 <= i < len(known)]
+        return b"".join(map(known.__getitem__, ids)).decode("utf-8", "replace")
 
 
 @lru_cache(maxsize=2)
