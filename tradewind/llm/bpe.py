@@ -160,7 +160,8 @@ def encode(text: Column | str, tokenizer: str | None = None) -> Column:
         values = pa.array(np.frombuffer(b"".join(p or b"" for p in packed), np.int32))
         return pa.ListArray.from_arrays(pa.array(ends), values, mask=pa.array([p is None for p in packed], pa.bool_()))
 
-    return token_ids(text)
+    # Spark runs a function again for every use of its result unless that could change the result.
+    return token_ids.asNondeterministic()(text)
 
 
 def decode(ids: Column | str, tokenizer: str | None = None) -> Column:
