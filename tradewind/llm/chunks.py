@@ -30,7 +30,7 @@ def in_chunks(docs: DataFrame, doc_id: str, text: str) -> tuple[DataFrame, int,
     """
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
-    count = max(2 * parts, math.ceil(size / CHUNK_BYTES))
+    count = max(parts, math.ceil(size / CHUNK_BYTES))
     ids = docs.select(F.coalesce(F.col(doc_id).cast("long"), F.lit(NO_ID)).alias("id"))
     firsts = (ids.repartitionByRange(count, "id").groupBy(F.spark_partition_id().alias("part"))
               .agg(F.min("id").alias("id")).select("id").collect())

@@ -118,7 +118,6 @@ def _root_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def train(docs: DataFrame, buckets: int, text: str = "text") -> CorpusModel:
     """Counts the byte runs and words of all texts."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # Small lists, so that the runs of one batch are never all held at once.
         for batch in batches:
             for kind, values in VALUES.items():
                 yield _count_rows(kind, *_counted(values(t.as_py()) for t in batch.column(0)), buckets)
@@ -184,7 +183,8 @@ def score(chunked: DataFrame, model: CorpusModel, text: str = "text") -> DataFra
             keys, _ = _counted(values(t.as_py()) for t in table.column(text))
             found = np.zeros(len(keys), np.float32 if kind == RUNS else np.int64)
             found[_by_bucket(kind, keys, buckets)[0]] = _numbers(own.column("keys"), found.dtype.type)
-            sums[kind] = [found[np.searchsorted(keys, values(t.as_py()))] for t in table.column(text)]
+            # In sorted order neighbouring lookups touch the same memory; sums don't depend on the order.
+            sums[kind] = [found[np.searchsorted(keys, np.sort(values(t.as_py())))] for t in table.column(text)]
             if kind == RUNS:
                 sums[kind] = [x.sum(dtype=np.float64) / np.log(10) for x in sums[kind]]
         end = np.log10(model_texts + 0.1) - floor
