@@ -31,8 +31,9 @@ from tradewind.llm.storage import stored
 
 SAMPLE = 10_000
 CELL = 200           # vectors of one label that a cell should hold on average
-CODEWORDS = (4, 64)  # least and most per half
+CODEWORDS = (1, 64)  # least and most per half
 RECALL = 0.999
+TRIALS = 5000        # neighbours to measure the recall on, at least
 BLOCK = 4000
 
 
@@ -87,6 +88,7 @@ def fit_index(vectors: np.ndarray, codewords: int, cosine: float, recall: float
     rng, unit = np.random.default_rng(seed), _unit(vectors)
     half = max(1, unit.shape[1] // 2)
     index = MultiIndex(_codebook(unit[:, :half], codewords, rng), _codebook(unit[:, half:], codewords, rng))
+    unit = np.tile(unit, (max(1, TRIALS // len(unit)), 1))
     off = rng.normal(size=unit.shape)
     off -= (off * unit).sum(1, keepdims=True) * unit
     length = np.sqrt((off ** 2).sum(1, keepdims=True))
