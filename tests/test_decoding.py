@@ -4,6 +4,8 @@ from decimal import Decimal
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from tradewind.functions.labels import metric_labels
 from tradewind.operators.ticks import decode_records, encoded_ticks, rejected_records, valid_ticks
 from tradewind.schemas import TOPIC_RECORD
@@ -93,9 +95,28 @@ def test_extreme_trade_times_do_not_fail(spark, tmp_path):
     folder = str(tmp_path)
     for job in (topic.bars, topic.late_ticks, topic.late_tick_counts, topic.late_tick_share,
                 topic.approx_distinct_symbols, topic.same_ms_collisions, topic.decode_ticks):
-        job(spark, folder).collect()
-    assert topic.bars(spark, folder).count() == 2
-    assert [r.n_ticks for r in topic.approx_distinct_symbols(spark, folder).collect()] == [3]
+        job(spark, folder).write.format("noop").mode("overwrite").save()  # Python can't show years above 9999
+    assert topic.bars(spark, folder).count() == 3
+    assert sorted(r.n_ticks for r in topic.approx_distinct_symbols(spark, folder).select("n_ticks").collect()) == [1, 3]
+
+
+def test_only_one_whole_object_is_a_message(spark):
+    """Made-up message texts around the edge of what JSON allows."""
+    from pyspark.sql import functions as F
+
+    from tradewind.functions.messages import is_json_object
+
+    texts = {'{"a":1}': True, ' {} ': True, '{"a":1} {"b":2}': False, '{"a":1},{"b":2}': False, '{"a":1} junk}': False,
+             "{'a':1}": False, '{"a":"\t"}': False, "null": False, "[]": False, "": False, "5": False, '{"a":': False}
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select("t", is_json_object(F.col("t")).alias("ok"))
+    assert {r.t: r.ok for r in rows.collect()} == texts
+
+
+def test_mean_keeps_small_prices(spark):
+    from tradewind.operators.bars import exact_mean
+
+    for price in (4e-19, 1.23456789012345e-8, 0.1):
+        assert spark.createDataFrame([(price,)] * 2, "x double").agg(exact_mean(F.col("x"))).first()[0] == price
 
 
 def test_sums_that_overflow_do_not_fail(spark):

@@ -99,7 +99,7 @@ def expected_frame(text: str):
         return False, None, None
     kind = obj.get("type") if isinstance(obj.get("type"), str) else None
     data = obj.get("data")
-    if not isinstance(data, list) or not all(e is None or isinstance(e, dict) for e in data):
+    if not isinstance(data, list):
         return True, kind, None
 
     def num(v):
@@ -108,7 +108,7 @@ def expected_frame(text: str):
     def whole(v):
         return v if isinstance(v, int) and not isinstance(v, bool) and LONG_MIN <= v <= LONG_MAX else None
 
-    trades = [(None, None, None, None) if e is None else
+    trades = [(None, None, None, None) if not isinstance(e, dict) else
               (e.get("s") if isinstance(e.get("s"), str) else None, num(e.get("p")), num(e.get("v")), whole(e.get("t")))
               for e in data]
     return True, kind, trades

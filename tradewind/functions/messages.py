@@ -25,18 +25,20 @@ TICK_PARSE_SCHEMA = {
     "double": "symbol variant, price double, volume double, timestamp bigint",
 }
 
-# Feed frame fields; trade volume is either any JSON number, whole numbers only,
+# Feed frame fields. The list is read as texts first, so that an element that is no trade leaves the others whole.
+FRAME_SCHEMA = "type variant, data array<string>"
+
+# Fields of one trade; its volume is either any JSON number, whole numbers only,
 # or the JSON value itself (to forward it in the feed's own number format).
-FRAME_PARSE_SCHEMA = {
-    "double": "type variant, data array<struct<s:variant, p:double, v:double, t:bigint>>",
-    "bigint": "type variant, data array<struct<s:variant, p:double, v:bigint, t:bigint>>",
-    "variant": "type variant, data array<struct<s:variant, p:double, v:variant, t:bigint>>",
+TRADE_PARSE_SCHEMA = {
+    "double": "s variant, p double, v double, t bigint",
+    "bigint": "s variant, p double, v bigint, t bigint",
+    "variant": "s variant, p double, v variant, t bigint",
 }
 
-# Epoch-millisecond bounds of the years 0001 to 9999; outside them a trade
-# time cannot be represented as a timestamp.
-MIN_EPOCH_MS = -62135596800000
-MAX_EPOCH_MS = 253402300799999
+# What a timestamp can hold: 64-bit microseconds. Python shows only the years 1 to 9999 of it.
+MAX_EPOCH_MS = (2 ** 63 - 1) // 1000
+MIN_EPOCH_MS = -MAX_EPOCH_MS
 
 
 def json_string(variant: Column) -> Column:
@@ -45,9 +47,13 @@ def json_string(variant: Column) -> Column:
 
 
 def is_json_object(text: Column) -> Column:
-    """True when the text is one complete JSON object (surrounding white space allowed)."""
-    return (F.json_object_keys(text).isNotNull()
-            & F.endswith(F.rtrim(text, F.lit(" \t\r\n")), F.lit("}")))
+    """True when the text is one complete JSON object (surrounding white space allowed).
+
+    Within brackets, text after the object, a second object or single quotes break the list or lengthen it.
+    """
+    listed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<map<string,string>>",
+                         JSON_OPTIONS | {"allowSingleQuotes": "false"})
+    return F.coalesce((F.size(listed) == 1) & F.get(listed, F.lit(0)).isNotNull(), F.lit(False))
 
 
 def object_text(value: Column) -> Column:

@@ -31,7 +31,9 @@ def exact_mean(x: Column) -> Column:
     exact = x.try_cast(EXACT_SUM)
     n = F.count(x)
     total = F.try_sum(exact)
-    by_decimal = total.cast("double") / n
+    # What the cast leaves over below 1e-18, summed as exactly.
+    rest = F.try_sum((x - exact.cast("double")).try_cast("decimal(38,38)"))
+    by_decimal = (total.cast("double") + F.coalesce(rest.cast("double"), F.lit(0.0))) / n
     fits = (F.count(exact) == n) & total.isNotNull()
     return F.when(n == 0, F.lit(None).cast("double")).when(fits, by_decimal).otherwise(F.avg(x))
 

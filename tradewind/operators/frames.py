@@ -14,10 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradewind.functions.messages import (
-    FRAME_PARSE_SCHEMA, JSON_OPTIONS, event_time, is_json_object, json_integer, json_number, json_string,
+    FRAME_SCHEMA, JSON_OPTIONS, TRADE_PARSE_SCHEMA, event_time, is_json_object, json_integer, json_number, json_string,
     tick_message)
-from tradewind.operators.joins import broadcast_if_small
-from tradewind.session import checkpoint_root
 
 TRADE_TYPE = "trade"
 
@@ -32,8 +30,9 @@ def parse_frames(frames: DataFrame, volume_type: str = "double",
     keep = list(keep)
     checked = frames.select(*keep, "frame", (F.is_valid_utf8("frame") & is_json_object(F.col("frame"))).alias("valid"))
     parsed = checked.select(*keep, "valid", F.from_json(F.when(F.col("valid"), F.col("frame")),
-                                                        FRAME_PARSE_SCHEMA[volume_type], JSON_OPTIONS).alias("j"))
-    trades = F.transform(F.col("j.data"), lambda e: F.struct(
+                                                        FRAME_SCHEMA, JSON_OPTIONS).alias("j"))
+    elements = F.transform(F.col("j.data"), lambda e: F.from_json(e, TRADE_PARSE_SCHEMA[volume_type], JSON_OPTIONS))
+    trades = F.transform(elements, lambda e: F.struct(
         json_string(e["s"]).alias("s"), e["p"].alias("p"), e["v"].alias("v"), e["t"].alias("t")))
     fields = F.struct(json_string(F.col("j.type")).alias("type"), trades.alias("data"))
     return parsed.select(*keep, F.inline(F.array(fields)), "valid")
@@ -92,8 +91,9 @@ def messages_and_rejects(frames: DataFrame) -> DataFrame:
     keep = REJECT_COLUMNS
     checked = frames.select(*keep, (F.is_valid_utf8("frame") & is_json_object(F.col("frame"))).alias("valid"))
     parsed = checked.select(*keep, "valid", F.from_json(F.when(F.col("valid"), F.col("frame")),
-                                                        FRAME_PARSE_SCHEMA["variant"], JSON_OPTIONS).alias("j"))
-    fields = F.struct(json_string(F.col("j.type")).alias("type"), F.col("j.data").alias("data"))
+                                                        FRAME_SCHEMA, JSON_OPTIONS).alias("j"))
+    trades = F.transform(F.col("j.data"), lambda e: F.from_json(e, TRADE_PARSE_SCHEMA["variant"], JSON_OPTIONS))
+    fields = F.struct(json_string(F.col("j.type")).alias("type"), trades.alias("data"))
     parsed = parsed.select(*keep, F.inline(F.array(fields)), "valid")
     rows = parsed.filter(~F.col("valid") | (F.col("type") == F.lit(TRADE_TYPE))).select(
         "frame_id", "conn_id", "received_at", F.when(~F.col("valid"), F.col("frame")).alias("frame"), "valid",
@@ -138,21 +138,11 @@ def ticks_and_rejects(frames: DataFrame, volume_type: str) -> DataFrame:
 def duplicate_frames(frames: DataFrame) -> DataFrame:
     """Groups of byte-identical trade frames with a non-empty list, seen two or more times.
 
-    Frames are first grouped by their SHA-256 digest, which moves 32 bytes per
-    frame through the shuffle instead of the text. Only frames whose digest
-    repeats are then grouped by the text itself, so the result is exact.
+    Frames meet by their SHA-256 digest, which moves 64 characters per frame through the shuffle instead of the text.
     """
-    light = parse_frames(frames.select("frame_id", "received_at", "frame"),
-                         keep=("frame_id", "received_at", "frame"))
-    trade = (light.filter((F.col("type") == F.lit(TRADE_TYPE)) & (F.size("data") > 0))
-             .select("frame_id", "received_at", "frame", F.sha2("frame", 256).alias("digest")))
-    checkpoint_root(frames.sparkSession)
-    # One row per repeated digest; materialised once in the shared checkpoint
-    # folder so sizing it for the broadcast does not rerun the parse.
-    repeated = (trade.groupBy("digest").agg(F.count(F.lit(1)).alias("n"))
-                .filter(F.col("n") >= 2).select("digest")).checkpoint(eager=True)
-    candidates = trade.join(broadcast_if_small(repeated), "digest", "left_semi")
-    groups = candidates.groupBy("frame").agg(
+    light = parse_frames(frames.select("frame_id", "received_at", F.sha2("frame", 256).alias("digest"), "frame"),
+                         keep=("frame_id", "received_at", "digest"))
+    groups = light.filter((F.col("type") == F.lit(TRADE_TYPE)) & (F.size("data") > 0)).groupBy("digest").agg(
         F.min("frame_id").alias("first_frame_id"), F.count(F.lit(1)).alias("copies"),
         F.min("received_at").alias("first_received"), F.max("received_at").alias("last_received"))
     return groups.filter(F.col("copies") >= 2).select("first_frame_id", "copies", "first_received", "last_received")

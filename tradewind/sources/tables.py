@@ -51,16 +51,3 @@ def stream_table(spark: SparkSession, folder: str, name: str,
     else:
         stream = reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder.rstrip("/"))
     return stream.repartition(partitions) if partitions else stream
-
-
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Round-robin rows over at least ``min_partitions`` partitions when the scan yields fewer.
-
-    A large table read as many splits is returned unchanged. A table stored as
-    a few large row groups would otherwise be parsed by a few tasks; spreading
-    it first lets a CPU-heavy decode use every core.
-    """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target)
