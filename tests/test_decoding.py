@@ -104,11 +104,12 @@ def test_only_one_whole_object_is_a_message(spark):
     """Made-up message texts around the edge of what JSON allows."""
     from pyspark.sql import functions as F
 
-    from tradewind.functions.messages import is_json_object
+    from tradewind.functions.messages import only_object, parsed_objects
 
     texts = {'{"a":1}': True, ' {} ': True, '{"a":1} {"b":2}': False, '{"a":1},{"b":2}': False, '{"a":1} junk}': False,
              "{'a':1}": False, '{"a":"\t"}': False, "null": False, "[]": False, "": False, "5": False, '{"a":': False}
-    rows = spark.createDataFrame([(t,) for t in texts], "t string").select("t", is_json_object(F.col("t")).alias("ok"))
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select(
+        "t", only_object(parsed_objects(F.col("t"), "a:bigint")).isNotNull().alias("ok"))
     assert {r.t: r.ok for r in rows.collect()} == texts
 
 

@@ -21,12 +21,12 @@ JSON_OPTIONS = {"allowNonNumericNumbers": "false"}
 
 # Tick message fields; volume is either a whole number or any JSON number.
 TICK_PARSE_SCHEMA = {
-    "bigint": "symbol variant, price double, volume bigint, timestamp bigint",
-    "double": "symbol variant, price double, volume double, timestamp bigint",
+    "bigint": "symbol:variant, price:double, volume:bigint, timestamp:bigint",
+    "double": "symbol:variant, price:double, volume:double, timestamp:bigint",
 }
 
 # Feed frame fields. The list is read as texts first, so that an element that is no trade leaves the others whole.
-FRAME_SCHEMA = "type variant, data array<string>"
+FRAME_SCHEMA = "type:variant, data:array<string>"
 
 # Fields of one trade; its volume is either any JSON number, whole numbers only,
 # or the JSON value itself (to forward it in the feed's own number format).
@@ -46,20 +46,18 @@ def json_string(variant: Column) -> Column:
     return F.when(F.schema_of_variant(variant) == F.lit("STRING"), variant.cast("string"))
 
 
-def is_json_object(text: Column) -> Column:
-    """True when the text is one complete JSON object (surrounding white space allowed).
+def parsed_objects(text: Column, fields: str) -> Column:
+    """The text parsed within brackets: a list of one object exactly when the text is one complete JSON object.
 
-    Within brackets, text after the object, a second object or single quotes break the list or lengthen it.
+    Text after the object, a second object or single quotes break the list or lengthen it.
     """
-    listed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<map<string,string>>",
-                         JSON_OPTIONS | {"allowSingleQuotes": "false"})
-    return F.coalesce((F.size(listed) == 1) & F.get(listed, F.lit(0)).isNotNull(), F.lit(False))
+    return F.from_json(F.when(F.is_valid_utf8(text), F.concat(F.lit("["), text, F.lit("]"))), f"array<struct<{fields}>>",
+                       JSON_OPTIONS | {"allowSingleQuotes": "false"})
 
 
-def object_text(value: Column) -> Column:
-    """Message bytes as text when they are valid UTF-8 holding a JSON object, else null."""
-    text = value.cast("string")
-    return F.when(value.isNotNull() & F.is_valid_utf8(text) & is_json_object(text), text)
+def only_object(objects: Column) -> Column:
+    """The object of such a list, or null when the text was anything else."""
+    return F.when(F.size(objects) == 1, F.get(objects, F.lit(0)))
 
 
 def json_number(variant: Column) -> Column:

@@ -14,12 +14,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradewind.functions.messages import (
-    FRAME_SCHEMA, JSON_OPTIONS, TRADE_PARSE_SCHEMA, event_time, is_json_object, json_integer, json_number, json_string,
-    tick_message)
+    FRAME_SCHEMA, JSON_OPTIONS, TRADE_PARSE_SCHEMA, event_time, json_integer, json_number, json_string,
+    only_object, parsed_objects, tick_message)
 
 TRADE_TYPE = "trade"
 
 
+def _parsed(frames: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """``keep`` columns, the parsed frame ``j``, and ``valid``: whether its text is a JSON object."""
+    listed = frames.select(*keep, F.explode(F.array(parsed_objects(F.col("frame"), FRAME_SCHEMA))).alias("objects"))
+    return listed.select(*keep, only_object(F.col("objects")).alias("j")).withColumn("valid", F.col("j").isNotNull())
+
+
 def parse_frames(frames: DataFrame, volume_type: str = "double",
                  keep: Sequence[str] = ("frame_id", "received_at")) -> DataFrame:
     """``keep`` columns plus type, data (list of s, p, v, t) and valid (text is a JSON object).
@@ -28,9 +34,7 @@ def parse_frames(frames: DataFrame, volume_type: str = "double",
     filters do not repeat the parse.
     """
     keep = list(keep)
-    checked = frames.select(*keep, "frame", (F.is_valid_utf8("frame") & is_json_object(F.col("frame"))).alias("valid"))
-    parsed = checked.select(*keep, "valid", F.from_json(F.when(F.col("valid"), F.col("frame")),
-                                                        FRAME_SCHEMA, JSON_OPTIONS).alias("j"))
+    parsed = _parsed(frames, keep)
     elements = F.transform(F.col("j.data"), lambda e: F.from_json(e, TRADE_PARSE_SCHEMA[volume_type], JSON_OPTIONS))
     trades = F.transform(elements, lambda e: F.struct(
         json_string(e["s"]).alias("s"), e["p"].alias("p"), e["v"].alias("v"), e["t"].alias("t")))
@@ -40,8 +44,7 @@ def parse_frames(frames: DataFrame, volume_type: str = "double",
 
 def rejected_frames(frames: DataFrame) -> DataFrame:
     """Frames whose text is not a JSON object, kept whole for inspection."""
-    return frames.filter(~(F.is_valid_utf8("frame") & is_json_object(F.col("frame")))).select(
-        "frame_id", "conn_id", "received_at", "frame")
+    return _parsed(frames, REJECT_COLUMNS).filter(~F.col("valid")).select(*REJECT_COLUMNS)
 
 
 def trade_frames(parsed: DataFrame) -> DataFrame:
@@ -89,9 +92,7 @@ def messages_and_rejects(frames: DataFrame) -> DataFrame:
     volume stays an integer on the topic and decodes as one.
     """
     keep = REJECT_COLUMNS
-    checked = frames.select(*keep, (F.is_valid_utf8("frame") & is_json_object(F.col("frame"))).alias("valid"))
-    parsed = checked.select(*keep, "valid", F.from_json(F.when(F.col("valid"), F.col("frame")),
-                                                        FRAME_SCHEMA, JSON_OPTIONS).alias("j"))
+    parsed = _parsed(frames, keep)
     trades = F.transform(F.col("j.data"), lambda e: F.from_json(e, TRADE_PARSE_SCHEMA["variant"], JSON_OPTIONS))
     fields = F.struct(json_string(F.col("j.type")).alias("type"), trades.alias("data"))
     parsed = parsed.select(*keep, F.inline(F.array(fields)), "valid")

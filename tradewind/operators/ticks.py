@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradewind.functions.messages import (
-    JSON_OPTIONS, TICK_PARSE_SCHEMA, event_time, json_string, object_text, tick_message)
+    JSON_OPTIONS, TICK_PARSE_SCHEMA, event_time, json_string, only_object, parsed_objects, tick_message)
 
 # Arrival order of a record on the topic.
 ARRIVAL = ("record_time", "partition", "offset")
@@ -33,10 +33,10 @@ def decode_records(records: DataFrame, volume_type: str = "bigint") -> DataFrame
     filters on a field.
     """
     keep = ["partition", "offset", "record_time", "value"]
-    texts = records.select("partition", "offset", F.col("timestamp").alias("record_time"), "value",
-                           object_text(F.col("value")).alias("text"))
-    parsed = texts.select(*keep, F.col("text").isNotNull().alias("well_formed"),
-                          F.from_json("text", TICK_PARSE_SCHEMA[volume_type], JSON_OPTIONS).alias("j"))
+    objects = parsed_objects(F.col("value").cast("string"), TICK_PARSE_SCHEMA[volume_type])
+    listed = records.select("partition", "offset", F.col("timestamp").alias("record_time"), "value",
+                            F.explode(F.array(objects)).alias("objects"))
+    parsed = listed.select(*keep, only_object(F.col("objects")).alias("j")).withColumn("well_formed", F.col("j").isNotNull())
     fields = F.struct(json_string(F.col("j.symbol")).alias("symbol"), F.col("j.price").alias("price"),
                       F.col("j.volume").alias("volume"), F.col("j.timestamp").alias("timestamp"),
                       event_time(F.col("j.timestamp")).alias("event_time"))
