@@ -55,7 +55,7 @@ def test_frame_cases(spark):
     ]
     assert sorted(r.frame_id for r in fr.rejected_frames(frames).collect()) == [5, 6]
     counts = {r.frame_id: r.n_trades for r in fr.trade_frames(parsed).collect()}
-    assert counts == {0: 2, 2: 0, 3: 1, 5: 0} or counts == {0: 2, 2: 0, 3: 1}
+    assert counts == {0: 2, 2: 0, 3: 1}
 
 
 def test_messages_round_trip(spark):
@@ -107,13 +107,35 @@ def test_backfills_scan_frames_once_and_keep_rejects(spark, tmp_path):
     for job in (ingest.frames_to_tick_table, ingest.frames_to_bars):
         out = str(tmp_path / job.__name__)
         first = job(spark, folder, out).toPandas()
-        rejects = spark.read.parquet(f"{out}/kind=rejects")
+        rejects = spark.read.parquet(out).filter("kind = 'rejects'")
         assert sorted(r.frame_id for r in rejects.select("frame_id").collect()) == want
         assert rejects.filter("frame is null or received_at is null").count() == 0
         # Rerunning the same batch replaces it: the table is unchanged.
         assert_same_rows(job(spark, folder, out), first, key=2)
 
 
+def _frame_folder(frames, folder):
+    frames.write.parquet(f"{folder}/feed_frames.parquet")
+    return str(folder)
+
+
+def test_frames_without_trades_give_empty_results(spark, tmp_path):
+    folder = _frame_folder(_frames(spark, ['{"type":"ping"}', '{"type":"trade","data":[]}']), tmp_path)
+    for job in (ingest.feed_to_topic, ingest.frames_to_tick_table, ingest.frames_to_bars):
+        assert job(spark, folder).collect() == []
+
+
+def test_rerun_drops_rejects_that_were_repaired(spark, tmp_path):
+    trade = '{"type":"trade","data":[{"s":"A","p":1,"v":1,"t":1}]}'
+    broken = _frame_folder(_frames(spark, [trade, trade[:-1]]), tmp_path / "broken")
+    repaired = _frame_folder(_frames(spark, [trade, trade]), tmp_path / "repaired")
+    out = str(tmp_path / "out")
+    ingest.frames_to_bars(spark, broken, out)
+    assert spark.read.parquet(out).filter("kind = 'rejects'").count() == 1
+    assert [tuple(r)[3:] for r in ingest.frames_to_bars(spark, repaired, out).collect()] == [(1.0, 2, 0.0)]
+    assert spark.read.parquet(out).filter("kind = 'rejects'").count() == 0
+
+
 def test_backfill_jobs_plan_one_frame_scan(spark):
     from tradewind.operators import frames as fr2
 

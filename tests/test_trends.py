@@ -49,6 +49,8 @@ def test_anticipation_beats_chance_on_trending_bars(spark):
     got = with_forecast(_bars(spark, prices)).orderBy("window_start").collect()
     hits = sum(1 for i in range(12, 199) if np.sign(got[i].predicted_next - prices[i]) == np.sign(prices[i + 1] - prices[i]))
     assert hits / (199 - 12) > 0.7
+    calls = [(r.direction, after.avg_price - r.avg_price) for r, after in zip(got, got[1:]) if r.direction in ("up", "down")]
+    assert np.isclose(got[0].hit_rate, np.mean([(move > 0) if way == "up" else (move < 0) for way, move in calls]))
 
 
 def test_zero_prices_do_not_fail(spark):

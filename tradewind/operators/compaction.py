@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 TICK_KEY = ("symbol", "timestamp")
-TICK_ORDER = ("written_at", "price", "volume")
+# A row's place on the topic decides between writes of the same time; rows that did not come from there have none.
+TICK_ORDER = ("written_at", "partition", "offset", "price", "volume")
 
 BAR_KEY = ("symbol", "window_start")
 BAR_ORDER = ("written_at", "price_change", "avg_price", "total_volume", "window_end")
@@ -37,6 +38,18 @@ def current_ticks(tick_rows: DataFrame) -> DataFrame:
     return cur.select("symbol", "timestamp", "price", "volume", "written_at")
 
 
+def latest_ticks(tick_rows: DataFrame) -> DataFrame:
+    """Each symbol's most recent current tick, straight from the writes in one aggregation."""
+    newest = last_write_wins(tick_rows, ["symbol"], ["timestamp", *TICK_ORDER])
+    return newest.select("symbol", "timestamp", "price", "volume")
+
+
+def latest_bars(bar_rows: DataFrame) -> DataFrame:
+    """Each symbol's newest current bar, straight from the writes in one aggregation."""
+    newest = last_write_wins(bar_rows, ["symbol"], ["window_start", *BAR_ORDER])
+    return newest.select("symbol", "window_start", "window_end", "avg_price", "total_volume", "price_change")
+
+
 def current_bars(bar_rows: DataFrame) -> DataFrame:
     """The stored bar table's current rows, in table column order."""
     cur = last_write_wins(bar_rows, BAR_KEY, BAR_ORDER)

@@ -43,9 +43,8 @@ def long_series(df: DataFrame, time_col: str, metrics: list[str]) -> DataFrame:
     return values.unpivot(["symbol", "time"], metrics, "metric", "value")
 
 
-def key_metrics(bars: DataFrame) -> DataFrame:
-    """Display labels of each symbol's latest bar."""
-    latest = latest_per_symbol(bars, "window_start")
+def key_metrics(latest: DataFrame) -> DataFrame:
+    """Display labels of each symbol's latest bar, given those bars."""
     return latest.select("symbol", "window_start",
                          *metric_labels(F.col("avg_price"), F.col("price_change"), F.col("total_volume")))
 

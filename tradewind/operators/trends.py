@@ -3,16 +3,20 @@
 Both fit a least-squares line to the last ``n`` bar prices of a symbol, with
 the bar's place in the sequence as x (bars are counted as rows, not time).
 The fit needs only windowed sums (count, sum x, sum y, sum xy, sum x^2), so it
-runs as ordinary window aggregates with no Python. x is taken relative to the
-current bar, which keeps the sums small and exact in double precision.
+runs as ordinary window aggregates with no Python. x is the bar's place within
+its block of positions, which keeps the sums small however long the history is.
+
+Bar prices often move like a random walk, where no fit of past bars tells the
+next one better than the current price does. So each symbol's share of right
+calls so far stands beside every anticipated direction.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tradewind.operators.ordering import block_window, blocked, time_chunk
+from tradewind.operators.ordering import BLOCK_ROWS, block_window, blocked, time_chunk
 
 SHORT_BARS = 5
 LONG_BARS = 20
@@ -50,7 +54,7 @@ BAR_CHUNK_SECONDS = 86_400
 def _indexed(bars: DataFrame, frame_rows: int) -> DataFrame:
     """Bars laid out in position blocks (with halo rows) for windows over ``frame_rows`` rows."""
     laid = blocked(bars, ["symbol"], ["window_start"], time_chunk("window_start", BAR_CHUNK_SECONDS), frame_rows)
-    return laid.withColumn("_i", F.col("_pos")).withColumn("_y", F.col("avg_price").cast("double"))
+    return laid.withColumn("_i", F.col("_pos") - F.col("_block") * BLOCK_ROWS).withColumn("_y", F.col("avg_price").cast("double"))
 
 
 def with_trend(bars: DataFrame, short: int = SHORT_BARS, long: int = LONG_BARS, n: int = SLOPE_BARS,
@@ -76,15 +80,24 @@ def with_trend(bars: DataFrame, short: int = SHORT_BARS, long: int = LONG_BARS,
 
 
 def with_forecast(bars: DataFrame, n: int = SLOPE_BARS, threshold: float = TREND_THRESHOLD) -> DataFrame:
-    """Per bar: the price the fitted line gives for the next bar and the expected direction."""
-    df = _indexed(bars, n)
+    """Per bar: the price the fitted line gives for the next bar, the expected direction and how far to trust it.
+
+    ``hit_rate`` is the share of the symbol's ``up`` and ``down`` calls after which the next bar moved that way;
+    null when there were none. At 0.5 and below they are worth no more than a coin.
+    """
+    df = _indexed(bars, n + 1)
     k, slope, intercept = _fit(n)
     predicted = intercept + F.coalesce(slope, F.lit(0.0))
-    df = df.select("symbol", "window_start", "_halo", F.col("_y").alias("avg_price"), k.alias("n_bars"),
+    df = df.select("symbol", "window_start", "_halo", "_block", "_pos", F.col("_y").alias("avg_price"), k.alias("n_bars"),
                    slope.alias("slope"), predicted.alias("predicted_next"))
-    df = df.filter(~F.col("_halo")).drop("_halo")
     change = F.col("predicted_next") - F.col("avg_price")
     rel = F.try_divide(change, F.abs(F.col("avg_price")))
     direction = (F.when(rel >= threshold, F.lit("up")).when(rel <= -threshold, F.lit("down"))
                  .when(change.isNotNull(), F.lit("flat")))
-    return df.withColumn("expected_change", change).withColumn("direction", direction)
+    df = df.withColumn("expected_change", change).withColumn("direction", direction)
+    before = Window.partitionBy("symbol", "_block").orderBy("_pos")
+    called, moved = F.lag("direction").over(before), F.col("avg_price") - F.lag("avg_price").over(before)
+    hit = F.when(called == "up", moved > 0).when(called == "down", moved < 0)
+    df = df.withColumn("_hit", hit.cast("int")).filter(~F.col("_halo"))
+    rates = df.groupBy("symbol").agg(F.avg("_hit").alias("hit_rate"))
+    return df.drop("_halo", "_block", "_pos", "_hit").join(rates, "symbol")

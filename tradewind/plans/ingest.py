@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from tradewind.operators import frames as fr
 from tradewind.operators.bars import bar_measures, price_change, window_end, window_start
+from tradewind.operators.compaction import BAR_KEY, TICK_KEY, last_write_wins
 from tradewind.plans.topic import EXACT_MEAN_SQL
 from tradewind.schemas import PRICE
 from tradewind.session import new_run_dir
-from tradewind.sources.keyed import read_current
 from tradewind.sources.tables import read_table
 from tradewind.sources.topic import kafka_publish
 
@@ -74,22 +74,25 @@ def feed_to_topic(spark: SparkSession, tables: str, destination: str | None = No
     partition, in order.
     """
     out = destination or new_run_dir(spark, "feed_to_topic")
-    fr.messages_and_rejects(_frames(spark, tables)).write.partitionBy("kind").parquet(out)
-    published = spark.read.parquet(f"{out}/kind=topic").select(*fr.MESSAGE_COLUMNS)
+    rows = fr.messages_and_rejects(_frames(spark, tables))
+    rows.write.partitionBy("kind").parquet(out)
+    # The folder of a kind is missing when nothing was of that kind.
+    published = spark.read.schema(rows.schema).parquet(out).filter("kind = 'topic'").select(*fr.MESSAGE_COLUMNS)
     if kafka_servers and kafka_topic:
         kafka_publish(published, kafka_servers, kafka_topic)
     return published
 
 
-def _write_with_rejects(result: DataFrame, destination: str, batch_id: int) -> None:
-    """Write a backfill's table rows and its rejected frames in one pass, one batch of each.
+def _write_with_rejects(result: DataFrame, destination: str, batch_id: int) -> DataFrame:
+    """Write a backfill's table rows and its rejected frames in one pass; return the table rows of all batches.
 
-    ``result`` holds both, told apart by ``kind``; they land in
-    ``<destination>/kind=table/batch_id=<n>`` and ``<destination>/kind=rejects/batch_id=<n>``.
-    Only that batch is replaced on a rerun.
+    ``result`` holds both, told apart by ``kind``; they land in ``<destination>/batch_id=<n>/kind=table`` and
+    ``.../kind=rejects``. A rerun replaces that batch as a whole, rejects that no longer occur included.
     """
-    (result.withColumn("batch_id", F.lit(int(batch_id))).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("kind", "batch_id").parquet(destination))
+    (result.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("kind")
+     .parquet(f"{destination.rstrip('/')}/batch_id={int(batch_id)}"))
+    schema = result.withColumn("batch_id", F.lit(0)).schema
+    return result.sparkSession.read.schema(schema).parquet(destination).filter("kind = 'table'")
 
 
 def frames_to_tick_table(spark: SparkSession, tables: str, destination: str | None = None,
@@ -109,8 +112,8 @@ def frames_to_tick_table(spark: SparkSession, tables: str, destination: str | No
                .agg(F.max_by(values, F.struct("frame_id", "pos")).alias("_v")))
     result = reduced.select("kind", "symbol", "timestamp", "_v.price", "_v.volume",
                             F.col("reject_id").alias("frame_id"), "_v.conn_id", "_v.received_at", "_v.frame")
-    _write_with_rejects(result, out, batch_id)
-    return read_current(spark, f"{out}/kind=table", ["symbol", "timestamp"], ["price", "volume"])
+    table = _write_with_rejects(result, out, batch_id)
+    return last_write_wins(table, TICK_KEY, ["batch_id", "price", "volume"]).drop("batch_id")
 
 
 def frames_to_bars(spark: SparkSession, tables: str, destination: str | None = None,
@@ -132,9 +135,9 @@ def frames_to_bars(spark: SparkSession, tables: str, destination: str | None = N
     result = reduced.select("kind", "symbol", "window_start", window_end(F.col("window_start"), width).alias("window_end"),
                             "avg_price", "total_volume", price_change(), F.col("reject_id").alias("frame_id"),
                             "_r.conn_id", "_r.received_at", "_r.frame")
-    _write_with_rejects(result, out, batch_id)
-    return read_current(spark, f"{out}/kind=table", ["symbol", "window_start"],
-                        ["window_end", "avg_price", "total_volume", "price_change"])
+    table = _write_with_rejects(result, out, batch_id)
+    measures = ["window_end", "avg_price", "total_volume", "price_change"]
+    return last_write_wins(table, BAR_KEY, ["batch_id", *measures]).drop("batch_id")
 
 
 # -- DuckDB statements of the same rules -------------------------------------------------

@@ -21,7 +21,7 @@ from tradewind.functions.labels import metric_labels
 from tradewind.functions.timefns import lookback_cutoff, timestamp_literal, utc_label, utc_text
 from tradewind.operators import serving
 from tradewind.operators.compaction import (
-    current_bars, current_catalogue, current_ticks, write_clustered)
+    current_bars, current_catalogue, current_ticks, latest_bars, latest_ticks, write_clustered)
 from tradewind.operators.ordering import positions, time_chunk
 from tradewind.operators.rolling import bar_gaps as _bar_gaps, with_cumulative_volume, with_moving_average
 from tradewind.operators.trends import with_forecast, with_trend
@@ -30,7 +30,7 @@ from tradewind.operators.symbols import (
     other_symbols as _other_symbols, preferred_symbols as _preferred_symbols,
     symbol_list as _symbol_list)
 from tradewind.session import new_run_dir
-from tradewind.sources.tables import read_table
+from tradewind.sources.tables import read_table, written_once
 
 TICK_COLUMNS = ["symbol", "timestamp", "price", "volume"]
 BAR_COLUMNS = ["symbol", "window_start", "avg_price", "price_change", "total_volume"]
@@ -117,7 +117,7 @@ def tick_lookback(spark: SparkSession, tables: str, symbol: str | None = None,
 
 def latest_tick(spark: SparkSession, tables: str, symbol: str | None = None) -> DataFrame:
     """Each symbol's most recent current tick."""
-    return serving.latest_per_symbol(tick_history(spark, tables, symbol), "timestamp")
+    return latest_ticks(serving.for_symbol(read_table(spark, tables, "tick_rows"), symbol))
 
 
 def distinct_symbols(spark: SparkSession, tables: str) -> DataFrame:
@@ -152,8 +152,7 @@ def bar_lookback(spark: SparkSession, tables: str, symbol: str | None = None,
 
 def latest_bar(spark: SparkSession, tables: str) -> DataFrame:
     """Each symbol's newest current bar."""
-    latest = serving.latest_per_symbol(stored_bars(spark, tables), "window_start")
-    return latest.select("symbol", "window_start", "window_end", "avg_price", "total_volume", "price_change")
+    return latest_bars(read_table(spark, tables, "bar_rows"))
 
 
 def bar_series(spark: SparkSession, tables: str, symbol: str | None = None) -> DataFrame:
@@ -170,7 +169,7 @@ def bars_by_time(spark: SparkSession, tables: str, symbol: str | None = None) ->
 
 def key_metrics(spark: SparkSession, tables: str) -> DataFrame:
     """Display labels of each symbol's latest current bar."""
-    return serving.key_metrics(stored_bars(spark, tables))
+    return serving.key_metrics(latest_bar(spark, tables))
 
 
 def moving_average(spark: SparkSession, tables: str, n: int = 12) -> DataFrame:
@@ -251,13 +250,13 @@ def other_symbols(spark: SparkSession, tables: str, defaults: Sequence[str] = DE
 def symbol_list(spark: SparkSession, tables: str, defaults: Sequence[str] = DEFAULT_SYMBOLS,
                 excluded: str | None = EXCLUDED_SYMBOL) -> DataFrame:
     """The selector's list: available defaults, then others only if a default is missing."""
-    return _symbol_list(distinct_symbols(spark, tables), defaults, excluded)
+    return _symbol_list(written_once(distinct_symbols(spark, tables), "symbols"), defaults, excluded)
 
 
 def default_symbol(spark: SparkSession, tables: str, defaults: Sequence[str] = DEFAULT_SYMBOLS,
                    excluded: str | None = EXCLUDED_SYMBOL) -> DataFrame:
     """The symbol the selector starts on."""
-    return _default_symbol(distinct_symbols(spark, tables), defaults, excluded)
+    return _default_symbol(written_once(distinct_symbols(spark, tables), "symbols"), defaults, excluded)
 
 
 # -- DuckDB statements of the same rules -------------------------------------------------

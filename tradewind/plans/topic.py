@@ -10,7 +10,7 @@ from tradewind.operators.bars import bar_aggregates
 from tradewind.operators.compaction import current_bars, current_catalogue
 from tradewind.operators.ticks import decode_records, encoded_ticks, rejected_records, valid_ticks
 from tradewind.schemas import PRICE
-from tradewind.sources.tables import read_table
+from tradewind.sources.tables import read_table, written_once
 
 RECORD_COLUMNS = ["value", "partition", "offset", "timestamp"]
 
@@ -56,19 +56,26 @@ def bars_fractional_volume(spark: SparkSession, tables: str, width: str = "5 sec
     return bar_aggregates(ticks, width, volume_type="double")
 
 
+def _arrivals(spark: SparkSession, tables: str) -> DataFrame:
+    """Valid ticks with their arrival order, decoded once: the watermark needs them more than once."""
+    ticks = valid_ticks(_decoded(spark, tables)).select("partition", "offset", "record_time", "symbol", "timestamp",
+                                                        "event_time")
+    return written_once(ticks, "arrivals")
+
+
 def late_ticks(spark: SparkSession, tables: str) -> DataFrame:
     """Valid ticks a 10-second watermark keeps out of 5-second bars, one record per micro-batch."""
-    return lateness.late_ticks(_decoded(spark, tables)).drop("lag_ms")
+    return lateness.late_ticks(_arrivals(spark, tables)).drop("lag_ms")
 
 
 def late_tick_counts(spark: SparkSession, tables: str) -> DataFrame:
     """Per symbol: late ticks, all valid ticks and the greatest lag behind the watermark."""
-    return lateness.late_counts(_decoded(spark, tables))
+    return lateness.late_counts(_arrivals(spark, tables))
 
 
 def late_tick_share(spark: SparkSession, tables: str) -> DataFrame:
     """Per symbol and hour: valid ticks, ticks a 10-second watermark drops, and their share."""
-    return lateness.late_share(_decoded(spark, tables))
+    return lateness.late_share(_arrivals(spark, tables))
 
 
 def same_ms_collisions(spark: SparkSession, tables: str) -> DataFrame:
@@ -85,7 +92,6 @@ def approx_distinct_symbols(spark: SparkSession, tables: str, rsd: float = 0.01)
 
 
 def _catalogue(spark: SparkSession, tables: str) -> DataFrame:
-    # The catalogue is a fixed-size lookup table; size-checked before broadcast.
     return current_catalogue(read_table(spark, tables, "instruments"))
 
 
@@ -154,11 +160,12 @@ valid AS (
 EXACT_MEAN_SQL = "CAST(sum(CAST(CAST({x} AS VARCHAR) AS DECIMAL(38,18))) AS DOUBLE) / count({x})"
 
 
-def bars_cte(width_ms: int) -> str:
-    """DuckDB CTEs ending in ``bars``: the bars of one width over the topic."""
+def bars_cte(width_ms: int, kept: str = "kept AS (SELECT * FROM valid)") -> str:
+    """DuckDB CTEs ending in ``bars``: the bars of one width over the topic's valid ticks, or those ``kept`` selects."""
     return f"""{DECODED_TICKS_SQL},
+{kept},
 bucketed AS (
-  SELECT *, "timestamp" - (("timestamp" % {width_ms}) + {width_ms}) % {width_ms} AS start_ms FROM valid),
+  SELECT *, "timestamp" - (("timestamp" % {width_ms}) + {width_ms}) % {width_ms} AS start_ms FROM kept),
 bars AS (
   SELECT symbol,
          make_timestamp(start_ms * 1000) AS window_start,

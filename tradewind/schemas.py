@@ -48,13 +48,16 @@ FEED_FRAMES = T.StructType([
 
 PRICE = T.DecimalType(28, 10)
 
-# Stored tick table, one row per write; key (symbol, timestamp).
+# Stored tick table, one row per write; key (symbol, timestamp). Rows from the
+# topic carry the record's broker time as written_at, and its place there.
 TICK_ROWS = T.StructType([
     T.StructField("symbol", T.StringType()),
     T.StructField("timestamp", T.TimestampType()),
     T.StructField("price", PRICE),
     T.StructField("volume", T.LongType()),
     T.StructField("written_at", T.TimestampType()),
+    T.StructField("partition", T.IntegerType()),
+    T.StructField("offset", T.LongType()),
 ])
 
 # Stored 5-second bar table, one row per write; key (symbol, window_start).

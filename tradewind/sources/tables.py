@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tradewind.schemas import TABLE_SCHEMAS
+from tradewind.session import new_run_dir
 
 
 def table_path(folder: str, name: str) -> str:
@@ -34,20 +35,23 @@ def is_directory(spark: SparkSession, path: str) -> bool:
 
 
 def stream_table(spark: SparkSession, folder: str, name: str,
-                 max_files_per_trigger: int | None = None, partitions: int | None = None) -> DataFrame:
+                 max_files_per_trigger: int | None = None) -> DataFrame:
     """Streaming read of one table: new part files become new micro-batches.
 
     A table stored as a single file is streamed from its folder with a file
-    name filter, so sibling tables are not picked up. ``partitions`` spreads
-    each micro-batch round-robin before the CPU-heavy decoding, for tables
-    stored as few large files.
+    name filter, so sibling tables are not picked up.
     """
     path = table_path(folder, name)
     reader = spark.readStream.schema(TABLE_SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if is_directory(spark, path):
-        stream = reader.parquet(path)
-    else:
-        stream = reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder.rstrip("/"))
-    return stream.repartition(partitions) if partitions else stream
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder.rstrip("/"))
+
+
+def written_once(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` to a fresh shared folder and read it back, for steps that use it more than once."""
+    path = new_run_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
