@@ -159,3 +159,31 @@ def test_empty_tables(nothing):
     assert near_duplicates.near_duplicates(nothing).count() == 0
     assert repeated_passages.drop_repeated_passages(nothing).count() == 0
     assert nothing.select(bpe.encode("text")).count() == 0
+
+
+def test_near_copies_by_signatures_equal_a_comparison_of_all_pairs(spark):
+    """Made-up texts with edits of several sizes, repeats, and rows without text or id."""
+    rng = np.random.default_rng(5)
+    words = [f"w{i}" for i in range(300)] + ["the", "of", "and", "a"] * 40
+    texts = []
+    for _ in range(12):
+        base = list(rng.choice(words, rng.integers(20, 200)))
+        texts.append(" ".join(base))
+        for edits in (1, 3, 8):
+            for at in rng.integers(0, len(base), edits):
+                base[at] = "new"
+            texts.append(" ".join(base))
+    rows = [*enumerate(texts), (100, texts[3]), (101, None), (102, ""), (103, "the"), (None, "alone")]
+    got = {r.doc_id: r.component_id for r in spot_signatures.near_copies(
+        spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    sets = {i: spot_signatures.signatures(t) for i, t in rows if i is not None}
+    want = {i: i for i in sets}
+    for _ in sets:
+        for i, a in sets.items():
+            for j, b in sets.items():
+                if len(a) and len(b) and spot_signatures.jaccard(a, b) >= 0.8:
+                    want[i] = want[j] = min(want[i], want[j])
+        if all(want[want[i]] == want[i] for i in want):
+            break
+    assert {i: c for i, c in got.items() if i is not None} == want
+    assert len(set(want.values())) < len(want) - 5 and got[None] is None

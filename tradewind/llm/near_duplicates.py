@@ -117,12 +117,12 @@ def linked(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     return found
 
 
-def _links(percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _links(percent: int, set_of: Callable[[str | None], np.ndarray]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in _by_cell(batches):
             sets = {}
             for i, expected, text in rows:
-                if i not in sets and digest(runs := shingles(text)) == expected:  # a repeated id can have other texts
+                if i not in sets and digest(runs := set_of(text)) == expected:  # a repeated id can have other texts
                     sets[i] = runs
             ids = sorted(sets)
             if len(ids) > 1:
@@ -156,9 +156,19 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     texts = docs.select(F.col(doc_id).cast("long").alias("id"), F.col(text).alias("text"))
     sketches = stored(texts.mapInArrow(
         _sketches(bands, rows), "id long, n_shingles long, digest binary, bands array<long>"), "near-duplicates")
-    classes = (sketches.where("n_shingles > 0 and id is not null").groupBy("digest")
+    classes = (sketches.where("digest is not null and id is not null").groupBy("digest")
                .agg(F.min("id").alias("first"), F.any_value("bands").alias("bands")))
     entries = classes.select("first", "digest", F.explode("bands").alias("band"))
+    return duplicate_groups(sketches.select("id", "digest", "n_shingles"), entries, texts, shingles, percent, doc_id)
+
+
+def duplicate_groups(sets: DataFrame, entries: DataFrame, texts: DataFrame, set_of: Callable[[str | None], np.ndarray],
+                     percent: int, doc_id: str) -> DataFrame:
+    """Compares all sets that share a ``band`` and names each document's component.
+
+    ``sets`` has a row for every document: id, digest of its set and one more column, which is returned. ``entries``
+    has the least id (``first``) of each digest with its bands; ``set_of`` makes the set from the text.
+    """
     groups = (entries.groupBy("band").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("first")).alias("x"),
                                           F.bit_xor(F.xxhash64("first", F.lit(1))).alias("y"))
               .where("n > 1").groupBy("n", "x", "y").agg(F.min("band").alias("band")))  # the same group in several bands
@@ -168,11 +178,12 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         F.sequence(F.lit(0).cast("long"), blocks - 1),
         lambda other: F.xxhash64("band", F.least(own, other), F.greatest(own, other)))).alias("cell"))
     links = (members.join(texts, F.col("first") == F.col("id")).select("cell", "id", "digest", "text")
-             .repartition("cell").sortWithinPartitions("cell").mapInArrow(_links(percent), "a long, b long"))
+             .repartition("cell").sortWithinPartitions("cell").mapInArrow(_links(percent, set_of), "a long, b long"))
     found = connected_components(links)
-    return (sketches.join(classes.select("digest", "first"), "digest", "left")
+    firsts = sets.where("id is not null").groupBy("digest").agg(F.min("id").alias("first"))
+    return (sets.join(firsts, "digest", "left")
             .join(found, F.col("first") == F.col("node"), "left")
-            .select(F.col("id").alias(doc_id), "n_shingles",
+            .select(F.col("id").alias(doc_id), sets.columns[-1],
                     F.coalesce("component", "first", "id").alias("component_id"))
             .withColumn("kept", F.coalesce(F.col(doc_id) == F.col("component_id"), F.col("component_id").isNull())))
 

@@ -9,16 +9,24 @@ A fingerprint is the sorted set of signatures, 8 hexadecimal digits each, of the
 whole text. Its likeness to another is the Jaccard similarity of the sets. Sets
 whose lengths alone rule out the least likeness asked for are not compared.
 Texts without words have an empty fingerprint, like only to another empty one.
+
+``near_copies`` finds all similar documents of a corpus. Sets are dealt by length so that only neighbouring lengths
+meet, and each set is looked up by its rarest signatures alone: two sets that are similar enough share one of them.
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradewind.llm.hashing import WORD_FACTORS, mix, word_hashes
+from tradewind.llm.near_duplicates import digest, duplicate_groups
+from tradewind.llm.storage import stored
 
 CHAIN = 2
 # Frequent function words of English, German, French and Spanish.
@@ -76,3 +84,37 @@ def likeness(a: Column | str, b: Column | str, at_least: float = 0.0) -> Column:
         return pa.array([jaccard(x, y, at_least) for x, y in zip(*sets)], pa.float64())
 
     return compare(a, b)
+
+
+def _signature_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        sets = [signatures(t) for t in batch.column(1).to_pylist()]
+        yield pa.RecordBatch.from_arrays(
+            [batch.column(0), pa.array([digest(s) if len(s) else None for s in sets], pa.binary()),
+             pa.array([len(s) for s in sets], pa.int64()), pa.array([s.astype(np.int64) for s in sets], pa.list_(pa.int64()))],
+            ["id", "digest", "n_signatures", "spots"])
+
+
+def near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", percent: int = 80) -> DataFrame:
+    """One row per document: id, n_signatures, component_id and kept.
+
+    Documents link where their signature sets are at least ``percent`` % alike; ``component_id`` is the least id
+    reachable by links, ``kept`` marks the document of that id. Texts without words and rows without an id are
+    treated as in ``near_duplicates``.
+    """
+    texts = docs.select(F.col(doc_id).cast("long").alias("id"), F.col(text).alias("text"))
+    sets = stored(texts.mapInArrow(_signature_sets, "id long, digest binary, n_signatures long, spots array<long>"),
+                  "signatures")
+    classes = (sets.where("digest is not null and id is not null").groupBy("digest")
+               .agg(F.min("id").alias("first"), F.any_value("spots").alias("spots")))
+    spots = classes.select("first", "digest", F.explode("spots").alias("spot"))
+    rarity = spots.groupBy("spot").agg(F.count("*").alias("n"))
+    ranked = spots.join(rarity, "spot").groupBy("first", "digest").agg(F.sort_array(F.collect_list(F.struct("n", "spot"))).alias("s"))
+    size = F.size("s")
+    rarest = F.slice("s", F.lit(1), size - F.ceil(size * percent / 100).cast("int") + 1)
+    # Similar sets differ in length by less than one step, so each also goes one step up to meet the longer ones.
+    step = F.floor(F.log(size) / F.lit(max(math.log(100 / percent), 1e-6) * (1 + 1e-9)))
+    entries = (ranked.select("first", "digest", step.alias("step"), F.explode(rarest).alias("r"))
+               .select("first", "digest", F.explode(F.array("step", F.col("step") + 1)).alias("step"), "r.spot")
+               .select("first", "digest", F.xxhash64("step", "spot").alias("band")))
+    return duplicate_groups(sets.select("id", "digest", "n_signatures"), entries, texts, signatures, percent, doc_id)
