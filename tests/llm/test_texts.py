@@ -138,6 +138,19 @@ def test_fingerprints(docs):
     assert spot_signatures.jaccard(np.arange(2), np.arange(9), at_least=0.5) == 0
 
 
+def test_every_word_counts_in_fingerprints():
+    # Made-up lists: one without common words, one whose common words stand in signs.
+    names = [f"name{i}" for i in range(200)]
+    whole = spot_signatures.signatures(" ".join(names))
+    for at in range(200):
+        edited = spot_signatures.signatures(" ".join([*names[:at], "other", *names[at + 1:]]))
+        assert 0.9 < spot_signatures.jaccard(whole, edited) < 1
+    assert spot_signatures.jaccard(whole, spot_signatures.signatures(" ".join(["name0", "more", *names[1:]]))) > 0.9
+    assert spot_signatures.jaccard(whole, spot_signatures.signatures(" ".join([*names[:2], *names[:1:-1]]))) < 0.1
+    anchored = lambda mark: len(spot_signatures.signatures(" ".join(mark.format(w) + " cat sat" for w in ("to", "of", "the"))))
+    assert {anchored(m) for m in ("{}", "{}%%%", "({},", "“{}—", "«{}»")} == {4}
+
+
 def test_toxicity_knows_misspellings():
     # Invented texts; "grobnik" and "vilesse" stand for insults.
     rng = random.Random(1)

@@ -7,7 +7,7 @@ Words are maximal runs of bytes other than ASCII white space. Every hash has
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -20,6 +20,8 @@ FOLDED_VALUES = BYTE_VALUES.copy()
 FOLDED_VALUES[65:91] = BYTE_VALUES[97:123]
 SPACE = np.zeros(256, bool)
 SPACE[[9, 10, 11, 12, 13, 32]] = True
+LETTER = np.array([b > 127 or chr(b).isalnum() for b in range(256)])
+SIGN_LEADS = {0xC2: 2, 0xE2: 3, 0xF0: 4}  # first UTF-8 bytes of Latin-1 signs, punctuation and symbols, and emoji; lengths
 _next_space = re.compile(rb"[\x20\x09-\x0D]").search
 
 
@@ -50,20 +52,45 @@ def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     return np.cumprod(up, dtype=np.uint64), np.cumprod(down, dtype=np.uint64)
 
 
-def word_hashes(data: bytes, fold_case: bool = False) -> np.ndarray:
-    """One hash for each word, in order; ``fold_case`` takes A-Z as a-z."""
-    values, found = FOLDED_VALUES if fold_case else BYTE_VALUES, []
+def _words(data: bytes, fold_case: bool) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, Callable]]:
+    """For each piece its bytes, where words start and end, and what hashes the bytes between such bounds."""
+    values = FOLDED_VALUES if fold_case else BYTE_VALUES
     for piece in pieces(data):
         codes = np.frombuffer(piece, np.uint8)
         solid = np.zeros(len(codes) + 2, np.int8)
         solid[1:-1] = ~SPACE[codes]
         edges = np.flatnonzero(np.diff(solid))
-        starts, ends = edges[::2], edges[1::2]
         up, down = _powers(max(PIECE + 4096, 1 << len(codes).bit_length()))
         total = np.zeros(len(codes) + 1, np.uint64)
         np.cumsum(values[codes] * up[:len(codes)], out=total[1:])
-        found.append(mix((total[ends] - total[starts]) * down[starts]))
-    return np.concatenate(found)
+        yield codes, edges[::2], edges[1::2], lambda starts, ends: mix((total[ends] - total[starts]) * down[starts])
+
+
+def word_hashes(data: bytes, fold_case: bool = False) -> np.ndarray:
+    """One hash for each word, in order; ``fold_case`` takes A-Z as a-z."""
+    return np.concatenate([hashed(starts, ends) for _, starts, ends, hashed in _words(data, fold_case)])
+
+
+def bare_word_hashes(data: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Two hashes for each word, A-Z as a-z: of all of it, and without the punctuation and symbols around it.
+
+    Words of nothing else are taken whole in both.
+    """
+    whole, bare = [], []
+    for codes, starts, ends, hashed in _words(data, fold_case=True):
+        letter = LETTER[codes]
+        for lead, length in SIGN_LEADS.items():
+            at = np.flatnonzero(codes == lead)
+            for k in range(length):
+                letter[at + k] = False
+        whole.append(hashed(starts, ends))
+        bare.append(whole[-1].copy())
+        wrapped = np.flatnonzero(~(letter[starts] & letter[ends - 1]))
+        letters = np.flatnonzero(letter)
+        first, last = np.searchsorted(letters, starts[wrapped]), np.searchsorted(letters, ends[wrapped])
+        some = first < last
+        bare[-1][wrapped[some]] = hashed(letters[first[some]], letters[last[some] - 1] + 1)
+    return np.concatenate(whole), np.concatenate(bare)
 
 
 def run_hashes(words: np.ndarray, size: int) -> np.ndarray:

@@ -1,9 +1,10 @@
 """Document fingerprints from spot signatures.
 
 Wherever a common word stands, the next ``CHAIN`` content words after it form a
-signature together with it. Running prose is full of such spots, while menus and
-lists have few, and an edit changes only the signatures around it. The start of
-the text counts as a spot too, so every text with a word has a signature.
+signature together with it; punctuation around a common word does not hide it.
+The start of the text counts as a spot too. Content words that no such chain
+reaches, as in menus and lists, each start a chain of their own. So every word is
+part of a signature, and an edit changes only the signatures around it.
 
 A fingerprint is the sorted set of signatures, 8 hexadecimal digits each, of the
 whole text. Its likeness to another is the Jaccard similarity of the sets. Sets
@@ -24,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tradewind.llm.hashing import WORD_FACTORS, mix, word_hashes
+from tradewind.llm.hashing import WORD_FACTORS, bare_word_hashes, mix, word_hashes
 from tradewind.llm.near_duplicates import digest, duplicate_groups
 from tradewind.llm.storage import stored
 
@@ -37,17 +38,25 @@ COMMON_WORDS = (
     "el los las y se del por con para su al lo como más"
 ).split()
 _ANCHORS = np.unique(word_hashes(" ".join(COMMON_WORDS).encode()))
+_MAYBE = np.zeros(1 << 16, bool)  # by the lowest bits of a hash: whether a common word has them
+_MAYBE[_ANCHORS & np.uint64(0xFFFF)] = True
 
 
 def signatures(text: str | None) -> np.ndarray:
     """The distinct signatures of a text, ascending."""
-    words = word_hashes((text or "").encode(), fold_case=True)
+    words, bare = bare_word_hashes((text or "").encode())
     if not len(words):
         return np.zeros(0, np.uint32)
-    common = _ANCHORS[np.minimum(np.searchsorted(_ANCHORS, words), len(_ANCHORS) - 1)] == words
+    common = _MAYBE[bare & np.uint64(0xFFFF)]
+    maybe = bare[common]
+    common[common] = _ANCHORS[np.minimum(np.searchsorted(_ANCHORS, maybe), len(_ANCHORS) - 1)] == maybe
     content = np.concatenate([words[~common], np.zeros(CHAIN, np.uint64)])
     follows = np.concatenate(([0], np.cumsum(~common)[common]))
-    total = np.concatenate(([np.uint64(0)], words[common])) * WORD_FACTORS[0]
+    spot = np.zeros(len(content), np.int64)
+    spot[follows] = follows
+    alone = np.flatnonzero(np.arange(len(content) - CHAIN) - np.maximum.accumulate(spot)[:-CHAIN] >= CHAIN)
+    total = np.concatenate(([np.uint64(0)], words[common], np.zeros(len(alone), np.uint64))) * WORD_FACTORS[0]
+    follows = np.concatenate([follows, alone])
     for k in range(CHAIN):
         total = total + content[follows + k] * WORD_FACTORS[k + 1]
     return np.unique((mix(total) >> np.uint64(32)).astype(np.uint32))
