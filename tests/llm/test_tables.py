@@ -26,6 +26,18 @@ def test_learned_templates_follow_the_labels(spark):
     assert (found["http://h.org/bad/1"], found["http://h.org/good/1"]) == ("block", "allow")
 
 
+def test_templates_grow_as_deep_as_the_labels_differ(spark):
+    start = "2024/05/12/daily"
+    rows = [(f"http://{host}/{start}/{part}/{i}",) for host in ("h.com", "www.h.com") for part in ("casino", "news") for i in range(60)]
+    rows += [(f"http://{host}/{start}/{part}/last/x{i}y",) for host in ("h.com", "h.org") for part in ("casino", "news") for i in range(3)]
+    rules = [("block", f"www.h.com/{start}/casino/"), ("allow", f"www.h.com/{start}/news/"),
+             ("block", f"h.com/{start}/casino/1"), ("allow", f"h.com/{start}/news/1")]
+    found = url_filter.judge_urls(spark.createDataFrame(rows, "url string"), rules=rules).collect()
+    assert len(found) == len(rows) and any(r.rule is None and r.host == "h.com" for r in found)
+    for row in found:
+        assert row.verdict == ("block" if "casino" in row.url else "allow"), row
+
+
 def test_shortages_go_to_siblings_first(spark):
     docs = spark.createDataFrame(
         [(i, a, b, "w " * 10) for a, b, n in (("x", "p", 1), ("x", "q", 100), ("y", "r", 100), (None, None, 5)) for i in range(n)],
