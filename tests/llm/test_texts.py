@@ -1,5 +1,6 @@
 """Operators on document texts, against plain Python on small invented rows."""
 
+import math
 import os
 import random
 
@@ -120,6 +121,17 @@ def test_language_model_prefers_what_it_was_trained_on(docs):
     assert (by_id[3].n_tokens, by_id[3].n_known) == (1, 1)
     assert by_id[9].n_tokens == 2 and by_id[9].n_known == 1  # "One" was not seen
     assert all(r.score < 0 and r.base_score < 0 for r in rows)
+    for i, size in ((3, 0), (9, 3), (12, 7)):  # bytes of the text without spare white space
+        assert math.isclose(by_id[i].bits_per_byte, -by_id[i].score * math.log2(10) / (size + 1), rel_tol=1e-6)
+
+
+def test_a_byte_is_foretold_by_seven_before_it():
+    # Made-up text: what follows "bcdefg" depends on the byte before it.
+    texts = [b"abcdefgx", b"hbcdefgy"]
+    runs, counts = np.unique(np.concatenate([context_tree.text_runs(t) for t in texts * 50]), return_counts=True)
+    chances = np.exp(context_tree.log_probabilities(runs, counts, context_tree.root_sums(runs, counts)))
+    for text in texts:
+        assert chances[np.searchsorted(runs, context_tree.text_runs(text)[7])] > 0.8
 
 
 def test_language_model_without_training_text(docs):

@@ -17,7 +17,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-DEPTH = 5
+DEPTH = 7  # with the next byte, 64 bits
 NODES = 1 << 16
 
 
@@ -30,9 +30,17 @@ def _log_gamma(x: np.ndarray) -> np.ndarray:
     return (y - 0.5) * np.log(y) - y + 0.5 * np.log(2 * np.pi) + 1 / (12 * y) - 1 / (360 * y ** 3) + 1 / (1260 * y ** 5) - shift
 
 
+_HALVES, _WHOLES = (_log_gamma(np.arange(1 << 12) + x) for x in (0.5, 1.0))  # most nodes have few counts
+
+
 def _log_evidence(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
     """Log probability that the estimator gives to that many zeros and ones in sequence."""
-    return _log_gamma(zeros + 0.5) + _log_gamma(ones + 0.5) - np.log(np.pi) - _log_gamma(zeros + ones + 1)
+    n = zeros + ones
+    few = np.where(n < len(_WHOLES), [zeros, ones, n], 0).astype(np.int64)
+    found = _HALVES[few[0]] + _HALVES[few[1]] - np.log(np.pi) - _WHOLES[few[2]]
+    many = n >= len(_WHOLES)
+    found[many] = _log_gamma(zeros[many] + 0.5) + _log_gamma(ones[many] + 0.5) - np.log(np.pi) - _log_gamma(n[many] + 1)
+    return found
 
 
 def _own_share(evidence: np.ndarray, split: np.ndarray) -> np.ndarray:
@@ -64,13 +72,26 @@ def _decision(runs: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     return bit.astype(np.int64), ((runs & np.uint64(0xFF00)) | so_far).astype(np.int64)
 
 
-def _levels(runs: np.ndarray, counts: np.ndarray, k: int):
-    """From the deepest to two bytes: each run's node, and the nodes' zeros, ones, evidence, split and weighted evidence."""
-    bit, below, first = _decision(runs, k)[0], None, None
+def _node_order(runs: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """An order that keeps the runs of each node together at every depth, and the sorted keys.
+
+    From the top, a key has the first k bits of the next byte, then the context from its last byte backwards.
+    """
+    keys = (runs & ~np.uint64(0xFF) | (runs & np.uint64(0xFF)) >> np.uint64(8 - k)).byteswap()
+    order = np.argsort(keys)
+    return order, keys[order]
+
+
+def _levels(keys: np.ndarray, bit: np.ndarray, counts: np.ndarray):
+    """From the deepest to two bytes: each run's node, and the nodes' zeros, ones, evidence, split, weighted evidence and first run.
+
+    All are in the order of ``_node_order``.
+    """
+    changed, below, first = keys[1:] ^ keys[:-1], None, None
     for depth in range(DEPTH, 1, -1):
-        keys = (runs & np.uint64((1 << 8 * (depth + 1)) - 1)) >> np.uint64(8 - k)
-        _, at, which = np.unique(keys, return_index=True, return_inverse=True)
-        zeros, ones = np.bincount(which, counts * (1 - bit)), np.bincount(which, counts * bit)
+        starts = np.concatenate(([True], changed >> np.uint64(8 * (7 - depth)) > 0))[:len(keys)]
+        which, at = np.cumsum(starts) - 1, np.flatnonzero(starts)
+        zeros, ones = np.bincount(which, counts * (1 - bit), len(at)), np.bincount(which, counts * bit, len(at))
         evidence = _log_evidence(zeros, ones)
         split = None if below is None else np.bincount(which[first], below, len(at))
         below = evidence if split is None else np.logaddexp(evidence, split) - np.log(2)
@@ -82,8 +103,10 @@ def root_sums(runs: np.ndarray, counts: np.ndarray) -> Roots:
     """What these runs add to the tables of one-byte contexts; sums over all runs make ``Roots``."""
     roots = Roots(*[np.zeros(NODES) for _ in range(3)])
     for k in range(8):
-        *_, (_, zeros, ones, _, _, weighted, at) = _levels(runs, counts, k)
-        node = _decision(runs, k)[1][at]
+        order, keys = _node_order(runs, k)
+        bit, node = _decision(runs[order], k)
+        *_, (_, zeros, ones, _, _, weighted, at) = _levels(keys, bit, counts[order])
+        node = node[at]
         for total, part in ((roots.zeros, zeros), (roots.ones, ones), (roots.split, weighted)):
             total += np.bincount(node, part, NODES)
     return roots
@@ -102,7 +125,8 @@ def log_probabilities(runs: np.ndarray, counts: np.ndarray, roots: Roots) -> np.
     top_share = _own_share(_log_evidence(top.zeros, top.ones), top.split)
     total = np.zeros(len(runs))
     for k in range(8):
-        bit, node = _decision(runs, k)
+        order, keys = _node_order(runs, k)
+        bit, node = _decision(runs[order], k)
         chance = np.full(len(runs), np.nan)
 
         def mixed(zeros, ones, own):
@@ -112,11 +136,11 @@ def log_probabilities(runs: np.ndarray, counts: np.ndarray, roots: Roots) -> np.
             both = np.where(np.isnan(chance), estimate, own * estimate + (1 - own) * chance)
             return np.where(n > 0, both, np.nan)
 
-        for which, zeros, ones, own_evidence, split, _, _ in _levels(runs, counts, k):
+        for which, zeros, ones, own_evidence, split, _, _ in _levels(keys, bit, counts[order]):
             own = 1.0 if split is None else _own_share(own_evidence, split)[which]
             chance = mixed(zeros[which], ones[which], own)
         chance = mixed(roots.zeros[node], roots.ones[node], share[node])
         node &= 0xFF
         chance = mixed(top.zeros[node], top.ones[node], top_share[node])
-        total += np.log(np.where(np.isnan(chance), 0.5, chance))
+        total[order] += np.log(np.where(np.isnan(chance), 0.5, chance))
     return total

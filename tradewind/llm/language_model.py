@@ -70,6 +70,17 @@ def _counted(values: Iterable[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     return merge() if waiting else (keys, counts)
 
 
+def _packed(values: np.ndarray) -> bytes:
+    """All highest bytes, then all second ones and so on: sorted values repeat theirs, which compresses well."""
+    return values.astype(">u8").view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _unpacked(parts: Iterable[bytes]) -> np.ndarray:
+    """The values of all parts in order."""
+    found = [np.frombuffer(p, np.uint8).reshape(8, -1).T.copy().view(">u8").ravel().astype(np.uint64) for p in parts]
+    return np.concatenate([np.zeros(0, np.uint64), *found])
+
+
 def _by_bucket(kind: int, keys: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
     """An order that puts the keys of each bucket together, and where each bucket begins in it.
 
@@ -86,8 +97,8 @@ def _count_rows(kind: int, keys: np.ndarray, counts: np.ndarray, buckets: int) -
     parts = [(b, slice(bounds[b], bounds[b + 1])) for b in np.flatnonzero(np.diff(bounds))]
     return pa.RecordBatch.from_arrays([
         pa.array([kind] * len(parts), pa.int32()), pa.array([b for b, _ in parts], pa.int32()),
-        pa.array([keys[p].tobytes() for _, p in parts], pa.binary()),
-        pa.array([counts[p].tobytes() for _, p in parts], pa.binary()),
+        pa.array([_packed(keys[p]) for _, p in parts], pa.binary()),
+        pa.array([_packed(counts[p]) for _, p in parts], pa.binary()),
         pa.array([p.stop - p.start for _, p in parts], pa.int64()),
         pa.array([counts[p].sum() for _, p in parts], pa.int64())],
         ["kind", "_bucket", "keys", "counts", "n_keys", "total"])
@@ -98,17 +109,17 @@ def _numbers(column: pa.ChunkedArray, kind: type) -> np.ndarray:
 
 
 def _merge_counts(table: pa.Table) -> pa.Table:
-    keys, which = np.unique(_numbers(table.column("keys"), np.uint64), return_inverse=True)
-    counts = np.bincount(which, _numbers(table.column("counts"), np.int64), len(keys)).astype(np.int64)
+    keys, which = np.unique(_unpacked(table.column("keys").to_pylist()), return_inverse=True)
+    counts = np.bincount(which, _unpacked(table.column("counts").to_pylist()), len(keys)).astype(np.int64)
     return pa.table({"kind": table.column("kind")[:1], "_bucket": table.column("_bucket")[:1],
-                     "keys": pa.array([keys.tobytes()], pa.binary()), "counts": pa.array([counts.tobytes()], pa.binary()),
+                     "keys": pa.array([_packed(keys)], pa.binary()), "counts": pa.array([_packed(counts)], pa.binary()),
                      "n_keys": pa.array([len(keys)], pa.int64()), "total": pa.array([counts.sum()], pa.int64())})
 
 
 def _root_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for keys, counts in zip(batch.column("keys").to_pylist(), batch.column("counts").to_pylist()):
-            sums = root_sums(np.frombuffer(keys, np.uint64), np.frombuffer(counts, np.int64))
+            sums = root_sums(_unpacked([keys]), _unpacked([counts]).astype(np.int64))
             nodes = np.flatnonzero(sums.zeros + sums.ones)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(nodes, pa.int64()), *[pa.array(x[nodes], pa.float64()) for x in (sums.zeros, sums.ones, sums.split)]],
@@ -134,14 +145,15 @@ def train(docs: DataFrame, buckets: int, text: str = "text") -> CorpusModel:
 
 
 def score(chunked: DataFrame, model: CorpusModel, text: str = "text") -> DataFrame:
-    """Adds n_tokens, n_known, train_tokens, base_score and score to documents in chunks; ``text`` is left out.
+    """Adds n_tokens, n_known, train_tokens, base_score, score and bits_per_byte to documents in chunks; ``text`` is left out.
 
     ``score`` is the log10 probability of the text, ``base_score`` the one under counts of single words with 0.1 added.
+    ``bits_per_byte`` is the code length under ``score`` for each byte, the end mark included.
     """
     buckets, roots = model.buckets, model.roots
     train_tokens, vocabulary = model.words + model.texts, model.distinct_words + (model.texts > 0)
     floor = np.log10(train_tokens + 0.1 * (vocabulary + 1))
-    added = ["n_tokens", "n_known", "train_tokens", "base_score", "score"]
+    added = ["n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte"]
 
     def ask(table: pa.Table) -> pa.Table:
         rows = {"_chunk": [], "kind": [], "_bucket": [], "keys": []}
@@ -150,7 +162,7 @@ def score(chunked: DataFrame, model: CorpusModel, text: str = "text") -> DataFra
             order, bounds = _by_bucket(kind, keys, buckets)
             for b in np.flatnonzero(np.diff(bounds)):
                 for name, value in zip(rows, (table.column("_chunk")[0].as_py(), kind, b,
-                                              keys[order[bounds[b]:bounds[b + 1]]].tobytes())):
+                                              _packed(keys[order[bounds[b]:bounds[b + 1]]]))):
                     rows[name].append(value)
         return pa.table(rows, pa.schema([("_chunk", pa.int32()), ("kind", pa.int32()), ("_bucket", pa.int32()),
                                          ("keys", pa.binary())]))
@@ -159,10 +171,10 @@ def score(chunked: DataFrame, model: CorpusModel, text: str = "text") -> DataFra
         names = ["_chunk", "kind", "_bucket", "keys"]
         if not asked.num_rows:
             return asked.select(names)
-        wanted, ends = _numbers(asked.column("keys"), np.uint64), np.cumsum(
+        wanted, ends = _unpacked(asked.column("keys").to_pylist()), np.cumsum(
             [0, *(len(k) // 8 for k in asked.column("keys").to_pylist())])
         distinct, which = np.unique(wanted, return_inverse=True)
-        keys, counts = (_numbers(known.column(c), t) for c, t in (("keys", np.uint64), ("counts", np.int64)))
+        keys, counts = (_unpacked(known.column(c).to_pylist()) for c in ("keys", "counts"))
         every = np.union1d(distinct, keys)
         times = np.zeros(len(every), np.int64)
         times[np.searchsorted(every, keys)] = counts
@@ -175,7 +187,7 @@ def score(chunked: DataFrame, model: CorpusModel, text: str = "text") -> DataFra
             [values[a:b].tobytes() for a, b in zip(ends, ends[1:])], pa.binary()))
 
     def finish(table: pa.Table, answers: pa.Table) -> pa.Table:
-        sums = {}
+        sums, bits = {}, []
         for kind, values in VALUES.items():
             if not table.num_rows:
                 break
@@ -186,6 +198,7 @@ def score(chunked: DataFrame, model: CorpusModel, text: str = "text") -> DataFra
             # In sorted order neighbouring lookups touch the same memory; sums don't depend on the order.
             sums[kind] = [found[np.searchsorted(keys, np.sort(values(t.as_py())))] for t in table.column(text)]
             if kind == RUNS:
+                bits = [float(-x.mean(dtype=np.float64) / np.log(2)) for x in sums[kind]]
                 sums[kind] = [x.sum(dtype=np.float64) / np.log(10) for x in sums[kind]]
         end = np.log10(model_texts + 0.1) - floor
         words = sums.get(WORDS, [])
@@ -195,7 +208,8 @@ def score(chunked: DataFrame, model: CorpusModel, text: str = "text") -> DataFra
                 ("n_known", [int((w > 0).sum()) + (model_texts > 0) for w in words], pa.int64()),
                 ("train_tokens", [train_tokens] * len(words), pa.int64()),
                 ("base_score", [float((np.log10(w + 0.1) - floor).sum() + end) for w in words], pa.float64()),
-                ("score", sums.get(RUNS, []), pa.float64())):
+                ("score", sums.get(RUNS, []), pa.float64()),
+                ("bits_per_byte", bits, pa.float64())):
             out = out.append_column(name, pa.array(values, kind))
         return out
 
@@ -206,7 +220,7 @@ def score(chunked: DataFrame, model: CorpusModel, text: str = "text") -> DataFra
                .applyInArrow(answer, "_chunk int, kind int, _bucket int, keys binary"))
     kept = chunked.drop("_chunk", text).schema
     for name in added:
-        kept = kept.add(name, "double" if name.endswith("score") else "long")
+        kept = kept.add(name, "long" if "tokens" in name or name == "n_known" else "double")
     return chunked.groupBy("_chunk").cogroup(answers.groupBy("_chunk")).applyInArrow(finish, kept)
 
 
