@@ -17,6 +17,7 @@ import os
 import re
 from array import array
 from functools import lru_cache
+from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
@@ -45,7 +46,7 @@ NO_MERGE = 1 << 62
 LONG_PIECE = 48
 
 
-def _byte_of_char() -> dict[str, int]:
+def byte_of_char() -> dict[str, int]:
     """Vocabulary files write each byte as one printable character; the others are moved above U+0100."""
     shown = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
     hidden = [b for b in range(256) if b not in set(shown)]
@@ -57,7 +58,7 @@ class Codec:
 
     def __init__(self, spec: str):
         model = json.loads(spec)
-        byte_of = _byte_of_char()
+        byte_of = byte_of_char()
         as_bytes = lambda token: bytes(byte_of[c] for c in token)
         vocab = {as_bytes(t): i for t, i in model["model"]["vocab"].items() if all(c in byte_of for c in t)}
         self.added = {t["content"]: t["id"] for t in model.get("added_tokens", [])}
@@ -72,7 +73,7 @@ class Codec:
         for token in vocab:
             inside[list(token[:-1]), list(token[1:])] = True
         self.joined = [set(np.flatnonzero(row).tolist()) for row in inside]
-        self.pieces = Memo(self._merge_piece, 100_000)
+        self.pieces = Memo(self._merge_piece, 16 << 20)
         self.words = Memo(self._encode_word)
         self.split_any, self.split_latin = regex.compile(WORDS).findall, re.compile(_latin_words()).findall
         self.only_latin = re.compile("[\0-\xff]*").fullmatch
@@ -141,7 +142,7 @@ def _codec(spec: str) -> Codec:
     return Codec(spec)
 
 
-def _spec(tokenizer: str | None) -> str:
+def tokenizer_text(tokenizer: str | None) -> str:
     """The tokenizer file's text; tasks get it with the job, so only the driver needs the file."""
     path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     with open(path, encoding="utf-8") as file:
@@ -150,7 +151,7 @@ def _spec(tokenizer: str | None) -> str:
 
 def encode(text: Column | str, tokenizer: str | None = None) -> Column:
     """Token ids of a text column (``array<int>``)."""
-    spec = _spec(tokenizer)
+    spec = tokenizer_text(tokenizer)
 
     @F.arrow_udf("array<int>")
     def token_ids(texts: pa.Array) -> pa.Array:
@@ -166,7 +167,7 @@ def encode(text: Column | str, tokenizer: str | None = None) -> Column:
 
 def decode(ids: Column | str, tokenizer: str | None = None) -> Column:
     """The text that a column of token ids stands for."""
-    spec = _spec(tokenizer)
+    spec = tokenizer_text(tokenizer)
 
     @F.arrow_udf("string")
     def text_of(lists: pa.Array) -> pa.Array:
@@ -184,10 +185,18 @@ def token_digests(spark: SparkSession, tables: str, tokenizer: str | None = None
 
     Equal digests of ``text`` and ``decoded_sha256`` prove a lossless round trip. Null texts count as empty.
     """
+    spec = tokenizer_text(tokenizer)
+
+    @F.arrow_udf("n_tokens bigint, ids_sha256 string, decoded_sha256 string")
+    def digests(texts: pa.Array) -> pa.Array:
+        codec, rows = _codec(spec), []
+        for text in texts:
+            ids = array("i", codec.encode(text.as_py() or "")).tolist()
+            rows.append((len(ids), sha256(",".join(map(str, ids)).encode()).hexdigest(),
+                         sha256(codec.decode(ids).encode()).hexdigest()))
+        counts, *hashes = zip(*rows) if rows else ((), (), ())
+        return pa.StructArray.from_arrays([pa.array(counts, pa.int64()), *(pa.array(h, pa.string()) for h in hashes)],
+                                          ["n_tokens", "ids_sha256", "decoded_sha256"])
+
     docs = spark.read.parquet(f"{tables}/documents.parquet")
-    ids = docs.select("doc_id", encode(F.coalesce("text", F.lit("")), tokenizer).alias("ids"))
-    decoded = ids.withColumn("decoded", decode("ids", tokenizer))
-    return decoded.select(
-        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"))
+    return docs.select("doc_id", digests.asNondeterministic()("text").alias("d")).select("doc_id", "d.*")

@@ -2,19 +2,23 @@
 
 from __future__ import annotations
 
+ENTRY_BYTES = 200  # what Python needs for a key and a value besides their contents
+
 
 class Memo(dict):
-    """Computes missing values on lookup and starts afresh when ``limit`` keys are held.
+    """Computes missing values on lookup and starts afresh when keys and values take ``limit`` bytes.
 
     Emptying it changes speed, never results: a dropped value is computed again.
     """
 
-    def __init__(self, compute, limit: int = 300_000):
+    def __init__(self, compute, limit: int = 48 << 20):
         super().__init__()
-        self.compute, self.limit = compute, limit
+        self.compute, self.limit, self.held = compute, limit, 0
 
     def __missing__(self, key):
-        if len(self) >= self.limit:
+        if self.held >= self.limit:
             self.clear()
+            self.held = 0
         value = self[key] = self.compute(key)
+        self.held += ENTRY_BYTES + len(key) + len(value)
         return value
