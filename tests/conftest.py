@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import os
 import tempfile
@@ -58,6 +59,8 @@ def _norm(value):
     if isinstance(value, pd.Timestamp):
         value = value.tz_localize(None) if value.tzinfo is not None else value
         return value.to_pydatetime()
+    if type(value) is dt.date:  # pandas has dates as midnights
+        return dt.datetime(value.year, value.month, value.day)
     if hasattr(value, "tzinfo") and getattr(value, "tzinfo", None) is not None:
         return value.replace(tzinfo=None)
     if isinstance(value, (bytes, bytearray, memoryview)):

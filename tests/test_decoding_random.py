@@ -125,7 +125,7 @@ def frames(seed: int, n: int) -> list[str]:
             t["c"] = rng.choice([None, ["1", "2"]])
             trades.append(t)
         if trades and rng.random() < 0.05:
-            trades.append(rng.choice([None, 5, "x"]))
+            trades.insert(rng.randrange(len(trades) + 1), rng.choice([None, 5, "x", json.dumps(trades[0]), [trades[0]]]))
         frame = rng.choice([{"type": "trade", "data": trades}, {"data": trades, "type": "trade"},
                             {"type": "ping"}, {"type": "trade"}, {"type": "Trade", "data": trades},
                             {"type": 3, "data": trades}, {"type": "trade", "data": "x"},

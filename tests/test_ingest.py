@@ -8,6 +8,7 @@ from tests.conftest import assert_same_rows, data_dir, duck
 from tradewind.functions.messages import TICK_PARSE_SCHEMA
 from tradewind.operators import frames as fr
 from tradewind.plans import ingest
+from tradewind.schemas import FEED_FRAMES
 
 SETS = ["sf0.01", "odd"]
 
@@ -58,6 +59,15 @@ def test_frame_cases(spark):
     assert counts == {0: 2, 2: 0, 3: 1}
 
 
+def test_a_string_that_holds_a_trade_is_no_trade(spark):
+    frame = r'{"type":"trade","data":["{\"s\":\"A\",\"p\":1.0,\"v\":2,\"t\":5}",{"s":"B","p":1.50,"v":3.0,"t":6}]}'
+    frames = spark.createDataFrame([(1, 0, None, frame)], FEED_FRAMES)
+    assert [tuple(t) for t in fr.parse_frames(frames).first().data] == [(None,) * 4, ("B", 1.5, 3.0, 6)]
+    messages = fr.messages_and_rejects(frames).orderBy("pos").select("symbol", "price", "volume", "timestamp").collect()
+    assert [tuple(m) for m in messages] == [(None,) * 4, ("B", 1.5, 3.0, 6)]
+    assert [r.symbol for r in fr.ticks_and_rejects(frames, "bigint").collect()] == ["B"]
+
+
 def test_messages_round_trip(spark):
     frames = _frames(spark, ['{"type":"trade","data":[{"s":"A \\"q\\"","p":1e-7,"v":2.5,"t":9},{"s":null,"t":1}]}'])
     msgs = fr.with_messages(fr.normalize_trades(fr.explode_trades(fr.parse_frames(frames)))).collect()

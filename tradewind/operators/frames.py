@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradewind.functions.messages import (
@@ -20,10 +20,27 @@ from tradewind.functions.messages import (
 TRADE_TYPE = "trade"
 
 
+def _are_objects(frame: Column) -> Column:
+    """For each element of the list whether it is an object.
+
+    Read as text, a string that holds the JSON of a trade looks like that trade.
+    """
+    data = only_object(parsed_objects(frame, "data:array<variant>"))["data"]
+    return F.transform(data, lambda e: F.schema_of_variant(e).startswith("OBJECT"))
+
+
 def _parsed(frames: DataFrame, keep: Sequence[str]) -> DataFrame:
     """``keep`` columns, the parsed frame ``j``, and ``valid``: whether its text is a JSON object."""
-    listed = frames.select(*keep, F.explode(F.array(parsed_objects(F.col("frame"), FRAME_SCHEMA))).alias("objects"))
-    return listed.select(*keep, only_object(F.col("objects")).alias("j")).withColumn("valid", F.col("j").isNotNull())
+    frame = F.col("frame")
+    # Only a frame with a backslash can hold a string with quotes in it.
+    both = F.struct(parsed_objects(frame, FRAME_SCHEMA).alias("objects"),
+                    F.when(F.contains(frame, F.lit("\\")), _are_objects(frame)).alias("are_objects"))
+    listed = frames.select(*keep, F.inline(F.array(both)))
+    j = only_object(F.col("objects"))
+    trades = F.when(F.col("are_objects").isNull(), j["data"]).otherwise(
+        F.transform(j["data"], lambda e, i: F.when(F.get("are_objects", i), e)))
+    fields = F.struct(j["type"].alias("type"), trades.alias("data"))
+    return listed.select(*keep, F.when(j.isNotNull(), fields).alias("j")).withColumn("valid", F.col("j").isNotNull())
 
 
 def parse_frames(frames: DataFrame, volume_type: str = "double",

@@ -56,3 +56,17 @@ def range_counts(ticks: DataFrame, bars: DataFrame, cutoff: Column | None) -> Da
     counts = tagged.groupBy("symbol").agg(F.count_if(F.col("is_tick")).alias("raw_rows"),
                                           F.count_if(~F.col("is_tick")).alias("bar_rows"))
     return counts.withColumn("is_empty", F.col("raw_rows") == 0)
+
+
+def symbol_overview(ticks: DataFrame, bars: DataFrame) -> DataFrame:
+    """Per symbol with current ticks: their number, the last trade, the number of bars and the newest bar's labels."""
+    traded = ticks.groupBy("symbol").agg(
+        F.count(F.lit(1)).alias("raw_rows"), F.max("timestamp").alias("last_trade"),
+        F.max_by("price", "timestamp").alias("last_price"))
+    newest = F.max(F.struct("window_start", "avg_price", "price_change", "total_volume")).alias("b")
+    barred = bars.groupBy("symbol").agg(F.count(F.lit(1)).alias("bar_rows"), newest)
+    labels = metric_labels(F.col("b.avg_price"), F.col("b.price_change"), F.col("b.total_volume"))
+    shown = barred.select("symbol", "bar_rows", "b.window_start", labels[0], labels[1], labels[3])
+    return traded.join(shown, "symbol", "left").select(
+        "symbol", "raw_rows", F.coalesce("bar_rows", F.lit(0)).alias("bar_rows"), "last_trade", "last_price", "window_start",
+        "avg_label", "change_label", "volume_label")

@@ -60,7 +60,8 @@ TICK_ROWS = T.StructType([
     T.StructField("offset", T.LongType()),
 ])
 
-# Stored 5-second bar table, one row per write; key (symbol, window_start).
+# Stored 5-second bar table, one row per write; key (symbol, window_start). Streamed
+# bars also keep their mean and change as computed, before rounding.
 BAR_ROWS = T.StructType([
     T.StructField("symbol", T.StringType()),
     T.StructField("window_start", T.TimestampType()),
@@ -69,6 +70,8 @@ BAR_ROWS = T.StructType([
     T.StructField("total_volume", T.LongType()),
     T.StructField("price_change", PRICE),
     T.StructField("written_at", T.TimestampType()),
+    T.StructField("exact_avg_price", T.DoubleType()),
+    T.StructField("exact_price_change", T.DoubleType()),
 ])
 
 # Symbol catalogue, one row per published entry.
