@@ -7,7 +7,8 @@ sends its distinct runs as packed integers, one row for every bucket of hashes,
 and each bucket's task answers all chunks at once. A run in a third of all
 documents is sent once by each chunk, so no task grows with how often it occurs.
 
-Chunks are ranges of document ids: a smaller chunk number means earlier documents.
+Chunks are ranges of document ids with about the same number of bytes: a smaller chunk
+number means earlier documents.
 """
 
 from __future__ import annotations
@@ -19,7 +20,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-CHUNK_BYTES = 8 << 20
+CHUNK_BYTES = 6 << 20
+RANGES = 8  # ranges of ids for each chunk
 NO_ID = -(1 << 63)
 
 
@@ -31,10 +33,18 @@ def in_chunks(docs: DataFrame, doc_id: str, text: str) -> tuple[DataFrame, int,
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
     count = max(parts, math.ceil(size / CHUNK_BYTES))
-    ids = docs.select(F.coalesce(F.col(doc_id).cast("long"), F.lit(NO_ID)).alias("id"))
-    firsts = (ids.repartitionByRange(count, "id").groupBy(F.spark_partition_id().alias("part"))
-              .agg(F.min("id").alias("id")).select("id").collect())
-    cuts = np.sort(np.array([r.id for r in firsts], np.int64))[1:]
+    # Short ranges of ids, put together until a chunk has its share of the bytes.
+    ids = docs.select(F.coalesce(F.col(doc_id).cast("long"), F.lit(NO_ID)).alias("id"),
+                      F.coalesce(F.octet_length(text), F.lit(0)).alias("bytes"))
+    ranges = (ids.repartitionByRange(count * RANGES, "id").groupBy(F.spark_partition_id().alias("part"))
+              .agg(F.min("id").alias("id"), F.sum("bytes").alias("bytes")).select("id", "bytes").collect())
+    cuts, held = [], 0
+    for r in sorted(ranges):
+        if held and held + r.bytes > 1.05 * size / count:
+            cuts.append(r.id)
+            held = 0
+        held += r.bytes
+    count, cuts = len(cuts) + 1, np.array(cuts, np.int64)
 
     @F.arrow_udf("int")
     def chunk_of(keys: pa.Array) -> pa.Array:

@@ -68,8 +68,8 @@ def _sketches(bands: int, rows: int) -> Callable[[Iterator[pa.RecordBatch]], Ite
         ring, names = _ring(bands * rows), np.arange(1, bands + 1, dtype=np.uint64)
         for batch in batches:
             sizes, digests, keys = [], [], []
-            for text in batch.column(1).to_pylist():
-                runs = shingles(text)
+            for text in batch.column(1):
+                runs = shingles(text.as_py())
                 sizes.append(len(runs))
                 digests.append(digest(runs) if len(runs) else None)
                 if not len(runs):
@@ -136,7 +136,7 @@ def _by_cell(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple]]:
     """Rows (id, digest, text) of one cell after the other; the rows arrive sorted by cell."""
     cell, rows = None, []
     for batch in batches:
-        for key, *row in zip(*[c.to_pylist() for c in batch.columns]):
+        for key, *row in ([value.as_py() for value in row] for row in zip(*batch.columns)):
             if key != cell and rows:
                 yield rows
                 rows = []

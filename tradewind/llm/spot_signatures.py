@@ -62,12 +62,16 @@ def signatures(text: str | None) -> np.ndarray:
     return np.unique((mix(total) >> np.uint64(32)).astype(np.uint32))
 
 
+def _hex(found: np.ndarray) -> str:
+    return found.astype(">u4").tobytes().hex()
+
+
 def fingerprint(text: Column | str) -> Column:
     """The fingerprint of a text column; null texts count as empty."""
 
     @F.arrow_udf("string")
     def spots(texts: pa.Array) -> pa.Array:
-        return pa.array([signatures(t).astype(">u4").tobytes().hex() for t in texts.to_pylist()], pa.string())
+        return pa.array([_hex(signatures(t.as_py())) for t in texts], pa.string())
 
     return spots(text)
 
@@ -95,6 +99,27 @@ def likeness(a: Column | str, b: Column | str, at_least: float = 0.0) -> Column:
     return compare(a, b)
 
 
+def compared(text: Column | str, *others: Column | str) -> Column:
+    """Fingerprint of a text column, and those of other columns with their likeness to it, each text read once.
+
+    A struct of ``fingerprint`` and, for each other column, ``fingerprint_1`` and ``likeness_1``, ``fingerprint_2`` ...
+    """
+    names = ["fingerprint"] + [f"{part}_{k}" for k in range(1, len(others) + 1) for part in ("fingerprint", "likeness")]
+    types = [pa.string()] + [pa.string(), pa.float64()] * len(others)
+
+    @F.arrow_udf(", ".join(f"{n} {'double' if t == pa.float64() else 'string'}" for n, t in zip(names, types)))
+    def compare(*columns: pa.Array) -> pa.Array:
+        rows = []
+        for texts in zip(*columns):
+            own, *sets = [signatures(t.as_py()) for t in texts]
+            rows.append([_hex(own), *(v for s in sets for v in (_hex(s), jaccard(own, s)))])
+        found = zip(*rows) if rows else [()] * len(names)
+        return pa.StructArray.from_arrays([pa.array(v, t) for v, t in zip(found, types)], names)
+
+    # Spark runs a function again for every use of its result unless that could change the result.
+    return compare.asNondeterministic()(text, *others)
+
+
 def _signature_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         sets = [signatures(t) for t in batch.column(1).to_pylist()]

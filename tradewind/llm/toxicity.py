@@ -85,11 +85,16 @@ def worst_passage(scores: np.ndarray) -> tuple[int, float]:
 
 def train(texts: Sequence[str | None], labels: Sequence[int], dim: int = 8, epochs: int = 24,
           rate: float = 0.2, seed: int = 7) -> SubwordClassifier:
-    """Learns subword embeddings and the softmax jointly, by Adagrad on the worst passage of each text."""
+    """Learns subword embeddings and the softmax jointly, by Adagrad on the worst passage of each text.
+
+    Without texts of both labels nothing sets toxic ones apart, and all texts score 0.
+    """
     rng = np.random.default_rng(seed)
     docs = [subwords((t or "").lower().encode()) for t in texts]
     y = np.array([label for label, d in zip(labels, docs) if len(d[1])], np.int64)
     docs = [d for d in docs if len(d[1])]
+    if len(np.unique(y)) < 2:
+        return SubwordClassifier(np.zeros(1 << BUCKET_BITS, np.float32), -np.inf)
     vectors = rng.normal(0, 0.01, (1 << BUCKET_BITS, dim)).astype(np.float32)
     softmax, bias = rng.normal(0, 0.5, (dim, 2)).astype(np.float32), np.zeros(2, np.float32)
     seen = [np.full(x.shape, 1e-4, np.float32) for x in (vectors, softmax, bias)]
@@ -98,7 +103,7 @@ def train(texts: Sequence[str | None], labels: Sequence[int], dim: int = 8, epoc
         seen[k][rows] += gradient ** 2
         weights[rows] -= rate * gradient / np.sqrt(seen[k][rows])
 
-    for epoch in range(epochs if docs else 0):
+    for epoch in range(epochs):
         by_bucket = vectors @ (softmax[:, 1] - softmax[:, 0])
         for batch in np.array_split(rng.permutation(len(docs)), max(1, len(docs) // 64)):
             features, owner, share = [], [], []
@@ -146,7 +151,7 @@ def toxicity(text: Column | str, model: SubwordClassifier) -> Column:
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
-        return pa.array([model.score(t) for t in texts.to_pylist()], pa.float64())
+        return pa.array([model.score(t.as_py()) for t in texts], pa.float64())
 
     return score(text)
 
