@@ -23,7 +23,10 @@ MIXTURE_SHARE = 0.9
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Keeps documents that a classifier trained on the labelled ones scores below one half."""
+    """Keeps documents that a classifier trained on the labelled ones scores below one half.
+
+    Without documents of both labels nothing can be learnt, and all documents stay.
+    """
     model = train_on(docs, spark.read.parquet(f"{tables}/labels.parquet"))
     return docs.where(toxicity("text", model) < 0.5)
 
@@ -34,7 +37,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -> D
     Rows without an id can't be named in a decision and stay.
     """
     dropped = near_duplicates(docs).where("not kept").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"])
+    named = docs.where("doc_id is not null").join(dropped, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"])
+    return named.unionByName(docs.where("doc_id is null"))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
