@@ -43,7 +43,8 @@ def test_json_parsed_once_per_record(spark):
     text = plan(topic.decode_ticks(spark, data_dir("sf0.01")))
     assert text.count("from_json(") == 1
     text = plan(ingest.parse_frames(spark, data_dir("sf0.01")))
-    assert text.count("from_json(") == 2  # the frame, and each trade in its list
+    # The frame, each trade in its list, and once more those few frames that may hold a string like a trade.
+    assert text.count("from_json(") == 3
 
 
 def test_only_hourly_maxima_use_a_single_partition(spark):

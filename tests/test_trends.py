@@ -4,6 +4,7 @@ import datetime as dt
 
 import numpy as np
 
+from tradewind.operators import ordering
 from tradewind.operators.trends import with_forecast, with_trend
 
 
@@ -50,7 +51,15 @@ def test_anticipation_beats_chance_on_trending_bars(spark):
     hits = sum(1 for i in range(12, 199) if np.sign(got[i].predicted_next - prices[i]) == np.sign(prices[i + 1] - prices[i]))
     assert hits / (199 - 12) > 0.7
     calls = [(r.direction, after.avg_price - r.avg_price) for r, after in zip(got, got[1:]) if r.direction in ("up", "down")]
-    assert np.isclose(got[0].hit_rate, np.mean([(move > 0) if way == "up" else (move < 0) for way, move in calls]))
+    assert np.isclose(got[-1].hit_rate, np.mean([(move > 0) if way == "up" else (move < 0) for way, move in calls]))
+
+
+def test_hit_rate_knows_nothing_of_later_bars(spark, monkeypatch):
+    """The first bars get the same rates without the later ones; blocks are short, so that the bars span several."""
+    monkeypatch.setattr(ordering.blocked, "__defaults__", (16,))
+    prices = list(100 + np.random.default_rng(5).normal(0, 1, 90).cumsum())
+    rates = [[r.hit_rate for r in with_forecast(_bars(spark, p)).orderBy("window_start").collect()] for p in (prices, prices[:50])]
+    assert rates[0][:50] == rates[1] and rates[0][0] is None and len(set(rates[0])) > 20
 
 
 def test_zero_prices_do_not_fail(spark):

@@ -25,7 +25,7 @@ def _are_objects(frame: Column) -> Column:
 
     Read as text, a string that holds the JSON of a trade looks like that trade.
     """
-    data = only_object(parsed_objects(frame, "data:array<variant>"))["data"]
+    data = F.get(parsed_objects(frame, "data:array<variant>"), F.lit(0))["data"]
     return F.transform(data, lambda e: F.schema_of_variant(e).startswith("OBJECT"))
 
 

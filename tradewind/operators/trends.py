@@ -82,8 +82,8 @@ def with_trend(bars: DataFrame, short: int = SHORT_BARS, long: int = LONG_BARS,
 def with_forecast(bars: DataFrame, n: int = SLOPE_BARS, threshold: float = TREND_THRESHOLD) -> DataFrame:
     """Per bar: the price the fitted line gives for the next bar, the expected direction and how far to trust it.
 
-    ``hit_rate`` is the share of the symbol's ``up`` and ``down`` calls after which the next bar moved that way;
-    null when there were none. At 0.5 and below they are worth no more than a coin.
+    ``hit_rate`` is the share of the symbol's ``up`` and ``down`` calls so far after which the next bar moved that
+    way, up to this bar; null when there were none. At 0.5 and below they are worth no more than a coin.
     """
     df = _indexed(bars, n + 1)
     k, slope, intercept = _fit(n)
@@ -99,5 +99,12 @@ def with_forecast(bars: DataFrame, n: int = SLOPE_BARS, threshold: float = TREND
     called, moved = F.lag("direction").over(before), F.col("avg_price") - F.lag("avg_price").over(before)
     hit = F.when(called == "up", moved > 0).when(called == "down", moved < 0)
     df = df.withColumn("_hit", hit.cast("int")).filter(~F.col("_halo"))
-    rates = df.groupBy("symbol").agg(F.avg("_hit").alias("hit_rate"))
-    return df.drop("_halo", "_block", "_pos", "_hit").join(rates, "symbol")
+    so_far = before.rowsBetween(Window.unboundedPreceding, 0)
+    df = df.withColumn("_hits", F.sum("_hit").over(so_far)).withColumn("_calls", F.count("_hit").over(so_far))
+    blocks = df.groupBy("symbol", "_block").agg(F.sum("_hit").alias("h"), F.count("_hit").alias("c"))
+    earlier = Window.partitionBy("symbol").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    sums = blocks.select("symbol", "_block", F.sum("h").over(earlier).alias("h"), F.sum("c").over(earlier).alias("c"))
+    none = F.lit(0)
+    rate = F.try_divide(F.coalesce("h", none) + F.coalesce("_hits", none), F.coalesce("c", none) + F.col("_calls"))
+    return (df.join(sums, ["symbol", "_block"]).withColumn("hit_rate", rate)
+            .drop("_halo", "_block", "_pos", "_hit", "_hits", "_calls", "h", "c"))
