@@ -149,6 +149,13 @@ def tokenizer_text(tokenizer: str | None) -> str:
         return file.read()
 
 
+def _lists(packed: list[bytes | None]) -> pa.ListArray:
+    """Packed 32-bit ids of each text as lists."""
+    ends = np.cumsum([0, *(len(p or b"") // 4 for p in packed)], dtype=np.int32)
+    values = pa.array(np.frombuffer(b"".join(p or b"" for p in packed), np.int32))
+    return pa.ListArray.from_arrays(pa.array(ends), values, mask=pa.array([p is None for p in packed], pa.bool_()))
+
+
 def encode(text: Column | str, tokenizer: str | None = None) -> Column:
     """Token ids of a text column (``array<int>``)."""
     spec = tokenizer_text(tokenizer)
@@ -156,15 +163,31 @@ def encode(text: Column | str, tokenizer: str | None = None) -> Column:
     @F.arrow_udf("array<int>")
     def token_ids(texts: pa.Array) -> pa.Array:
         codec = _codec(spec)
-        packed = [None if t is None else codec.encode(t) for t in texts.to_pylist()]
-        ends = np.cumsum([0, *(len(p or b"") // 4 for p in packed)], dtype=np.int32)
-        values = pa.array(np.frombuffer(b"".join(p or b"" for p in packed), np.int32))
-        return pa.ListArray.from_arrays(pa.array(ends), values, mask=pa.array([p is None for p in packed], pa.bool_()))
+        return _lists([codec.encode(t.as_py()) if t.is_valid else None for t in texts])
 
     # Spark runs a function again for every use of its result unless that could change the result.
     return token_ids.asNondeterministic()(text)
 
 
+def round_trip(text: Column | str, tokenizer: str | None = None) -> Column:
+    """Token ids of a text column (``token_ids``) and whether decoding them gives back the text (``lossless``).
+
+    One function does both, so that a task needs one Python process, not two.
+    """
+    spec = tokenizer_text(tokenizer)
+
+    @F.arrow_udf("token_ids array<int>, lossless boolean")
+    def coded(texts: pa.Array) -> pa.Array:
+        codec, packed, same = _codec(spec), [], []
+        for value in texts:
+            text = value.as_py()
+            packed.append(None if text is None else codec.encode(text))
+            same.append(text is None or codec.decode(array("i", packed[-1]).tolist()) == text)
+        return pa.StructArray.from_arrays([_lists(packed), pa.array(same, pa.bool_())], ["token_ids", "lossless"])
+
+    return coded.asNondeterministic()(text)
+
+
 def decode(ids: Column | str, tokenizer: str | None = None) -> Column:
     """The text that a column of token ids stands for."""
     spec = tokenizer_text(tokenizer)
