@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradewind.llm.bpe import decode, encode
+from tradewind.llm.bpe import round_trip
 from tradewind.llm.mixture import mix_documents
 from tradewind.llm.near_duplicates import near_duplicates
 from tradewind.llm.repeated_passages import drop_repeated_passages
@@ -55,9 +55,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
 
 def encode_documents(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Adds token ids, their number, and whether decoding them gives back the text."""
-    coded = docs.withColumn("token_ids", encode("text"))
-    return coded.withColumns({"n_tokens": F.size("token_ids").cast("long"),
-                              "lossless": decode("token_ids").eqNullSafe(F.col("text"))})
+    coded = docs.drop("token_ids", "lossless").select("*", round_trip("text").alias("_coded")).select("*", "_coded.*")
+    return coded.drop("_coded").withColumn("n_tokens", F.size("token_ids").cast("long"))
 
 
 STAGES = [
