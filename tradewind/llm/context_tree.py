@@ -65,53 +65,68 @@ class Roots:
     split: np.ndarray
 
 
-def _decision(runs: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each run's bit k from the top, and its node among ``Roots``."""
-    bit = (runs >> np.uint64(7 - k)) & np.uint64(1)
-    so_far = (runs & np.uint64(0xFF)) >> np.uint64(8 - k) | np.uint64(1 << k)
-    return bit.astype(np.int64), ((runs & np.uint64(0xFF00)) | so_far).astype(np.int64)
-
+@dataclass
+class Level:
+    """The nodes whose contexts have one length, in order, and the node of each node one byte deeper (or of each run)."""
+    parent: np.ndarray
+    zeros: np.ndarray
+    ones: np.ndarray
+    evidence: np.ndarray
+    split: np.ndarray | None
+    weighted: np.ndarray
 
-def _node_order(runs: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """An order that keeps the runs of each node together at every depth, and the sorted keys.
 
-    From the top, a key has the first k bits of the next byte, then the context from its last byte backwards.
-    """
-    keys = (runs & ~np.uint64(0xFF) | (runs & np.uint64(0xFF)) >> np.uint64(8 - k)).byteswap()
-    order = np.argsort(keys)
-    return order, keys[order]
+def _context_order(runs: np.ndarray) -> np.ndarray:
+    """An order that keeps runs together whose contexts end alike, at every length."""
+    return np.argsort((runs & ~np.uint64(0xFF)).byteswap())
 
 
-def _levels(keys: np.ndarray, bit: np.ndarray, counts: np.ndarray):
-    """From the deepest to two bytes: each run's node, and the nodes' zeros, ones, evidence, split, weighted evidence and first run.
+def _levels(runs: np.ndarray, counts: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[Level]]:
+    """The trees that decide bit k from the top, from the deepest contexts to those of two bytes.
 
-    All are in the order of ``_node_order``.
+    Takes runs in the order of their contexts. Returns the order in which levels hold them, their bits, the place of each
+    two-byte context among ``Roots``, and the levels. Each level is worked out from the nodes of the one below.
     """
-    changed, below, first = keys[1:] ^ keys[:-1], None, None
+    so_far = (runs & np.uint64(0xFF)) >> np.uint64(8 - k)
+    order = np.argsort(so_far.astype(np.uint8), kind="stable")
+    # From the top, a key has the first k bits of the next byte, then the context from its last byte backwards.
+    keys = (runs & ~np.uint64(0xFF) | so_far)[order].byteswap()
+    bit = ((runs[order] >> np.uint64(7 - k)) & np.uint64(1)).astype(bool)
+    ones = np.where(bit, counts[order], 0.0)
+    zeros, below, levels = counts[order] - ones, None, []
     for depth in range(DEPTH, 1, -1):
-        starts = np.concatenate(([True], changed >> np.uint64(8 * (7 - depth)) > 0))[:len(keys)]
-        which, at = np.cumsum(starts) - 1, np.flatnonzero(starts)
-        zeros, ones = np.bincount(which, counts * (1 - bit), len(at)), np.bincount(which, counts * bit, len(at))
+        starts = np.ones(len(keys), bool)
+        starts[1:] = (keys[1:] ^ keys[:-1]) >> np.uint64(8 * (DEPTH - depth)) > 0
+        at = np.flatnonzero(starts)
+        zeros, ones, keys = np.add.reduceat(zeros, at), np.add.reduceat(ones, at), keys[at]
         evidence = _log_evidence(zeros, ones)
-        split = None if below is None else np.bincount(which[first], below, len(at))
+        split = None if below is None else np.add.reduceat(below, at)
         below = evidence if split is None else np.logaddexp(evidence, split) - np.log(2)
-        first = at
-        yield which, zeros, ones, evidence, split, below, at
+        levels.append(Level(np.cumsum(starts) - 1, zeros, ones, evidence, split, below))
+    node = (keys.byteswap() & np.uint64(0xFFFF) | np.uint64(1 << k)).astype(np.int64)
+    return order, bit, node, levels
 
 
 def root_sums(runs: np.ndarray, counts: np.ndarray) -> Roots:
     """What these runs add to the tables of one-byte contexts; sums over all runs make ``Roots``."""
     roots = Roots(*[np.zeros(NODES) for _ in range(3)])
-    for k in range(8):
-        order, keys = _node_order(runs, k)
-        bit, node = _decision(runs[order], k)
-        *_, (_, zeros, ones, _, _, weighted, at) = _levels(keys, bit, counts[order])
-        node = node[at]
-        for total, part in ((roots.zeros, zeros), (roots.ones, ones), (roots.split, weighted)):
+    by_context = _context_order(runs)
+    runs, counts = runs[by_context], counts[by_context]
+    for k in range(8 if len(runs) else 0):
+        _, _, node, levels = _levels(runs, counts, k)
+        for total, part in ((roots.zeros, levels[-1].zeros), (roots.ones, levels[-1].ones), (roots.split, levels[-1].weighted)):
             total += np.bincount(node, part, NODES)
     return roots
 
 
+def _deeper(path: tuple, zeros: np.ndarray, ones: np.ndarray, own: np.ndarray | float) -> tuple:
+    """Follows paths from the root by one node: the chance of a 1 if the path ends there, and for longer paths what
+    the nodes so far add to it and the weight they leave to others. Unseen nodes change nothing."""
+    chance, added, left = path
+    estimate = (ones + 0.5) / (zeros + ones + 1)
+    return np.where(zeros + ones > 0, added + left * estimate, chance), added + left * own * estimate, left * (1 - own)
+
+
 def log_probabilities(runs: np.ndarray, counts: np.ndarray, roots: Roots) -> np.ndarray:
     """Natural log probability of each run's last byte after the others.
 
@@ -121,26 +136,16 @@ def log_probabilities(runs: np.ndarray, counts: np.ndarray, roots: Roots) -> np.
     evidence = _log_evidence(roots.zeros, roots.ones)
     weighted = np.where(roots.zeros + roots.ones > 0, np.logaddexp(evidence, roots.split) - np.log(2), 0)
     top = Roots(*[x.reshape(256, 256).sum(0) for x in (roots.zeros, roots.ones, weighted)])
-    share = _own_share(evidence, roots.split)
-    top_share = _own_share(_log_evidence(top.zeros, top.ones), top.split)
-    total = np.zeros(len(runs))
-    for k in range(8):
-        order, keys = _node_order(runs, k)
-        bit, node = _decision(runs[order], k)
-        chance = np.full(len(runs), np.nan)
-
-        def mixed(zeros, ones, own):
-            """The chance of the bit with one more level above; unseen nodes leave it open."""
-            n = zeros + ones
-            estimate = (np.where(bit == 1, ones, zeros) + 0.5) / (n + 1)
-            both = np.where(np.isnan(chance), estimate, own * estimate + (1 - own) * chance)
-            return np.where(n > 0, both, np.nan)
-
-        for which, zeros, ones, own_evidence, split, _, _ in _levels(keys, bit, counts[order]):
-            own = 1.0 if split is None else _own_share(own_evidence, split)[which]
-            chance = mixed(zeros[which], ones[which], own)
-        chance = mixed(roots.zeros[node], roots.ones[node], share[node])
-        node &= 0xFF
-        chance = mixed(top.zeros[node], top.ones[node], top_share[node])
-        total[order] += np.log(np.where(np.isnan(chance), 0.5, chance))
+    path = _deeper((0.5, 0.0, 1.0), top.zeros, top.ones, _own_share(_log_evidence(top.zeros, top.ones), top.split))
+    root_paths = _deeper(tuple(np.tile(x, 256) for x in path), roots.zeros, roots.ones, _own_share(evidence, roots.split))
+    total, by_context = np.zeros(len(runs)), _context_order(runs)
+    runs, counts = runs[by_context], counts[by_context]
+    for k in range(8 if len(runs) else 0):
+        order, bit, node, levels = _levels(runs, counts, k)
+        path = tuple(x[node] for x in root_paths)
+        while levels:
+            level = levels.pop()
+            own = 1.0 if level.split is None else _own_share(level.evidence, level.split)
+            path = tuple(x[level.parent] for x in _deeper(path, level.zeros, level.ones, own))
+        total[by_context[order]] += np.log(np.where(bit, path[0], 1 - path[0]))
     return total

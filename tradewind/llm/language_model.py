@@ -28,7 +28,7 @@ from tradewind.llm.storage import stored
 
 RUNS, WORDS = 0, 1
 COUNTED = "kind int, _bucket int, keys binary, counts binary, n_keys long, total long"
-HELD = 1 << 19  # values gathered before repeats are merged
+HELD = 1 << 21  # values gathered before repeats are merged
 
 
 @dataclass
@@ -59,8 +59,11 @@ def _counted(values: Iterable[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
 
     def merge() -> tuple[np.ndarray, np.ndarray]:
         new, times = np.unique(np.concatenate(waiting), return_counts=True)
-        both, which = np.unique(np.concatenate([keys, new]), return_inverse=True)
-        return both, np.bincount(which, np.concatenate([counts, times]), len(both)).astype(np.int64)
+        both = np.concatenate([keys, new])
+        order = np.argsort(both, kind="stable")  # quick, as both parts are sorted
+        both = both[order]
+        at = np.flatnonzero(np.concatenate(([True], both[1:] != both[:-1]))[:len(both)])
+        return both[at], np.add.reduceat(np.concatenate([counts, times])[order], at)
 
     for part in values:
         waiting.append(part)
@@ -70,6 +73,18 @@ def _counted(values: Iterable[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     return merge() if waiting else (keys, counts)
 
 
+def _looked_up(texts: list[np.ndarray], find: Callable[[np.ndarray], np.ndarray]) -> list[np.ndarray]:
+    """For each text what ``find`` gives for its values,; ``find`` takes the sorted distinct values of all."""
+    every = np.concatenate([np.zeros(0, np.uint64), *texts])
+    order = np.argsort(every)
+    every = every[order]
+    starts = np.concatenate(([True], every[1:] != every[:-1]))[:len(every)]
+    found = find(every[starts])
+    answers = np.empty(len(every), found.dtype)
+    answers[order] = found[np.cumsum(starts, dtype=np.int32) - 1]
+    return np.split(answers, np.cumsum([len(t) for t in texts])[:-1]) if texts else []
+
+
 def _packed(values: np.ndarray) -> bytes:
     """All highest bytes, then all second ones and so on: sorted values repeat theirs, which compresses well."""
     return values.astype(">u8").view(np.uint8).reshape(-1, 8).T.tobytes()
@@ -192,11 +207,13 @@ def score(chunked: DataFrame, model: CorpusModel, text: str = "text") -> DataFra
             if not table.num_rows:
                 break
             own = answers.filter(pa.compute.equal(answers.column("kind"), kind)).sort_by("_bucket")
-            keys, _ = _counted(values(t.as_py()) for t in table.column(text))
-            found = np.zeros(len(keys), np.float32 if kind == RUNS else np.int64)
-            found[_by_bucket(kind, keys, buckets)[0]] = _numbers(own.column("keys"), found.dtype.type)
-            # In sorted order neighbouring lookups touch the same memory; sums don't depend on the order.
-            sums[kind] = [found[np.searchsorted(keys, np.sort(values(t.as_py())))] for t in table.column(text)]
+
+            def find(keys: np.ndarray) -> np.ndarray:
+                found = np.zeros(len(keys), np.float32 if kind == RUNS else np.int64)
+                found[_by_bucket(kind, keys, buckets)[0]] = _numbers(own.column("keys"), found.dtype.type)
+                return found
+
+            sums[kind] = _looked_up([values(t.as_py()) for t in table.column(text)], find)
             if kind == RUNS:
                 bits = [float(-x.mean(dtype=np.float64) / np.log(2)) for x in sums[kind]]
                 sums[kind] = [x.sum(dtype=np.float64) / np.log(10) for x in sums[kind]]
