@@ -6,7 +6,8 @@ estimate is Krichevsky-Trofimov's; it is weighed against its children's by how
 well either would have coded the training data, so each decision mixes all
 depths. A context that never occurred has no say.
 
-Runs of ``DEPTH + 1`` bytes (context and next byte) are held as integers, the next byte lowest.
+Runs of ``DEPTH + 1`` bytes are held as integers: from the top the context from its last byte
+backwards, then the next byte. So sorted runs keep contexts together that end alike.
 Contexts of two bytes and more are worked out for all runs that share the last
 two context bytes at once; the two levels above are tables of fixed size (``Roots``).
 """
@@ -50,10 +51,10 @@ def _own_share(evidence: np.ndarray, split: np.ndarray) -> np.ndarray:
 
 def text_runs(text: bytes) -> np.ndarray:
     """One run for every byte of the text and for its end, which counts as a zero byte; zero bytes precede it."""
-    codes = np.frombuffer(b"\0" * DEPTH + text + b"\0", np.uint8)
-    n, runs = len(text) + 1, np.zeros(len(text) + 1, np.uint64)
-    for k in range(DEPTH + 1):
-        runs = runs << np.uint64(8) | codes[k:k + n]
+    codes, n = np.frombuffer(b"\0" * DEPTH + text + b"\0", np.uint8).astype(np.uint64), len(text) + 1
+    runs = codes[DEPTH:].copy()
+    for back in range(1, DEPTH + 1):
+        runs |= codes[DEPTH - back:DEPTH - back + n] << np.uint64(8 * (DEPTH + 1 - back))
     return runs
 
 
@@ -76,21 +77,15 @@ class Level:
     weighted: np.ndarray
 
 
-def _context_order(runs: np.ndarray) -> np.ndarray:
-    """An order that keeps runs together whose contexts end alike, at every length."""
-    return np.argsort((runs & ~np.uint64(0xFF)).byteswap())
-
-
 def _levels(runs: np.ndarray, counts: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[Level]]:
     """The trees that decide bit k from the top, from the deepest contexts to those of two bytes.
 
-    Takes runs in the order of their contexts. Returns the order in which levels hold them, their bits, the place of each
+    Takes sorted runs. Returns the order in which levels hold them, their bits, the place of each
     two-byte context among ``Roots``, and the levels. Each level is worked out from the nodes of the one below.
     """
     so_far = (runs & np.uint64(0xFF)) >> np.uint64(8 - k)
     order = np.argsort(so_far.astype(np.uint8), kind="stable")
-    # From the top, a key has the first k bits of the next byte, then the context from its last byte backwards.
-    keys = (runs & ~np.uint64(0xFF) | so_far)[order].byteswap()
+    keys = (runs >> np.uint64(8) | so_far << np.uint64(56))[order]  # the first k bits of the next byte, then the context
     bit = ((runs[order] >> np.uint64(7 - k)) & np.uint64(1)).astype(bool)
     ones = np.where(bit, counts[order], 0.0)
     zeros, below, levels = counts[order] - ones, None, []
@@ -103,15 +98,13 @@ def _levels(runs: np.ndarray, counts: np.ndarray, k: int) -> tuple[np.ndarray, n
         split = None if below is None else np.add.reduceat(below, at)
         below = evidence if split is None else np.logaddexp(evidence, split) - np.log(2)
         levels.append(Level(np.cumsum(starts) - 1, zeros, ones, evidence, split, below))
-    node = (keys.byteswap() & np.uint64(0xFFFF) | np.uint64(1 << k)).astype(np.int64)
+    node = (keys >> np.uint64(40) & np.uint64(0xFF00) | keys >> np.uint64(56) | np.uint64(1 << k)).astype(np.int64)
     return order, bit, node, levels
 
 
 def root_sums(runs: np.ndarray, counts: np.ndarray) -> Roots:
-    """What these runs add to the tables of one-byte contexts; sums over all runs make ``Roots``."""
+    """What these sorted runs add to the tables of one-byte contexts; sums over all runs make ``Roots``."""
     roots = Roots(*[np.zeros(NODES) for _ in range(3)])
-    by_context = _context_order(runs)
-    runs, counts = runs[by_context], counts[by_context]
     for k in range(8 if len(runs) else 0):
         _, _, node, levels = _levels(runs, counts, k)
         for total, part in ((roots.zeros, levels[-1].zeros), (roots.ones, levels[-1].ones), (roots.split, levels[-1].weighted)):
@@ -130,7 +123,7 @@ def _deeper(path: tuple, zeros: np.ndarray, ones: np.ndarray, own: np.ndarray |
 def log_probabilities(runs: np.ndarray, counts: np.ndarray, roots: Roots) -> np.ndarray:
     """Natural log probability of each run's last byte after the others.
 
-    ``runs`` are distinct and hold all training runs with the same last two context bytes; those not seen in
+    ``runs`` are sorted, distinct and hold all training runs with the same last two context bytes; those not seen in
     training have a count of 0.
     """
     evidence = _log_evidence(roots.zeros, roots.ones)
@@ -138,8 +131,7 @@ def log_probabilities(runs: np.ndarray, counts: np.ndarray, roots: Roots) -> np.
     top = Roots(*[x.reshape(256, 256).sum(0) for x in (roots.zeros, roots.ones, weighted)])
     path = _deeper((0.5, 0.0, 1.0), top.zeros, top.ones, _own_share(_log_evidence(top.zeros, top.ones), top.split))
     root_paths = _deeper(tuple(np.tile(x, 256) for x in path), roots.zeros, roots.ones, _own_share(evidence, roots.split))
-    total, by_context = np.zeros(len(runs)), _context_order(runs)
-    runs, counts = runs[by_context], counts[by_context]
+    total = np.zeros(len(runs))
     for k in range(8 if len(runs) else 0):
         order, bit, node, levels = _levels(runs, counts, k)
         path = tuple(x[node] for x in root_paths)
@@ -147,5 +139,5 @@ def log_probabilities(runs: np.ndarray, counts: np.ndarray, roots: Roots) -> np.
             level = levels.pop()
             own = 1.0 if level.split is None else _own_share(level.evidence, level.split)
             path = tuple(x[level.parent] for x in _deeper(path, level.zeros, level.ones, own))
-        total[by_context[order]] += np.log(np.where(bit, path[0], 1 - path[0]))
+        total[order] += np.log(np.where(bit, path[0], 1 - path[0]))
     return total

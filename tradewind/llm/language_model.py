@@ -86,14 +86,19 @@ def _looked_up(texts: list[np.ndarray], find: Callable[[np.ndarray], np.ndarray]
 
 
 def _packed(values: np.ndarray) -> bytes:
-    """All highest bytes, then all second ones and so on: sorted values repeat theirs, which compresses well."""
-    return values.astype(">u8").view(np.uint8).reshape(-1, 8).T.tobytes()
+    """All highest bytes, then all second ones and so on, compressed: sorted values repeat theirs. Their number comes first."""
+    planes = values.astype(values.dtype.newbyteorder(">")).view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+    return len(values).to_bytes(8, "big") + pa.compress(planes, "zstd", asbytes=True)
 
 
-def _unpacked(parts: Iterable[bytes]) -> np.ndarray:
-    """The values of all parts in order."""
-    found = [np.frombuffer(p, np.uint8).reshape(8, -1).T.copy().view(">u8").ravel().astype(np.uint64) for p in parts]
-    return np.concatenate([np.zeros(0, np.uint64), *found])
+def _unpacked(parts: pa.ChunkedArray | list[bytes], kind: type = np.uint64) -> list[np.ndarray]:
+    """The values of each part, after an empty one."""
+    size, found = np.dtype(kind).itemsize, [np.zeros(0, kind)]
+    for part in parts.to_pylist() if isinstance(parts, pa.ChunkedArray) else parts:
+        planes = pa.decompress(part[8:], int.from_bytes(part[:8], "big") * size, "zstd", asbytes=True)
+        big = np.frombuffer(planes, np.uint8).reshape(size, -1).T.copy().view(np.dtype(kind).newbyteorder(">"))
+        found.append(big.ravel().astype(kind))
+    return found
 
 
 def _by_bucket(kind: int, keys: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
@@ -101,7 +106,7 @@ def _by_bucket(kind: int, keys: np.ndarray, buckets: int) -> tuple[np.ndarray, n
 
     Runs share a bucket if their last two context bytes are the same.
     """
-    bucket = mix(((keys >> np.uint64(8)) & np.uint64(0xFFFF)) + np.uint64(1) if kind == RUNS else keys) % np.uint64(buckets)
+    bucket = mix((keys >> np.uint64(48)) + np.uint64(1) if kind == RUNS else keys) % np.uint64(buckets)
     order = np.argsort(bucket, kind="stable")
     return order, np.searchsorted(bucket[order], np.arange(buckets + 1, dtype=np.uint64))
 
@@ -119,13 +124,9 @@ def _count_rows(kind: int, keys: np.ndarray, counts: np.ndarray, buckets: int) -
         ["kind", "_bucket", "keys", "counts", "n_keys", "total"])
 
 
-def _numbers(column: pa.ChunkedArray, kind: type) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), kind)
-
-
 def _merge_counts(table: pa.Table) -> pa.Table:
-    keys, which = np.unique(_unpacked(table.column("keys").to_pylist()), return_inverse=True)
-    counts = np.bincount(which, _unpacked(table.column("counts").to_pylist()), len(keys)).astype(np.int64)
+    keys, which = np.unique(np.concatenate(_unpacked(table.column("keys"))), return_inverse=True)
+    counts = np.bincount(which, np.concatenate(_unpacked(table.column("counts"), np.int64)), len(keys)).astype(np.int64)
     return pa.table({"kind": table.column("kind")[:1], "_bucket": table.column("_bucket")[:1],
                      "keys": pa.array([_packed(keys)], pa.binary()), "counts": pa.array([_packed(counts)], pa.binary()),
                      "n_keys": pa.array([len(keys)], pa.int64()), "total": pa.array([counts.sum()], pa.int64())})
@@ -134,7 +135,7 @@ def _merge_counts(table: pa.Table) -> pa.Table:
 def _root_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for keys, counts in zip(batch.column("keys").to_pylist(), batch.column("counts").to_pylist()):
-            sums = root_sums(_unpacked([keys]), _unpacked([counts]).astype(np.int64))
+            sums = root_sums(_unpacked([keys])[1], _unpacked([counts], np.int64)[1])
             nodes = np.flatnonzero(sums.zeros + sums.ones)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(nodes, pa.int64()), *[pa.array(x[nodes], pa.float64()) for x in (sums.zeros, sums.ones, sums.split)]],
@@ -186,10 +187,10 @@ def score(chunked: DataFrame, model: CorpusModel, text: str = "text") -> DataFra
         names = ["_chunk", "kind", "_bucket", "keys"]
         if not asked.num_rows:
             return asked.select(names)
-        wanted, ends = _unpacked(asked.column("keys").to_pylist()), np.cumsum(
-            [0, *(len(k) // 8 for k in asked.column("keys").to_pylist())])
-        distinct, which = np.unique(wanted, return_inverse=True)
-        keys, counts = (_unpacked(known.column(c).to_pylist()) for c in ("keys", "counts"))
+        parts = _unpacked(asked.column("keys"))
+        ends = np.cumsum([len(p) for p in parts])
+        distinct, which = np.unique(np.concatenate(parts), return_inverse=True)
+        keys, counts = (np.concatenate(_unpacked(known.column(c), t)) for c, t in (("keys", np.uint64), ("counts", np.int64)))
         every = np.union1d(distinct, keys)
         times = np.zeros(len(every), np.int64)
         times[np.searchsorted(every, keys)] = counts
@@ -199,7 +200,7 @@ def score(chunked: DataFrame, model: CorpusModel, text: str = "text") -> DataFra
             values = times
         values = values[np.searchsorted(every, distinct)][which]
         return asked.select(names[:3]).append_column("keys", pa.array(
-            [values[a:b].tobytes() for a, b in zip(ends, ends[1:])], pa.binary()))
+            [_packed(values[a:b]) for a, b in zip(ends, ends[1:])], pa.binary()))
 
     def finish(table: pa.Table, answers: pa.Table) -> pa.Table:
         sums, bits = {}, []
@@ -210,7 +211,7 @@ def score(chunked: DataFrame, model: CorpusModel, text: str = "text") -> DataFra
 
             def find(keys: np.ndarray) -> np.ndarray:
                 found = np.zeros(len(keys), np.float32 if kind == RUNS else np.int64)
-                found[_by_bucket(kind, keys, buckets)[0]] = _numbers(own.column("keys"), found.dtype.type)
+                found[_by_bucket(kind, keys, buckets)[0]] = np.concatenate(_unpacked(own.column("keys"), found.dtype.type))
                 return found
 
             sums[kind] = _looked_up([values(t.as_py()) for t in table.column(text)], find)
