@@ -27,6 +27,7 @@ from tradewind.llm.hashing import mix, word_hashes
 from tradewind.llm.storage import stored
 
 RUNS, WORDS = 0, 1
+ANSWERS = {RUNS: np.float16, WORDS: np.int64}  # a byte's log probability travels with three decimal digits; texts add them exactly
 COUNTED = "kind int, _bucket int, keys binary, counts binary, n_keys long, total long"
 HELD = 1 << 21  # values gathered before repeats are merged
 
@@ -195,7 +196,7 @@ def score(chunked: DataFrame, model: CorpusModel, text: str = "text") -> DataFra
         times = np.zeros(len(every), np.int64)
         times[np.searchsorted(every, keys)] = counts
         if asked.column("kind")[0].as_py() == RUNS:
-            values = log_probabilities(every, times, roots).astype(np.float32)
+            values = log_probabilities(every, times, roots).astype(ANSWERS[RUNS])
         else:
             values = times
         values = values[np.searchsorted(every, distinct)][which]
@@ -210,7 +211,7 @@ def score(chunked: DataFrame, model: CorpusModel, text: str = "text") -> DataFra
             own = answers.filter(pa.compute.equal(answers.column("kind"), kind)).sort_by("_bucket")
 
             def find(keys: np.ndarray) -> np.ndarray:
-                found = np.zeros(len(keys), np.float32 if kind == RUNS else np.int64)
+                found = np.zeros(len(keys), ANSWERS[kind])
                 found[_by_bucket(kind, keys, buckets)[0]] = np.concatenate(_unpacked(own.column("keys"), found.dtype.type))
                 return found
 
