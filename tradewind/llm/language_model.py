@@ -18,6 +18,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -208,7 +209,7 @@ def score(chunked: DataFrame, model: CorpusModel, text: str = "text") -> DataFra
         for kind, values in VALUES.items():
             if not table.num_rows:
                 break
-            own = answers.filter(pa.compute.equal(answers.column("kind"), kind)).sort_by("_bucket")
+            own = answers.filter(pc.equal(answers.column("kind"), kind)).sort_by("_bucket")
 
             def find(keys: np.ndarray) -> np.ndarray:
                 found = np.zeros(len(keys), ANSWERS[kind])

@@ -18,6 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,7 +36,7 @@ class Corpus:
     """The word hashes of one chunk's texts, in document order."""
 
     def __init__(self, table: pa.Table, doc_id: str, text: str):
-        order = pa.compute.sort_indices(table.select([doc_id, text]).rename_columns(["id", "text"]),
+        order = pc.sort_indices(table.select([doc_id, text]).rename_columns(["id", "text"]),
                                         sort_keys=[("id", "ascending"), ("text", "ascending")], null_placement="at_start")
         self.table = table.take(order)
         self.texts = self.table.column(text)
