@@ -30,7 +30,8 @@ from tradewind.llm.storage import stored
 RUNS, WORDS = 0, 1
 ANSWERS = {RUNS: np.float16, WORDS: np.int64}  # a byte's log probability travels with three decimal digits; texts add them exactly
 COUNTED = "kind int, _bucket int, keys binary, counts binary, n_keys long, total long"
-HELD = 1 << 21  # values gathered before repeats are merged
+PART_BYTES = 8 << 20  # of text, counted at once in training; a longer text stays whole
+HELD = 1 << 20  # values gathered before repeats are merged
 
 
 @dataclass
@@ -113,6 +114,13 @@ def _by_bucket(kind: int, keys: np.ndarray, buckets: int) -> tuple[np.ndarray, n
     return order, np.searchsorted(bucket[order], np.arange(buckets + 1, dtype=np.uint64))
 
 
+def _parts(texts: pa.Array) -> Iterator[pa.Array]:
+    """The texts in turn, in parts of about ``PART_BYTES``."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64))
+    cuts = [0, *np.flatnonzero(np.diff(ends // PART_BYTES)) + 1, len(texts)]
+    return (texts.slice(a, b - a) for a, b in zip(cuts, cuts[1:]))
+
+
 def _count_rows(kind: int, keys: np.ndarray, counts: np.ndarray, buckets: int) -> pa.RecordBatch:
     order, bounds = _by_bucket(kind, keys, buckets)
     keys, counts = keys[order], counts[order]
@@ -148,8 +156,9 @@ def train(docs: DataFrame, buckets: int, text: str = "text") -> CorpusModel:
     """Counts the byte runs and words of all texts."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for kind, values in VALUES.items():
-                yield _count_rows(kind, *_counted(values(t.as_py()) for t in batch.column(0)), buckets)
+            for texts in _parts(batch.column(0)):
+                for kind, values in VALUES.items():
+                    yield _count_rows(kind, *_counted(values(t.as_py()) for t in texts), buckets)
 
     counts = stored(docs.select(text).mapInArrow(count, COUNTED).groupBy("kind", "_bucket")
                     .applyInArrow(_merge_counts, COUNTED), "language-model")
