@@ -134,6 +134,21 @@ def test_a_byte_is_foretold_by_seven_before_it():
         assert chances[np.searchsorted(runs, context_tree.text_runs(text)[7])] > 0.8
 
 
+def test_values_are_counted_and_looked_up_in_parts(monkeypatch):
+    """Small parts give what one pass over all values gives."""
+    monkeypatch.setattr(language_model, "HELD", 50)
+    monkeypatch.setattr(language_model, "LOOKED_UP", 30)
+    texts = [language_model._normal(t) for t in invented_texts()]
+    for values in language_model.VALUES.values():
+        parts = [np.asarray(v) for v in values(texts)]
+        assert len(parts) == len(texts)
+        expected, times = np.unique(np.concatenate(parts), return_counts=True)
+        keys, counts = language_model._counted(iter(parts))
+        assert keys.tolist() == expected.tolist() and counts.tolist() == times.tolist()
+        found = list(language_model._looked_up(iter(parts), keys, counts))
+        assert [f.tolist() for f in found] == [times[np.searchsorted(expected, p)].tolist() for p in parts]
+
+
 def test_language_model_without_training_text(docs):
     texts = docs.select("doc_id", "text").where("doc_id < 15")
     chunked, buckets, _ = in_chunks(texts, "doc_id", "text")

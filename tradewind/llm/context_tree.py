@@ -51,11 +51,9 @@ def _own_share(evidence: np.ndarray, split: np.ndarray) -> np.ndarray:
 
 def text_runs(text: bytes) -> np.ndarray:
     """One run for every byte of the text and for its end, which counts as a zero byte; zero bytes precede it."""
-    codes, n = np.frombuffer(b"\0" * DEPTH + text + b"\0", np.uint8).astype(np.uint64), len(text) + 1
-    runs = codes[DEPTH:].copy()
-    for back in range(1, DEPTH + 1):
-        runs |= codes[DEPTH - back:DEPTH - back + n] << np.uint64(8 * (DEPTH + 1 - back))
-    return runs
+    codes, n = np.frombuffer(b"\0" * (DEPTH + 1) + text + b"\0", np.uint8), len(text) + 1
+    before = np.ndarray(n, "<u8", codes, strides=(1,))  # the 8 bytes before each byte, the last of them on top
+    return before & np.uint64(0xFFFFFFFFFFFFFF00) | codes[DEPTH + 1:]
 
 
 @dataclass

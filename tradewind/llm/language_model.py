@@ -31,7 +31,8 @@ RUNS, WORDS = 0, 1
 ANSWERS = {RUNS: np.float16, WORDS: np.int64}  # a byte's log probability travels with three decimal digits; texts add them exactly
 COUNTED = "kind int, _bucket int, keys binary, counts binary, n_keys long, total long"
 PART_BYTES = 8 << 20  # of text, counted at once in training; a longer text stays whole
-HELD = 1 << 20  # values gathered before repeats are merged
+HELD = 10 << 20  # values gathered before repeats are merged
+LOOKED_UP = 1 << 18  # values looked up at once; more than a processor's cache holds take longer each
 
 
 @dataclass
@@ -49,11 +50,34 @@ def _normal(text: str | None) -> bytes:
     return b" ".join((text or "").encode().lower().split())
 
 
-def _hashes(text: str | None) -> np.ndarray:
-    return word_hashes((text or "").encode(), fold_case=True)
+def _text_words(texts: list[bytes]) -> list[np.ndarray]:
+    """Hashes of the words of each normal text, worked out for all texts at once."""
+    return np.split(word_hashes(b" ".join(texts)), np.cumsum([t.count(b" ") + bool(t) for t in texts])[:-1])
 
 
-VALUES: dict[int, Callable[[str | None], np.ndarray]] = {RUNS: lambda t: text_runs(_normal(t)), WORDS: _hashes}
+VALUES: dict[int, Callable[[list[bytes]], Iterable[np.ndarray]]] = {
+    RUNS: lambda texts: map(text_runs, texts), WORDS: _text_words}
+
+
+def _starts(values: np.ndarray) -> np.ndarray:
+    """Where each distinct value begins in sorted ones."""
+    return np.flatnonzero(np.concatenate(([True], values[1:] != values[:-1]))[:len(values)])
+
+
+def _distinct(parts: list[np.ndarray]) -> np.ndarray:
+    """The sorted distinct values of all parts. ``np.unique`` hashes them, which takes ten times as long."""
+    every = np.concatenate(parts)
+    every.sort()
+    return every[_starts(every)]
+
+
+def _summed(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys and the sums of their counts; each part holds sorted distinct keys."""
+    every = _distinct(keys)
+    total = np.zeros(len(every), np.int64)
+    for part, times in zip(keys, counts):
+        total[np.searchsorted(every, part)] += times
+    return every, total
 
 
 def _counted(values: Iterable[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -61,31 +85,42 @@ def _counted(values: Iterable[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     keys, counts, waiting, size = np.zeros(0, np.uint64), np.zeros(0, np.int64), [], 0
 
     def merge() -> tuple[np.ndarray, np.ndarray]:
-        new, times = np.unique(np.concatenate(waiting), return_counts=True)
-        both = np.concatenate([keys, new])
-        order = np.argsort(both, kind="stable")  # quick, as both parts are sorted
-        both = both[order]
-        at = np.flatnonzero(np.concatenate(([True], both[1:] != both[:-1]))[:len(both)])
-        return both[at], np.add.reduceat(np.concatenate([counts, times])[order], at)
+        new = np.concatenate(waiting)
+        waiting.clear()
+        new.sort()
+        at = _starts(new)
+        new, times = new[at], np.diff(at, append=len(new))
+        return _summed([keys, new], [counts, times]) if len(keys) else (new, times)
 
     for part in values:
         waiting.append(part)
         size += len(part)
         if size > max(HELD, 2 * len(keys)):
-            (keys, counts), waiting, size = merge(), [], 0
+            (keys, counts), size = merge(), 0
     return merge() if waiting else (keys, counts)
 
 
-def _looked_up(texts: list[np.ndarray], find: Callable[[np.ndarray], np.ndarray]) -> list[np.ndarray]:
-    """For each text what ``find`` gives for its values,; ``find`` takes the sorted distinct values of all."""
-    every = np.concatenate([np.zeros(0, np.uint64), *texts])
-    order = np.argsort(every)
-    every = every[order]
-    starts = np.concatenate(([True], every[1:] != every[:-1]))[:len(every)]
-    found = find(every[starts])
-    answers = np.empty(len(every), found.dtype)
-    answers[order] = found[np.cumsum(starts, dtype=np.int32) - 1]
-    return np.split(answers, np.cumsum([len(t) for t in texts])[:-1]) if texts else []
+def _looked_up(texts: Iterable[np.ndarray], keys: np.ndarray, found: np.ndarray) -> Iterator[np.ndarray]:
+    """For each text what ``found`` holds for its values. ``keys`` are sorted and hold them all."""
+    held, size = [], 0
+
+    def answers() -> list[np.ndarray]:
+        every = np.concatenate(held)
+        order = np.argsort(every)
+        every = every[order]
+        at = _starts(every)
+        out = np.empty(len(every), found.dtype)
+        out[order] = np.repeat(found[np.searchsorted(keys, every[at])], np.diff(at, append=len(every)))
+        return np.split(out, np.cumsum([len(t) for t in held])[:-1])
+
+    for text in texts:
+        held.append(text)
+        size += len(text)
+        if size > LOOKED_UP:
+            yield from answers()
+            held, size = [], 0
+    if held:
+        yield from answers()
 
 
 def _packed(values: np.ndarray) -> bytes:
@@ -135,8 +170,7 @@ def _count_rows(kind: int, keys: np.ndarray, counts: np.ndarray, buckets: int) -
 
 
 def _merge_counts(table: pa.Table) -> pa.Table:
-    keys, which = np.unique(np.concatenate(_unpacked(table.column("keys"))), return_inverse=True)
-    counts = np.bincount(which, np.concatenate(_unpacked(table.column("counts"), np.int64)), len(keys)).astype(np.int64)
+    keys, counts = _summed(_unpacked(table.column("keys")), _unpacked(table.column("counts"), np.int64))
     return pa.table({"kind": table.column("kind")[:1], "_bucket": table.column("_bucket")[:1],
                      "keys": pa.array([_packed(keys)], pa.binary()), "counts": pa.array([_packed(counts)], pa.binary()),
                      "n_keys": pa.array([len(keys)], pa.int64()), "total": pa.array([counts.sum()], pa.int64())})
@@ -157,8 +191,9 @@ def train(docs: DataFrame, buckets: int, text: str = "text") -> CorpusModel:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for texts in _parts(batch.column(0)):
+                normal = [_normal(t.as_py()) for t in texts]
                 for kind, values in VALUES.items():
-                    yield _count_rows(kind, *_counted(values(t.as_py()) for t in texts), buckets)
+                    yield _count_rows(kind, *_counted(values(normal)), buckets)
 
     counts = stored(docs.select(text).mapInArrow(count, COUNTED).groupBy("kind", "_bucket")
                     .applyInArrow(_merge_counts, COUNTED), "language-model")
@@ -184,8 +219,9 @@ def score(chunked: DataFrame, model: CorpusModel, text: str = "text") -> DataFra
 
     def ask(table: pa.Table) -> pa.Table:
         rows = {"_chunk": [], "kind": [], "_bucket": [], "keys": []}
+        normal = [_normal(t.as_py()) for t in table.column(text)]
         for kind, values in VALUES.items():
-            keys, _ = _counted(values(t.as_py()) for t in table.column(text))
+            keys, _ = _counted(values(normal))
             order, bounds = _by_bucket(kind, keys, buckets)
             for b in np.flatnonzero(np.diff(bounds)):
                 for name, value in zip(rows, (table.column("_chunk")[0].as_py(), kind, b,
@@ -198,46 +234,38 @@ def score(chunked: DataFrame, model: CorpusModel, text: str = "text") -> DataFra
         names = ["_chunk", "kind", "_bucket", "keys"]
         if not asked.num_rows:
             return asked.select(names)
-        parts = _unpacked(asked.column("keys"))
-        ends = np.cumsum([len(p) for p in parts])
-        distinct, which = np.unique(np.concatenate(parts), return_inverse=True)
+        parts = _unpacked(asked.column("keys"))[1:]
         keys, counts = (np.concatenate(_unpacked(known.column(c), t)) for c, t in (("keys", np.uint64), ("counts", np.int64)))
-        every = np.union1d(distinct, keys)
-        times = np.zeros(len(every), np.int64)
-        times[np.searchsorted(every, keys)] = counts
+        every = _distinct([*parts, keys])
+        values = np.zeros(len(every), np.int64)
+        values[np.searchsorted(every, keys)] = counts
         if asked.column("kind")[0].as_py() == RUNS:
-            values = log_probabilities(every, times, roots).astype(ANSWERS[RUNS])
-        else:
-            values = times
-        values = values[np.searchsorted(every, distinct)][which]
+            values = log_probabilities(every, values, roots).astype(ANSWERS[RUNS])
         return asked.select(names[:3]).append_column("keys", pa.array(
-            [_packed(values[a:b]) for a, b in zip(ends, ends[1:])], pa.binary()))
+            [_packed(values[np.searchsorted(every, p)]) for p in parts], pa.binary()))
 
     def finish(table: pa.Table, answers: pa.Table) -> pa.Table:
-        sums, bits = {}, []
-        for kind, values in VALUES.items():
-            if not table.num_rows:
-                break
+        normal, words, bits, scores = [_normal(t.as_py()) for t in table.column(text)], [], [], []
+        for kind, values in VALUES.items() if normal else ():
             own = answers.filter(pc.equal(answers.column("kind"), kind)).sort_by("_bucket")
-
-            def find(keys: np.ndarray) -> np.ndarray:
-                found = np.zeros(len(keys), ANSWERS[kind])
-                found[_by_bucket(kind, keys, buckets)[0]] = np.concatenate(_unpacked(own.column("keys"), found.dtype.type))
-                return found
-
-            sums[kind] = _looked_up([values(t.as_py()) for t in table.column(text)], find)
-            if kind == RUNS:
-                bits = [float(-x.mean(dtype=np.float64) / np.log(2)) for x in sums[kind]]
-                sums[kind] = [x.sum(dtype=np.float64) / np.log(10) for x in sums[kind]]
+            keys, _ = _counted(values(normal))
+            found = np.zeros(len(keys), ANSWERS[kind])
+            found[_by_bucket(kind, keys, buckets)[0]] = np.concatenate(_unpacked(own.column("keys"), found.dtype.type))
+            for each in _looked_up(values(normal), keys, found):
+                if kind == WORDS:
+                    words.append(each)
+                    continue
+                total = each.sum(dtype=np.float64)
+                bits.append(float(-total / len(each) / np.log(2)))
+                scores.append(float(total / np.log(10)))
         end = np.log10(model_texts + 0.1) - floor
-        words = sums.get(WORDS, [])
         out = table.drop_columns(["_chunk", text])
         for name, values, kind in (
                 ("n_tokens", [len(w) + 1 for w in words], pa.int64()),
                 ("n_known", [int((w > 0).sum()) + (model_texts > 0) for w in words], pa.int64()),
                 ("train_tokens", [train_tokens] * len(words), pa.int64()),
                 ("base_score", [float((np.log10(w + 0.1) - floor).sum() + end) for w in words], pa.float64()),
-                ("score", sums.get(RUNS, []), pa.float64()),
+                ("score", scores, pa.float64()),
                 ("bits_per_byte", bits, pa.float64())):
             out = out.append_column(name, pa.array(values, kind))
         return out
